@@ -1,0 +1,138 @@
+"""Snapshot publishing for the stored tables (postings, posting_tags, run_log).
+
+Parquet has no UPDATE and no multi-file transaction, so every job writes its output as new
+Parquet folders and then publishes them by writing one small manifest file. A manifest names,
+for each table, the list of Parquet folders that make up its current version, and the ids of
+the runs already committed. Readers only ever follow the newest complete manifest, so a job
+that stops half-way leaves unreferenced folders behind and no partly written snapshot.
+
+Manifests are numbered; a commit writes `<n+1>.json` through a temporary file and a rename, so
+two writers cannot both publish the same number. The store starts from a data folder by
+referencing its Parquet files (no copy).
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..tables import conform_postings, table_path
+
+MANIFESTS = "_manifests"
+PARTS = "parts"
+
+
+class Store:
+    """Versioned tables under one root folder (any Hadoop-compatible file system)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.root).getFileSystem(conf)
+
+    # -------------------------------------------------------------- file helpers
+    def _exists(self, path: str) -> bool:
+        return bool(self._fs.exists(self._Path(path)))
+
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def _write_new(self, path: str, text: str) -> bool:
+        """Write `text` to `path` only if it does not exist yet (temp file, then rename)."""
+        tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+        out = self._fs.create(self._Path(tmp), False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if self._exists(path):
+            self._fs.delete(self._Path(tmp), False)
+            return False
+        ok = bool(self._fs.rename(self._Path(tmp), self._Path(path)))
+        if not ok:
+            self._fs.delete(self._Path(tmp), False)
+        return ok
+
+    # -------------------------------------------------------------- manifests
+    def _manifest_numbers(self) -> list[int]:
+        folder = f"{self.root}/{MANIFESTS}"
+        if not self._exists(folder):
+            return []
+        numbers = []
+        for status in self._fs.listStatus(self._Path(folder)):
+            name = status.getPath().getName()
+            if name.endswith(".json") and name[:-5].isdigit():
+                numbers.append(int(name[:-5]))
+        return sorted(numbers)
+
+    def manifest(self) -> dict:
+        numbers = self._manifest_numbers()
+        if not numbers:
+            return {"version": 0, "tables": {}, "runs": []}
+        n = numbers[-1]
+        data = json.loads(self._read_text(f"{self.root}/{MANIFESTS}/{n:08d}.json"))
+        data["version"] = n
+        return data
+
+    def _commit(self, base: dict, tables: dict, runs: list[str]) -> int:
+        n = base["version"] + 1
+        body = {"tables": {**base["tables"], **tables}, "runs": base["runs"] + runs}
+        if not self._write_new(f"{self.root}/{MANIFESTS}/{n:08d}.json", json.dumps(body)):
+            raise RuntimeError(f"store {self.root} changed during the job (version {n} exists)")
+        return n
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, data_folder: str,
+               tables=("postings", "posting_tags", "run_log")) -> "Store":
+        """A store whose first version references the tables of `data_folder`."""
+        store = cls(spark, root)
+        if not store._manifest_numbers():
+            store._commit(store.manifest(), {t: [table_path(data_folder, t)] for t in tables}, [])
+        return store
+
+    # -------------------------------------------------------------- reading and writing
+    def read(self, table: str) -> DataFrame:
+        parts = self.manifest()["tables"].get(table)
+        if not parts:
+            raise KeyError(f"table {table} is not in store {self.root}")
+        df = self.spark.read.parquet(*parts)
+        return conform_postings(df) if table == "postings" else df
+
+    def has_run(self, run_id: str) -> bool:
+        return run_id in self.manifest()["runs"]
+
+    def stage(self, table: str, df: DataFrame) -> str:
+        """Write `df` as a new, not yet published Parquet folder; returns its path."""
+        path = f"{self.root}/{PARTS}/{table}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def publish(self, base: dict, replace: dict | None = None, append: dict | None = None,
+                run_id: str | None = None) -> int:
+        """Atomically make staged folders current.
+
+        `replace` maps a table to the folders of its new version; `append` maps a table to
+        folders added to its current version. `base` is the manifest the job read from.
+        """
+        tables = {}
+        for t, paths in (replace or {}).items():
+            tables[t] = list(paths)
+        for t, paths in (append or {}).items():
+            tables[t] = list(tables.get(t, base["tables"].get(t, []))) + list(paths)
+        return self._commit(base, tables, [run_id] if run_id else [])
