@@ -90,6 +90,23 @@ class Store:
         data["version"] = n
         return data
 
+    def version(self, n: int) -> dict:
+        """The manifest of version n (version 0 is the empty store)."""
+        if n == 0:
+            return {"version": 0, "tables": {}, "runs": []}
+        data = json.loads(self._read_text(f"{self.root}/{MANIFESTS}/{n:08d}.json"))
+        data["version"] = n
+        return data
+
+    def added_by_run(self, table: str, run_id: str) -> list[str] | None:
+        """Folders of `table` appended by the commit of `run_id`; None if it never committed."""
+        for n in self._manifest_numbers():
+            cur = self.version(n)
+            if run_id in cur["runs"]:
+                prev = self.version(n - 1)["tables"].get(table, [])
+                return [p for p in cur["tables"].get(table, []) if p not in prev]
+        return None
+
     def _commit(self, base: dict, tables: dict, runs: list[str]) -> int:
         n = base["version"] + 1
         body = {"tables": {**base["tables"], **tables}, "runs": base["runs"] + runs}
