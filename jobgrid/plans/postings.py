@@ -211,10 +211,6 @@ def repeat_posters(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_posters_of(Tables(spark, folder).postings)
 
 
-REPEAT_POSTERS_SQL = """
-SELECT company, lower(trim(title)) AS title_key, count(*)::BIGINT AS postings
-FROM postings GROUP BY 1, 2 HAVING count(*) >= 8
-"""
 
 
 def quality_flags(postings: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -452,3 +448,116 @@ SELECT source, count(*)::BIGINT AS runs, coalesce(sum(total_found), 0)::BIGINT A
   min(run_date) AS first_run, max(run_date) AS last_run
 FROM run_log GROUP BY source
 """
+
+
+# ---------------------------------------------------------------- SQL statements of results
+# DuckDB dialect. RE2's \s is ASCII-only, so white space is spelled out as the class Python's
+# str.isspace() accepts.
+_SQL_WS = r"[\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]"
+_SQL_WORD = r"[^\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]+"
+
+
+def _sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+
+def _sql_contains_any(x: str, words) -> str:
+    return "(" + " OR ".join(f"contains({x}, '{w}')" for w in words) + ")"
+
+
+SKILL_TAGS_SQL = r"""
+WITH r AS (
+  SELECT skill, position,
+         CASE WHEN whole_word THEN '(^|[^\p{L}\p{N}_])(' || pattern || ')($|[^\p{L}\p{N}_])'
+              ELSE pattern END AS rx
+  FROM skill_rules),
+hits AS (
+  SELECT DISTINCT p.job_id, r.skill, r.position
+  FROM postings p, r WHERE regexp_matches(lower(coalesce(p.description_raw, '')), r.rx))
+SELECT p.job_id,
+       coalesce(list(h.skill ORDER BY h.position) FILTER (WHERE h.skill IS NOT NULL),
+                []::VARCHAR[]) AS skills
+FROM postings p LEFT JOIN hits h USING (job_id) GROUP BY p.job_id
+"""
+
+SKILL_COUNTS_SQL = r"""
+WITH r AS (
+  SELECT skill,
+         CASE WHEN whole_word THEN '(^|[^\p{L}\p{N}_])(' || pattern || ')($|[^\p{L}\p{N}_])'
+              ELSE pattern END AS rx
+  FROM skill_rules),
+hits AS (
+  SELECT DISTINCT p.job_id, r.skill
+  FROM postings p, r WHERE regexp_matches(lower(coalesce(p.description_raw, '')), r.rx))
+SELECT p.job_id, count(h.skill)::INT AS skill_count
+FROM postings p LEFT JOIN hits h USING (job_id) GROUP BY p.job_id
+"""
+
+ROLE_CATEGORIES_SQL = f"""
+SELECT job_id, CASE
+  WHEN t IS NULL THEN NULL
+  WHEN {_sql_contains_any('t', ['engineer', 'developer', 'scientist', 'architect', 'writer'])}
+       AND NOT {_sql_contains_any('t', ['analyst', 'analytics'])} THEN 'Not Analyst Role'
+  WHEN contains(t, 'manager') AND NOT contains(t, 'analy') THEN 'Not Analyst Role'
+  WHEN contains(t, 'mis') THEN 'MIS Analyst'
+  WHEN contains(t, 'business analyst') THEN 'Business Analyst'
+  WHEN contains(t, 'operations') OR contains(t, 'ops') THEN 'Operations Analyst'
+  WHEN contains(t, 'reporting') THEN 'Reporting Analyst'
+  WHEN contains(t, 'data analyst') THEN 'Data Analyst'
+  WHEN {_sql_contains_any('t', ['analyst', 'analytics'])} THEN 'Data/Analytics Analyst'
+  ELSE 'Other Analyst' END AS role
+FROM (SELECT job_id, lower(title) AS t FROM postings)
+"""
+
+_SQL_PHRASES = " + ".join(f"contains(d, '{p}')::INT" for p in q.STOCK_PHRASES)
+
+VAGUE_POSTINGS_SQL = f"""
+SELECT job_id, wc::INT AS word_count, ph::INT AS phrases FROM (
+  SELECT job_id, len(regexp_extract_all(coalesce(description_raw, ''), '{_SQL_WORD}')) AS wc,
+         {_SQL_PHRASES} AS ph
+  FROM (SELECT job_id, description_raw, lower(coalesce(description_raw, '')) AS d FROM postings))
+WHERE wc < 40 OR (wc < 80 AND ph >= 2)
+"""
+
+_SQL_POSTED = ("CASE WHEN regexp_full_match(date_posted, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
+               "THEN try_strptime(date_posted, '%Y-%m-%d')::DATE END")
+
+STALE_POSTINGS_SQL = f"""
+SELECT job_id, posted, (DATE '2024-03-31' - posted)::INT AS age_days
+FROM (SELECT job_id, {_SQL_POSTED} AS posted FROM postings)
+WHERE DATE '2024-03-31' - posted > 60
+"""
+
+POSTING_IDS_SQL = f"""
+SELECT job_id, expected_id FROM (
+  SELECT job_id, md5({_sql_strip('lower(title)')} || {_sql_strip('lower(company)')}
+                     || {_sql_strip('url')}) AS expected_id
+  FROM postings)
+WHERE expected_id IS NULL OR expected_id <> job_id
+"""
+
+REPEAT_POSTERS_SQL = f"""
+SELECT company, lower({_sql_strip('title')}) AS title_key, count(*)::BIGINT AS postings
+FROM postings GROUP BY 1, 2 HAVING count(*) >= 8
+"""
+
+_SQL_TEMPLATES = ("^(require{w}+an?{w}+|urgent{w}+requirement|urgently{w}+hiring|hiring{w}+for{w}+)"
+                  .format(w=_SQL_WS))
+
+VALIDATE_POSTINGS_SQL = f"""
+WITH rp AS (SELECT DISTINCT company FROM ({REPEAT_POSTERS_SQL})),
+s AS (
+  SELECT p.job_id,
+    EXISTS (SELECT 1 FROM rp WHERE rp.company IS NOT DISTINCT FROM p.company)
+      OR coalesce({_sql_contains_any('lower(p.company)', q.AGENCY_MARKERS)}, false)
+      OR coalesce(regexp_matches({_sql_strip('lower(p.title)')}, '{_SQL_TEMPLATES}'), false) AS spam,
+    len(regexp_extract_all(coalesce(p.description_raw, ''), '{_SQL_WORD}')) AS wc,
+    (SELECT {_SQL_PHRASES} FROM (SELECT lower(coalesce(p.description_raw, '')) AS d)) AS ph,
+    DATE '2024-03-31' - (SELECT {_SQL_POSTED} FROM (SELECT p.date_posted AS date_posted)) AS age
+  FROM postings p)
+SELECT job_id, CASE WHEN spam THEN 'likely_spam'
+                    WHEN wc < 40 OR (wc < 80 AND ph >= 2) THEN 'vague'
+                    WHEN coalesce(age > 60, false) THEN 'stale'
+                    ELSE 'clean' END AS data_quality_flag
+FROM s
+"""
