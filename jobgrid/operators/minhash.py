@@ -35,9 +35,14 @@ def shingle_sets(docs: DataFrame, k: int = 5, min_words: int = 50) -> DataFrame:
     return words.select("doc", F.array_sort(F.array_distinct(shingles)).alias("shingles"))
 
 
+def _seeded(seed: int):
+    """One-argument hash function for `transform` (a second argument would be the index)."""
+    return lambda h: F.xxhash64(h, F.lit(seed))
+
+
 def _signature(num_hashes: int):
     """Min-hash signature: for each i, the least xxhash64(shingle, i) over the shingles."""
-    return F.array(*[F.array_min(F.transform("shingles", lambda h, i=i: F.xxhash64(h, F.lit(i))))
+    return F.array(*[F.array_min(F.transform("shingles", _seeded(i)))
                      for i in range(num_hashes)])
 
 
