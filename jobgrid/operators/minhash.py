@@ -5,8 +5,8 @@
 2. Exact copies (the same shingle set) are collapsed to one representative first, so a text
    copied thousands of times does not flood the LSH buckets; all pairs inside such a group have
    Jaccard similarity 1 and are emitted from the group's member list.
-3. Signatures: `bands * rows` min-hashes per representative, computed with JVM array
-   functions (`transform` over the shingles, `array_min`).
+3. Signatures: `bands * rows` min-hashes per representative, one vectorised numpy pass per
+   document inside an Arrow-batched pandas UDF (the hash family is (a*x + b) mod 2^61-1).
 4. Bands of `rows` min-hashes are hashed to bucket ids; representatives sharing any bucket are
    candidates. A pair with similarity J becomes a candidate with probability
    1 - (1 - J^rows)^bands.
@@ -17,12 +17,14 @@ Candidate pairs come only from equal bucket ids (an equi-join); no group is expa
 pairs except exact-copy groups, whose pairs are part of the answer.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .._ship import ship_by_value
 from ..functions.text import _WORD
+from ..session import checkpoint_dir
+
+ship_by_value()
 
 
 def shingle_sets(docs: DataFrame, k: int = 5, min_words: int = 50) -> DataFrame:
@@ -35,15 +37,40 @@ def shingle_sets(docs: DataFrame, k: int = 5, min_words: int = 50) -> DataFrame:
     return words.select("doc", F.array_sort(F.array_distinct(shingles)).alias("shingles"))
 
 
-def _seeded(seed: int):
-    """One-argument hash function for `transform` (a second argument would be the index)."""
-    return lambda h: F.xxhash64(h, F.lit(seed))
+_MERSENNE = (1 << 61) - 1
+
+
+def _coefficients(num_hashes: int, seed: int = 20240331):
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, 1 << 30, size=num_hashes, dtype=np.uint64)
+    b = rng.integers(0, 1 << 30, size=num_hashes, dtype=np.uint64)
+    return a, b
 
 
 def _signature(num_hashes: int):
-    """Min-hash signature: for each i, the least xxhash64(shingle, i) over the shingles."""
-    return F.array(*[F.array_min(F.transform("shingles", _seeded(i)))
-                     for i in range(num_hashes)])
+    """Min-hash signature column: for hash i, min over shingles of (a_i * x + b_i) mod p.
+
+    x is the low 30 bits of each shingle hash, so every product stays inside 64 bits; the
+    work is one vectorised numpy pass per document inside Arrow batches.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    a, b = _coefficients(num_hashes)
+
+    @pandas_udf("array<bigint>")
+    def signature(shingles: pd.Series) -> pd.Series:
+        out = []
+        for arr in shingles:
+            x = np.asarray(arr, dtype=np.int64).astype(np.uint64) & np.uint64((1 << 30) - 1)
+            h = (a[:, None] * x[None, :] + b[:, None]) % np.uint64(_MERSENNE)
+            out.append(h.min(axis=1).astype(np.int64))
+        return pd.Series(out)
+
+    return signature(F.col("shingles"))
 
 
 def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, k: int = 5,
@@ -52,7 +79,9 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, k: int = 5,
     # Identity of a shingle set: two independent hashes and the size (about 96 bits).
     set_id = F.concat_ws(":", F.xxhash64("shingles").cast("string"),
                          F.hash("shingles").cast("string"), F.size("shingles").cast("string"))
-    sets = shingle_sets(docs, k, min_words).withColumn("set_id", set_id)
+    # Shingling is the costly step and three branches read its result: write it once.
+    checkpoint_dir(docs.sparkSession)
+    sets = shingle_sets(docs, k, min_words).withColumn("set_id", set_id).checkpoint()
     groups = sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
     members = sets.select("set_id", "doc")
 

@@ -14,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .._ship import ship_by_value
 from ..session import checkpoint_dir
 
+ship_by_value()
+
 # Key under which the mass of nodes without edges is summed.
 _DANGLING = "\u0000dangling"
 

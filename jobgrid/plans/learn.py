@@ -47,7 +47,7 @@ def role_classifier_of(postings: DataFrame, num_features: int = 1 << 13) -> Data
                              "grams")
     label = StringIndexer(inputCol="title_normalized", outputCol="label", handleInvalid="skip")
     tf = HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features, binary=True)
-    lr = LogisticRegression(maxIter=60, regParam=1e-4, elasticNetParam=0.0, family="multinomial")
+    lr = LogisticRegression(maxIter=30, regParam=1e-4, elasticNetParam=0.0, family="multinomial")
     train = df.filter(F.col("title_normalized").isin(ROLE_LABELS))
     model = Pipeline(stages=[*stages, tf, label, lr]).fit(train)
     labels = model.stages[-2].labels
@@ -87,7 +87,7 @@ def spam_classifier_of(postings: DataFrame, as_of: str = "2024-03-31",
     tf_words = HashingTF(inputCol="words", outputCol="f_words", numFeatures=num_features,
                          binary=True)
     assemble = VectorAssembler(inputCols=["f_head", "f_words"], outputCol="features")
-    lr = LogisticRegression(maxIter=40, regParam=1e-3)
+    lr = LogisticRegression(maxIter=20, regParam=1e-3)
     model = Pipeline(stages=[*stages, words, tf_head, tf_words, assemble, lr]).fit(df)
     scored = model.transform(df)
     prob = F.get(vector_to_array("probability"), 1)
