@@ -113,6 +113,11 @@ def listing_run_counts(derived: DataFrame, new_rows: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("errors"))
 
 
+def listing_card_rejects(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Listing cards of a folder that give no posting, with the reason."""
+    return listing_rejects(Tables(spark, folder).listing_pages, as_of)
+
+
 def listing_rejects(pages: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Cards that give no posting, with the reason."""
     cards = lp.cards_of(pages)

@@ -665,6 +665,19 @@ def skill_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return skill_share_by_month_of(t.postings, t.posting_tags)
 
 
+SKILL_SHARE_BY_MONTH_SQL = COHORT_SQL + """,
+m AS (SELECT job_id, date_trunc('month', posted)::DATE AS month FROM (
+        SELECT job_id, CASE WHEN regexp_full_match(date_posted, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                            THEN try_strptime(date_posted, '%Y-%m-%d')::DATE END AS posted
+        FROM cohort) WHERE posted IS NOT NULL)
+SELECT p.month, p.skill, p.postings, s.n::BIGINT AS month_postings,
+       100.0::DOUBLE * p.postings / s.n AS share
+FROM (SELECT m.month, t.skill, count(*)::BIGINT AS postings FROM ctags t JOIN m USING (job_id)
+      GROUP BY 1, 2) p
+JOIN (SELECT month, count(*) AS n FROM m GROUP BY 1) s USING (month)
+"""
+
+
 def entry_skill_contrast_of(postings: DataFrame, posting_tags: DataFrame) -> DataFrame:
     c = analyst_cohort(postings).withColumn("entry", is_entry_level("title"))
     totals = c.agg(F.count_if(F.col("entry")).alias("entry_total"),

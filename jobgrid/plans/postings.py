@@ -561,3 +561,103 @@ SELECT job_id, CASE WHEN spam THEN 'likely_spam'
                     ELSE 'clean' END AS data_quality_flag
 FROM s
 """
+
+_SQL_COHORT = ("data_quality_flag = 'clean' AND title_normalized IS NOT NULL "
+               "AND title_normalized <> 'Not Analyst Role'")
+
+COMPANY_NAME_AUDIT_SQL = f"""
+SELECT company, count(*)::BIGINT AS postings,
+       CASE WHEN company IS NULL THEN NULL ELSE company <> {_sql_strip('company')} END AS outer_space
+FROM postings WHERE {_SQL_COHORT} GROUP BY company
+"""
+
+FIELD_COVERAGE_SQL = f"""
+WITH c AS (SELECT * FROM postings WHERE {_SQL_COHORT}),
+m AS (
+  SELECT 'salary' AS measure, count_if(salary_min IS NOT NULL) AS n FROM c UNION ALL
+  SELECT 'experience', count_if(experience_min IS NOT NULL) FROM c UNION ALL
+  SELECT 'remote', count_if(work_mode = 'remote') FROM c UNION ALL
+  SELECT 'hybrid', count_if(work_mode = 'hybrid') FROM c UNION ALL
+  SELECT 'onsite', count_if(work_mode = 'onsite') FROM c)
+SELECT measure, n::BIGINT AS postings,
+       coalesce(100.0::DOUBLE * n / nullif((SELECT count(*) FROM c), 0), 0.0) AS share
+FROM m
+"""
+
+SKILL_COVERAGE_SQL = f"""
+WITH c AS (SELECT * FROM postings WHERE {_SQL_COHORT}),
+k AS (SELECT t.job_id, count(DISTINCT t.skill) AS n FROM posting_tags t JOIN c USING (job_id)
+      GROUP BY t.job_id),
+a AS (SELECT (SELECT count(*) FROM c) AS cohort, (SELECT count(*) FROM k) AS tagged,
+             (SELECT avg(n) FROM k) AS mean_skills)
+SELECT cohort::BIGINT AS cohort, tagged::BIGINT AS tagged, (cohort - tagged)::BIGINT AS untagged,
+       CASE WHEN cohort <> 0 THEN 100.0::DOUBLE * tagged / cohort END AS tagged_share,
+       CASE WHEN cohort <> 0 THEN 100.0::DOUBLE * (cohort - tagged) / cohort END AS untagged_share,
+       mean_skills::DOUBLE AS mean_skills
+FROM a
+"""
+
+QUALITY_SUMMARY_SQL = f"""
+SELECT data_quality_flag AS flag, count(*)::BIGINT AS postings,
+       100.0::DOUBLE * count(*) / (SELECT count(*) FROM postings) AS share,
+       (SELECT count(*) FROM (SELECT DISTINCT company FROM ({REPEAT_POSTERS_SQL})))::BIGINT
+         AS repeat_posters
+FROM ({VALIDATE_POSTINGS_SQL}) GROUP BY 1
+"""
+
+REPOST_GROUPS_SQL = f"""
+SELECT title_key, company_key, count(*)::BIGINT AS postings,
+       count(DISTINCT CASE WHEN u <> '' THEN u END)::BIGINT AS urls,
+       count(DISTINCT source)::BIGINT AS sources,
+       min(date_scraped) AS first_scraped, max(date_scraped) AS last_scraped
+FROM (SELECT lower({_sql_strip('title')}) AS title_key, lower({_sql_strip('company')}) AS company_key,
+             {_sql_strip('url')} AS u, source, date_scraped
+      FROM postings WHERE company IS NOT NULL)
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+TEMPLATED_TITLES_SQL = f"""
+SELECT job_id, title FROM postings
+WHERE regexp_matches({_sql_strip('lower(title)')}, '{_SQL_TEMPLATES}')
+"""
+
+LISTING_ROLE_CATEGORIES_SQL = """
+SELECT job_id, CASE
+  WHEN t IS NULL THEN NULL
+  WHEN contains(t, 'mis') THEN 'MIS Analyst'
+  WHEN contains(t, 'business analyst') THEN 'Business Analyst'
+  WHEN contains(t, 'operations') OR contains(t, 'ops') THEN 'Operations Analyst'
+  WHEN contains(t, 'reporting') THEN 'Reporting Analyst'
+  WHEN contains(t, 'data analyst') THEN 'Data Analyst'
+  ELSE 'Other Analyst' END AS role
+FROM (SELECT job_id, lower(title) AS t FROM postings)
+"""
+
+RECOMPUTE_ROLES_SQL = f"SELECT job_id, role AS title_normalized FROM ({ROLE_CATEGORIES_SQL})"
+
+_R1 = f"([0-9]+){_SQL_WS}*[-–to]+{_SQL_WS}*([0-9]+){_SQL_WS}*year"
+_R2 = f"([0-9]+){_SQL_WS}*\\+{_SQL_WS}*year"
+_R3 = f"minimum{_SQL_WS}*([0-9]+){_SQL_WS}*year"
+
+EXPERIENCE_FROM_TEXT_SQL = f"""
+WITH x AS (SELECT job_id, lower(description_raw) AS t FROM postings),
+y AS (
+  SELECT job_id, t,
+    {_sql_contains_any('t', ['fresher', 'fresh graduate', 'entry level'])} AS fresh,
+    regexp_matches(t, '{_R1}') AS m1,
+    TRY_CAST(regexp_extract(t, '{_R1}', 1) AS INTEGER) AS a1,
+    TRY_CAST(regexp_extract(t, '{_R1}', 2) AS INTEGER) AS b1,
+    regexp_matches(t, '{_R2}') AS m2, TRY_CAST(regexp_extract(t, '{_R2}', 1) AS INTEGER) AS a2,
+    regexp_matches(t, '{_R3}') AS m3, TRY_CAST(regexp_extract(t, '{_R3}', 1) AS INTEGER) AS a3
+  FROM x)
+SELECT job_id,
+  CASE WHEN t IS NULL OR t = '' THEN NULL WHEN fresh THEN 0
+       WHEN m1 THEN CASE WHEN b1 IS NOT NULL THEN a1 END
+       WHEN m2 THEN CASE WHEN a2 <= 2147483645 THEN a2 END
+       WHEN m3 THEN a3 END::INT AS experience_min,
+  CASE WHEN t IS NULL OR t = '' THEN NULL WHEN fresh THEN 0
+       WHEN m1 THEN CASE WHEN a1 IS NOT NULL THEN b1 END
+       WHEN m2 THEN CASE WHEN a2 <= 2147483645 THEN a2 + 2 END
+       WHEN m3 THEN a3 END::INT AS experience_max
+FROM y
+"""

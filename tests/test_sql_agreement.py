@@ -50,6 +50,17 @@ CASES = [
     (P.stale_postings, P.STALE_POSTINGS_SQL),
     (P.posting_ids, P.POSTING_IDS_SQL),
     (P.validate_postings, P.VALIDATE_POSTINGS_SQL),
+    (P.repeat_posters, P.REPEAT_POSTERS_SQL),
+    (M.company_name_audit, P.COMPANY_NAME_AUDIT_SQL),
+    (P.field_coverage, P.FIELD_COVERAGE_SQL),
+    (P.skill_coverage, P.SKILL_COVERAGE_SQL),
+    (P.quality_summary, P.QUALITY_SUMMARY_SQL),
+    (P.repost_groups, P.REPOST_GROUPS_SQL),
+    (P.templated_titles, P.TEMPLATED_TITLES_SQL),
+    (P.listing_role_categories, P.LISTING_ROLE_CATEGORIES_SQL),
+    (P.recompute_roles, P.RECOMPUTE_ROLES_SQL),
+    (P.experience_from_text_job, P.EXPERIENCE_FROM_TEXT_SQL),
+    (M.skill_share_by_month, M.SKILL_SHARE_BY_MONTH_SQL),
 ]
 
 
