@@ -35,7 +35,15 @@ NEW_POSTING_COLUMNS = ["job_id", "title", "title_normalized", "company", "locati
 
 
 def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return rows.join(stored.select("job_id"), "job_id", "left_anti")
+    """Rows whose job_id is not stored yet.
+
+    The stored ids are first narrowed to those of the batch with a left-semi join whose small
+    side (the batch ids) adaptive execution can broadcast, so the stored table is scanned but
+    not shuffled; the anti-join then runs against that small set.
+    """
+    batch_ids = rows.select("job_id")
+    known = stored.select("job_id").join(batch_ids, "job_id", "left_semi")
+    return rows.join(known, "job_id", "left_anti")
 
 
 # ---------------------------------------------------------------- search API

@@ -40,10 +40,19 @@ class Element:
             if isinstance(child, Element):
                 if child.tag not in skip:
                     yield from child.strings(skip)
-            else:
+            elif isinstance(child, str):
                 yield child
 
 
+class _Marker:
+    """A comment or declaration: not text, but it separates the text around it."""
+
+    __slots__ = ()
+
+
+_MARK = _Marker()
+
+
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -66,6 +75,15 @@ class _Builder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def handle_comment(self, data):
+        self.stack[-1].children.append(_MARK)
+
+    def handle_decl(self, decl):
+        self.stack[-1].children.append(_MARK)
+
+    def handle_pi(self, data):
+        self.stack[-1].children.append(_MARK)
+
     def handle_data(self, data):
         parent = self.stack[-1]
         if parent.children and isinstance(parent.children[-1], str):

@@ -80,8 +80,10 @@ class _EarliestSink:
         if self.stored_ids is not None:
             firsts = firsts.join(self.stored_ids, "job_id", "left_anti")
         if self.table in base["tables"]:
-            known = earliest_from_store(self.store, self.table).select(
-                "job_id", F.col("arrival").alias("known"))
+            # Only the batch's keys are looked up in the published arrivals.
+            mine = self.store.read(self.table).join(firsts.select("job_id"), "job_id",
+                                                    "left_semi")
+            known = _earliest(mine).select("job_id", F.col("arrival").alias("known"))
             staged = firsts.join(known, "job_id", "left")
             upserts = staged.filter(F.col("known").isNull() | (F.col("arrival") < F.col("known")))
             new_ids = staged.filter(F.col("known").isNull())

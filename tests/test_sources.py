@@ -142,3 +142,7 @@ def test_sources_on_tables(spark, small):
     assert cards > 0
     from jobgrid.sources import listing_pages as lp
     assert lp.parse_listing_cards(spark, small).filter("status = 'ok'").count() > 0
+
+
+def test_comment_separates_text_nodes():
+    assert html_text.visible_text("<p>a<!-- note -->b</p><br>c &amp; d") == "a b c & d"
