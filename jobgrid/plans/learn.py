@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import NOT_ANALYST
+from ..session import checkpoint_dir
 from ..tables import Tables
 from .postings import quality_flags
 
@@ -42,21 +43,30 @@ def _concat_arrays(cols, out):
     return SQLTransformer(statement=f"SELECT *, {joined} AS {out} FROM __THIS__")
 
 
+def _features(df: DataFrame, stages: list, keep: list[str]) -> DataFrame:
+    """Apply the feature transformers once and checkpoint the result.
+
+    Fitting reads the features on every optimiser pass and scoring reads them again; the
+    checkpoint (in the shared checkpoint folder) computes them a single time.
+    """
+    checkpoint_dir(df.sparkSession)
+    model = Pipeline(stages=stages).fit(df)
+    return model.transform(df).select(*keep, "features").checkpoint()
+
+
 def role_classifier_of(postings: DataFrame, num_features: int = 1 << 13) -> DataFrame:
     df, stages = _char_grams(postings.select("job_id", "title", "title_normalized"), "title",
                              "grams")
-    label = StringIndexer(inputCol="title_normalized", outputCol="label", handleInvalid="skip")
     tf = HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features, binary=True)
+    feats = _features(df, [*stages, tf], ["job_id", "title_normalized"])
+    indexer = StringIndexer(inputCol="title_normalized", outputCol="label",
+                            handleInvalid="skip").fit(
+        feats.filter(F.col("title_normalized").isin(ROLE_LABELS)))
+    train = indexer.transform(feats.filter(F.col("title_normalized").isin(ROLE_LABELS)))
     lr = LogisticRegression(maxIter=30, regParam=1e-4, elasticNetParam=0.0, family="multinomial")
-    train = df.filter(F.col("title_normalized").isin(ROLE_LABELS))
-    model = Pipeline(stages=[*stages, tf, label, lr]).fit(train)
-    labels = model.stages[-2].labels
-    back = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=labels)
-    # Every row is scored: a placeholder label keeps the fitted indexer from skipping rows
-    # whose stored label is missing.
-    scored = back.transform(model.transform(df.withColumn("title_normalized",
-                                                          F.lit(labels[0]))))
-    return scored.select("job_id", "predicted_role")
+    model = lr.fit(train)
+    back = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=indexer.labels)
+    return back.transform(model.transform(feats)).select("job_id", "predicted_role")
 
 
 def role_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,23 +83,21 @@ def spam_classifier_of(postings: DataFrame, as_of: str = "2024-03-31",
     """
     flagged = quality_flags(postings.select("job_id", "company", "title", "description_raw",
                                             "date_posted", "data_quality_flag"), as_of)
-    base = flagged.select("job_id", "company", "title", "description_raw",
+    base = flagged.select("job_id", F.coalesce("description_raw", F.lit("")).alias("text"),
                           (F.col("data_quality_flag") == "likely_spam").cast("double")
                           .alias("label"),
                           F.concat_ws(" ", F.coalesce("company", F.lit("")), F.col("title"))
                           .alias("head"))
     df, stages = _char_grams(base, "head", "grams", sizes=(3, 4))
-    words = RegexTokenizer(inputCol="description_raw", outputCol="words", pattern=r"\W+",
-                           minTokenLength=2)
-    df = df.withColumn("description_raw", F.coalesce("description_raw", F.lit("")))
+    words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", minTokenLength=2)
     tf_head = HashingTF(inputCol="grams", outputCol="f_head", numFeatures=num_features,
                         binary=True)
     tf_words = HashingTF(inputCol="words", outputCol="f_words", numFeatures=num_features,
                          binary=True)
     assemble = VectorAssembler(inputCols=["f_head", "f_words"], outputCol="features")
-    lr = LogisticRegression(maxIter=20, regParam=1e-3)
-    model = Pipeline(stages=[*stages, words, tf_head, tf_words, assemble, lr]).fit(df)
-    scored = model.transform(df)
+    feats = _features(df, [*stages, words, tf_head, tf_words, assemble], ["job_id", "label"])
+    model = LogisticRegression(maxIter=20, regParam=1e-3).fit(feats)
+    scored = model.transform(feats)
     prob = F.get(vector_to_array("probability"), 1)
     return scored.select("job_id", prob.alias("spam_score"),
                          (F.col("label") == 1.0).alias("rule_spam"))
