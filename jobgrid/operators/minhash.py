@@ -9,7 +9,8 @@
    document inside an Arrow-batched pandas UDF (the hash family is (a*x + b) mod 2^61-1).
 4. Bands of `rows` min-hashes are hashed to bucket ids; representatives sharing any bucket are
    candidates. A pair with similarity J becomes a candidate with probability
-   1 - (1 - J^rows)^bands.
+   1 - (1 - J^rows)^bands: with the default 10 bands of 3, above 0.99999 at J = 0.9 and 0.24
+   at J = 0.3, so the exact check below sees few dissimilar pairs.
 5. Candidates are verified with the exact Jaccard similarity of their shingle sets, and kept
    when it reaches `threshold`.
 
@@ -74,7 +75,7 @@ def _signature(num_hashes: int):
 
 
 def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, k: int = 5,
-                         min_words: int = 50, bands: int = 20, rows: int = 4) -> DataFrame:
+                         min_words: int = 50, bands: int = 10, rows: int = 3) -> DataFrame:
     """(doc_a, doc_b, similarity) with doc_a < doc_b and exact shingle Jaccard >= threshold."""
     # Identity of a shingle set: two independent hashes and the size (about 96 bits).
     set_id = F.concat_ws(":", F.xxhash64("shingles").cast("string"),

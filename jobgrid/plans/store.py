@@ -135,8 +135,14 @@ class Store:
         return run_id in self.manifest()["runs"]
 
     def stage(self, table: str, df: DataFrame) -> str:
-        """Write `df` as a new, not yet published Parquet folder; returns its path."""
+        """Write `df` as a new, not yet published Parquet folder; returns its path.
+
+        Postings are sorted within each output file by flag and role, so the min/max statistics
+        of Parquet row groups let cohort scans (flag 'clean', role set) skip whole row groups.
+        """
         path = f"{self.root}/{PARTS}/{table}/{uuid.uuid4().hex}"
+        if table == "postings":
+            df = df.sortWithinPartitions("data_quality_flag", "title_normalized", "job_id")
         df.write.mode("errorifexists").parquet(path)
         return path
 
