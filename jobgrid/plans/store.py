@@ -141,8 +141,9 @@ class Store:
         of Parquet row groups let cohort scans (flag 'clean', role set) skip whole row groups.
         """
         path = f"{self.root}/{PARTS}/{table}/{uuid.uuid4().hex}"
-        if table == "postings":
-            df = df.sortWithinPartitions("data_quality_flag", "title_normalized", "job_id")
+        keys = ["data_quality_flag", "title_normalized", "job_id"]
+        if table == "postings" and all(k in df.columns for k in keys):
+            df = df.sortWithinPartitions(*keys)
         df.write.mode("errorifexists").parquet(path)
         return path
 
