@@ -282,13 +282,13 @@ def _bundle_holders(cohort: DataFrame, posting_tags: DataFrame, bundle: DataFram
 
 def skill_bundle_share_of(postings: DataFrame, posting_tags: DataFrame,
                           bundle=DEFAULT_BUNDLE) -> DataFrame:
-    spark = postings.sparkSession
     c = analyst_cohort(postings)
     names = sorted(set(bundle))
     total = cohort_size(c)
     if names:
-        bundle_df = spark.createDataFrame([(n,) for n in names], "skill string")
-        held = _bundle_holders(c, posting_tags, bundle_df)
+        tags = cohort_tags(c, posting_tags).filter(F.col("skill").isin(names))
+        per_posting = tags.groupBy("job_id").agg(F.count("*").alias("held"))
+        held = per_posting.filter(F.col("held") == len(names)).agg(F.count("*").alias("postings"))
     else:
         held = total.select(F.col("cohort").alias("postings"))
     return (held.crossJoin(_one(total))
