@@ -12,14 +12,17 @@ def next_id(existing: DataFrame, column: str, name: str = "_base") -> DataFrame:
 
 
 def unique_ids(df: DataFrame, order: list[str], base: DataFrame, name: str,
-               partitions: int) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """Attach ids above every existing id, the same on every re-run over the same input.
 
     Rows are hash-partitioned on the first ordering column into a fixed number of partitions and
     sorted within each, so `monotonically_increasing_id` (partition index in the high bits, row
-    index in the low bits) is a pure function of the input. No global sort or single-partition
-    step is involved; ids are unique but not dense.
+    index in the low bits) is a pure function of the input and the partition count. No global
+    sort or single-partition step is involved; ids are unique but not dense.
     """
+    if not partitions:
+        # The session's shuffle width: sized by whoever sized the cluster.
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = df.repartition(partitions, order[0]).sortWithinPartitions(*order)
     with_local = placed.withColumn("_local_id", F.monotonically_increasing_id())
     out = with_local.crossJoin(F.broadcast(base))

@@ -139,7 +139,7 @@ def retag_summary(spark: SparkSession, folder: str) -> DataFrame:
     return retag_summary_of(t.postings, load_taxonomy(t.skill_rules))
 
 
-def run_retag(spark: SparkSession, store: Store, rules_folder: str, partitions: int = 64) -> dict:
+def run_retag(spark: SparkSession, store: Store, rules_folder: str, partitions: int | None = None) -> dict:
     """Rewrite the tag table as one unit and publish it."""
     from ..operators.ids import unique_ids
 

@@ -167,7 +167,7 @@ def run_id_for(kind: str, folder: str, as_of: str) -> str:
 
 
 def _run(spark: SparkSession, store: Store, kind: str, pages_folder: str, as_of: str,
-         partitions: int) -> dict:
+         partitions: int | None) -> dict:
     run_id = run_id_for(kind, pages_folder, as_of)
     base = store.manifest()
     if run_id in base["runs"]:
@@ -206,12 +206,12 @@ def _run(spark: SparkSession, store: Store, kind: str, pages_folder: str, as_of:
 
 
 def run_search_ingest(spark: SparkSession, pages_folder: str, store: Store,
-                      as_of: str = DEFAULT_AS_OF, partitions: int = 64) -> dict:
+                      as_of: str = DEFAULT_AS_OF, partitions: int | None = None) -> dict:
     """Ingest all landed search pages of `pages_folder` into `store` as one run."""
     return _run(spark, store, "adzuna", pages_folder, as_of, partitions)
 
 
 def run_listing_ingest(spark: SparkSession, pages_folder: str, store: Store,
-                       as_of: str = DEFAULT_AS_OF, partitions: int = 64) -> dict:
+                       as_of: str = DEFAULT_AS_OF, partitions: int | None = None) -> dict:
     """Ingest all landed listing pages of `pages_folder` into `store` as one run."""
     return _run(spark, store, "naukri", pages_folder, as_of, partitions)

@@ -20,7 +20,7 @@ DEFAULT_AS_OF = ingest.DEFAULT_AS_OF
 
 
 def refresh(spark: SparkSession, data_folder: str, store: Store, as_of: str = DEFAULT_AS_OF,
-            partitions: int = 64) -> list[dict]:
+            partitions: int | None = None) -> list[dict]:
     """Run every step against `store`; returns one status dict per step."""
     steps = [
         ("ingest_search", lambda: ingest.run_search_ingest(spark, data_folder, store, as_of,
@@ -40,13 +40,12 @@ def refresh(spark: SparkSession, data_folder: str, store: Store, as_of: str = DE
 def refresh_all(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Refresh a new store (under the shared checkpoint folder) from `folder`; health report."""
     store = Store.create(spark, scratch_path(spark, "store"), folder)
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    refresh(spark, folder, store, as_of, shuffle)
+    refresh(spark, folder, store, as_of)
     return health_report_of(store.read("postings"), store.read("posting_tags"))
 
 
 def resume_search_ingest(spark: SparkSession, data_folder: str, store: Store,
-                         as_of: str = DEFAULT_AS_OF, partitions: int = 64) -> DataFrame:
+                         as_of: str = DEFAULT_AS_OF, partitions: int | None = None) -> DataFrame:
     """Finish (or redo) the search-page run of `data_folder` and return the rows it added.
 
     A stopped attempt leaves only staged folders that no manifest names, so the run is simply
@@ -65,6 +64,5 @@ def resume_search_ingest(spark: SparkSession, data_folder: str, store: Store,
 def resume_ingest(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Search-page ingest into a new store, run so that it can resume; returns added rows."""
     store = Store.create(spark, scratch_path(spark, "store"), folder)
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return resume_search_ingest(spark, folder, store, as_of, shuffle).select(
+    return resume_search_ingest(spark, folder, store, as_of).select(
         *[F.col(c) for c in ingest.NEW_POSTING_COLUMNS])
