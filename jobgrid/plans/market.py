@@ -49,11 +49,6 @@ def _one(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def _cohort(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    t = Tables(spark, folder)
-    return analyst_cohort(t.postings), t.posting_tags
-
-
 # ---------------------------------------------------------------- cohort listings
 
 def analyst_cohort_of(postings: DataFrame) -> DataFrame:

@@ -141,10 +141,6 @@ def test_tag_drift_law(spark, small):
 # ---------------------------------------------------------------- duplicates and graphs
 
 
-def _norm(s):
-    return re.sub(r"^\s+|\s+$", "", s) if s is not None else None
-
-
 def test_duplicate_groups_match_union_find(spark, small):
     rows = Tables(spark, small).postings.select(
         "job_id", ustrip("url").alias("u"), "description_raw",

@@ -8,7 +8,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from jobgrid.functions import quality as q
 from jobgrid.functions.rules import (experience_from_label, experience_from_text,
                                      listing_role_category, listing_work_mode, lpa_from_annual,
                                      posting_id, role_category, salary_from_label, salary_label,
