@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,13 +37,12 @@ def build_session(master: str | None = None, app_name: str = "jobgrid",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by `spark.checkpoint.dir`.
 
-    On a cluster this must be a shared file system path that every executor can reach. Only
-    when the setting is absent (a local test session) is a private folder created.
+    It must be a shared file system path that every executor can reach; jobs that checkpoint or
+    write scratch tables refuse to run without it rather than fall back to a local folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = tempfile.mkdtemp(prefix="jobgrid-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints")
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
@@ -53,5 +52,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for an intermediate table."""
     base = checkpoint_dir(spark)
-    import uuid
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
