@@ -174,3 +174,69 @@ def api_postings(results: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         lo.alias("salary_min"), hi.alias("salary_max"), salary_label(lo, hi).alias("salary_raw"),
         F.col("description").alias("description_raw"), "url", "date_posted",
         F.lit(as_of).cast("date").alias("date_scraped"), F.lit("adzuna").alias("source"))
+
+
+# SQL statement of flatten_search_pages (DuckDB): json_type is NULL for a missing key and
+# 'NULL' for an explicit JSON null, the same distinction the VARIANT reader makes.
+FLATTEN_SEARCH_PAGES_SQL = """
+WITH p AS (
+  SELECT page_id, body FROM search_pages
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'),
+r AS (
+  SELECT page_id, i::INT AS position, json_extract(body, '$.results[' || i || ']') AS x
+  FROM p, LATERAL range(json_array_length(body, '$.results')::BIGINT) AS t(i)),
+f AS (
+  SELECT page_id, position,
+    json_extract_string(x, '$.title') AS title,
+    json_type(x, '$.company') AS ct, json_type(x, '$.company.display_name') AS cnt,
+    json_extract_string(x, '$.company.display_name') AS cn,
+    json_type(x, '$.location') AS lt, json_type(x, '$.location.display_name') AS lnt,
+    json_extract_string(x, '$.location.display_name') AS ln,
+    json_type(x, '$.created') AS crt, json_extract_string(x, '$.created') AS cr,
+    json_type(x, '$.description') AS dt, json_extract_string(x, '$.description') AS d,
+    json_type(x, '$.redirect_url') AS ut, json_extract_string(x, '$.redirect_url') AS u,
+    TRY_CAST(json_extract_string(x, '$.salary_min') AS DOUBLE) AS smin,
+    TRY_CAST(json_extract_string(x, '$.salary_max') AS DOUBLE) AS smax
+  FROM r),
+g AS (
+  SELECT *, (title IS NULL OR title = '' OR ct IS NOT DISTINCT FROM 'NULL'
+             OR lt IS NOT DISTINCT FROM 'NULL' OR crt IS NOT DISTINCT FROM 'NULL'
+             OR (cnt IS NOT NULL AND (cnt = 'NULL' OR cn IS NOT DISTINCT FROM ''))) AS rejected
+  FROM f)
+SELECT page_id, position, CASE WHEN rejected THEN 'rejected' ELSE 'ok' END AS status,
+  CASE WHEN NOT rejected THEN title END AS title,
+  CASE WHEN NOT rejected THEN CASE WHEN ct IS NULL OR cnt IS NULL THEN 'Unknown' ELSE cn END END
+    AS company,
+  CASE WHEN NOT rejected THEN CASE WHEN lt IS NULL OR lnt IS NULL THEN 'Bangalore' ELSE ln END END
+    AS location,
+  CASE WHEN NOT rejected THEN CASE WHEN dt IS NULL THEN '' ELSE d END END AS description,
+  CASE WHEN NOT rejected THEN CASE WHEN ut IS NULL THEN '' ELSE u END END AS url,
+  CASE WHEN NOT rejected THEN CASE WHEN crt IS NULL OR cr IS NOT DISTINCT FROM '' THEN '2024-03-31'
+                                   ELSE substr(cr, 1, 10) END END AS date_posted,
+  CASE WHEN NOT rejected THEN smin END AS salary_min_annual,
+  CASE WHEN NOT rejected THEN smax END AS salary_max_annual
+FROM g
+"""
+
+_SQL_WS = r"[\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]"
+
+
+def _sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+
+DEDUPE_SEARCH_RESULTS_SQL = f"""
+WITH f AS ({FLATTEN_SEARCH_PAGES_SQL}),
+a AS (
+  SELECT f.page_id, f.position, f.title, f.company, f.url, s.fetched_at,
+         md5({_sql_strip('lower(f.title)')} || {_sql_strip('lower(f.company)')}
+             || {_sql_strip('f.url')}) AS job_id
+  FROM f JOIN search_pages s USING (page_id)
+  WHERE f.status = 'ok' AND f.url IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY fetched_at, page_id, position) AS k,
+         count(*) OVER (PARTITION BY job_id) AS arrivals
+  FROM a)
+SELECT job_id, page_id, position, title, company, url, arrivals::BIGINT AS arrivals
+FROM r WHERE k = 1
+"""

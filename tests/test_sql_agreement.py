@@ -6,6 +6,7 @@ import pytest
 
 from jobgrid.plans import market as M
 from jobgrid.plans import postings as P
+from jobgrid.sources import search_pages as S
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = [
@@ -61,6 +62,8 @@ CASES = [
     (P.recompute_roles, P.RECOMPUTE_ROLES_SQL),
     (P.experience_from_text_job, P.EXPERIENCE_FROM_TEXT_SQL),
     (M.skill_share_by_month, M.SKILL_SHARE_BY_MONTH_SQL),
+    (S.flatten_search_pages, S.FLATTEN_SEARCH_PAGES_SQL),
+    (S.dedupe_search_results, S.DEDUPE_SEARCH_RESULTS_SQL),
 ]
 
 
