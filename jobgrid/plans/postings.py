@@ -661,3 +661,42 @@ SELECT job_id,
        WHEN m3 THEN a3 END::INT AS experience_max
 FROM y
 """
+
+SALARY_FROM_LABEL_SQL = r"""
+WITH x AS (
+  SELECT job_id, salary_raw AS l,
+         regexp_extract_all(replace(salary_raw, ',', ''), '[0-9.]+') AS tok
+  FROM postings WHERE source = 'naukri'),
+y AS (
+  SELECT job_id,
+    l IS NULL OR l = '' OR contains(lower(l), 'not disclosed') AS undisclosed,
+    len(tok) AS n, TRY_CAST(tok[1] AS DOUBLE) AS a,
+    TRY_CAST(CASE WHEN len(tok) >= 2 THEN tok[2] ELSE tok[1] END AS DOUBLE) AS b
+  FROM x)
+SELECT job_id,
+  CASE WHEN undisclosed OR n = 0 OR a IS NULL OR b IS NULL THEN NULL ELSE a END AS salary_min,
+  CASE WHEN undisclosed OR n = 0 OR a IS NULL OR b IS NULL THEN NULL ELSE b END AS salary_max,
+  CASE WHEN undisclosed THEN true ELSE NOT (n >= 1 AND (a IS NULL OR b IS NULL)) END AS valid
+FROM y
+"""
+
+_L_RANGE = f"([0-9]+){_SQL_WS}*[-–to]+{_SQL_WS}*([0-9]+)"
+
+EXPERIENCE_FROM_LABEL_SQL = f"""
+WITH x AS (
+  SELECT job_id, {_sql_strip('lower(experience_raw)')} AS t FROM postings WHERE source = 'naukri'),
+y AS (
+  SELECT job_id, t, regexp_matches(t, '{_L_RANGE}') AS mr,
+    TRY_CAST(regexp_extract(t, '{_L_RANGE}', 1) AS INTEGER) AS r1,
+    TRY_CAST(regexp_extract(t, '{_L_RANGE}', 2) AS INTEGER) AS r2,
+    regexp_matches(t, '[0-9]+') AS mf, TRY_CAST(regexp_extract(t, '[0-9]+', 0) AS INTEGER) AS f1
+  FROM x)
+SELECT job_id,
+  CASE WHEN t IS NULL OR t = '' THEN 0 WHEN contains(t, 'fresher') OR contains(t, '0 year') THEN 0
+       WHEN mr THEN CASE WHEN r1 IS NOT NULL AND r2 IS NOT NULL THEN r1 ELSE 0 END
+       WHEN mf THEN coalesce(f1, 0) ELSE 0 END::INT AS experience_min,
+  CASE WHEN t IS NULL OR t = '' THEN 3 WHEN contains(t, 'fresher') OR contains(t, '0 year') THEN 0
+       WHEN mr THEN CASE WHEN r1 IS NOT NULL AND r2 IS NOT NULL THEN r2 ELSE 3 END
+       WHEN mf THEN coalesce(f1, 3) ELSE 3 END::INT AS experience_max
+FROM y
+"""

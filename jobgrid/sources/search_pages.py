@@ -240,3 +240,13 @@ r AS (
 SELECT job_id, page_id, position, title, company, url, arrivals::BIGINT AS arrivals
 FROM r WHERE k = 1
 """
+
+SALARY_FROM_ANNUAL_SQL = f"""
+SELECT page_id, position, lo AS salary_min, hi AS salary_max,
+  CASE WHEN lo IS NULL OR lo = 0 THEN 'Not Disclosed'
+       ELSE lo::VARCHAR || '-' || coalesce(hi::VARCHAR, 'None') || ' LPA' END AS salary_raw
+FROM (SELECT page_id, position,
+             floor(salary_min_annual / 1000.0 + 0.5) / 100.0 AS lo,
+             floor(salary_max_annual / 1000.0 + 0.5) / 100.0 AS hi
+      FROM ({FLATTEN_SEARCH_PAGES_SQL}) WHERE status = 'ok')
+"""

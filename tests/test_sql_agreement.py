@@ -64,6 +64,9 @@ CASES = [
     (M.skill_share_by_month, M.SKILL_SHARE_BY_MONTH_SQL),
     (S.flatten_search_pages, S.FLATTEN_SEARCH_PAGES_SQL),
     (S.dedupe_search_results, S.DEDUPE_SEARCH_RESULTS_SQL),
+    (S.salary_from_annual, S.SALARY_FROM_ANNUAL_SQL),
+    (P.salary_from_label_job, P.SALARY_FROM_LABEL_SQL),
+    (P.experience_from_label_job, P.EXPERIENCE_FROM_LABEL_SQL),
 ]
 
 
