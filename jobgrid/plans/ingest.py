@@ -215,3 +215,39 @@ def run_listing_ingest(spark: SparkSession, pages_folder: str, store: Store,
                        as_of: str = DEFAULT_AS_OF, partitions: int | None = None) -> dict:
     """Ingest all landed listing pages of `pages_folder` into `store` as one run."""
     return _run(spark, store, "naukri", pages_folder, as_of, partitions)
+
+
+def _ingest_sql() -> str:
+    from ..sources.search_pages import FLATTEN_SEARCH_PAGES_SQL, _sql_strip
+    from .postings import sql_experience, sql_role
+
+    lo, hi = sql_experience("ld")
+    text = "lower(coalesce(title, '') || ' ' || coalesce(description, ''))"
+    return f"""
+WITH f AS ({FLATTEN_SEARCH_PAGES_SQL}),
+a AS (
+  SELECT f.*, s.fetched_at,
+         md5({_sql_strip('lower(f.title)')} || {_sql_strip('lower(f.company)')}
+             || {_sql_strip('f.url')}) AS job_id
+  FROM f JOIN search_pages s USING (page_id)
+  WHERE f.status = 'ok' AND f.url IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY fetched_at, page_id, position) AS k
+      FROM a),
+n AS (SELECT *, lower(title) AS lt, lower(description) AS ld,
+             floor(salary_min_annual / 1000.0 + 0.5) / 100.0 AS smin,
+             floor(salary_max_annual / 1000.0 + 0.5) / 100.0 AS smax
+      FROM r WHERE k = 1 AND job_id NOT IN (SELECT job_id FROM postings))
+SELECT job_id, title, {sql_role('lt')} AS title_normalized, company, location,
+  CASE WHEN contains({text}, 'remote') OR contains({text}, 'work from home') THEN 'remote'
+       WHEN contains({text}, 'hybrid') THEN 'hybrid' ELSE 'onsite' END AS work_mode,
+  {lo} AS experience_min, {hi} AS experience_max, smin AS salary_min, smax AS salary_max,
+  CASE WHEN smin IS NULL OR smin = 0 THEN 'Not Disclosed'
+       ELSE smin::VARCHAR || '-' || coalesce(smax::VARCHAR, 'None') || ' LPA' END AS salary_raw,
+  description AS description_raw, url, date_posted, DATE '2024-03-31' AS date_scraped,
+  'adzuna' AS source
+FROM n
+"""
+
+
+# SQL statement of ingest_search_pages (DuckDB), built from the same rule fragments.
+INGEST_SEARCH_PAGES_SQL = _ingest_sql()

@@ -493,19 +493,24 @@ SELECT p.job_id, count(h.skill)::INT AS skill_count
 FROM postings p LEFT JOIN hits h USING (job_id) GROUP BY p.job_id
 """
 
+def sql_role(t: str) -> str:
+    """SQL CASE for the eight-way role of an already-lowered title column `t`."""
+    return f"""CASE
+  WHEN {t} IS NULL THEN NULL
+  WHEN {_sql_contains_any(t, ['engineer', 'developer', 'scientist', 'architect', 'writer'])}
+       AND NOT {_sql_contains_any(t, ['analyst', 'analytics'])} THEN 'Not Analyst Role'
+  WHEN contains({t}, 'manager') AND NOT contains({t}, 'analy') THEN 'Not Analyst Role'
+  WHEN contains({t}, 'mis') THEN 'MIS Analyst'
+  WHEN contains({t}, 'business analyst') THEN 'Business Analyst'
+  WHEN contains({t}, 'operations') OR contains({t}, 'ops') THEN 'Operations Analyst'
+  WHEN contains({t}, 'reporting') THEN 'Reporting Analyst'
+  WHEN contains({t}, 'data analyst') THEN 'Data Analyst'
+  WHEN {_sql_contains_any(t, ['analyst', 'analytics'])} THEN 'Data/Analytics Analyst'
+  ELSE 'Other Analyst' END"""
+
+
 ROLE_CATEGORIES_SQL = f"""
-SELECT job_id, CASE
-  WHEN t IS NULL THEN NULL
-  WHEN {_sql_contains_any('t', ['engineer', 'developer', 'scientist', 'architect', 'writer'])}
-       AND NOT {_sql_contains_any('t', ['analyst', 'analytics'])} THEN 'Not Analyst Role'
-  WHEN contains(t, 'manager') AND NOT contains(t, 'analy') THEN 'Not Analyst Role'
-  WHEN contains(t, 'mis') THEN 'MIS Analyst'
-  WHEN contains(t, 'business analyst') THEN 'Business Analyst'
-  WHEN contains(t, 'operations') OR contains(t, 'ops') THEN 'Operations Analyst'
-  WHEN contains(t, 'reporting') THEN 'Reporting Analyst'
-  WHEN contains(t, 'data analyst') THEN 'Data Analyst'
-  WHEN {_sql_contains_any('t', ['analyst', 'analytics'])} THEN 'Data/Analytics Analyst'
-  ELSE 'Other Analyst' END AS role
+SELECT job_id, {sql_role('t')} AS role
 FROM (SELECT job_id, lower(title) AS t FROM postings)
 """
 
@@ -639,27 +644,28 @@ _R1 = f"([0-9]+){_SQL_WS}*[-–to]+{_SQL_WS}*([0-9]+){_SQL_WS}*year"
 _R2 = f"([0-9]+){_SQL_WS}*\\+{_SQL_WS}*year"
 _R3 = f"minimum{_SQL_WS}*([0-9]+){_SQL_WS}*year"
 
+def sql_experience(t: str) -> tuple[str, str]:
+    """SQL expressions (min, max) of years read from an already-lowered text column `t`."""
+    fresh = _sql_contains_any(t, ['fresher', 'fresh graduate', 'entry level'])
+    a1 = f"TRY_CAST(regexp_extract({t}, '{_R1}', 1) AS INTEGER)"
+    b1 = f"TRY_CAST(regexp_extract({t}, '{_R1}', 2) AS INTEGER)"
+    a2 = f"TRY_CAST(regexp_extract({t}, '{_R2}', 1) AS INTEGER)"
+    a3 = f"TRY_CAST(regexp_extract({t}, '{_R3}', 1) AS INTEGER)"
+    head = f"CASE WHEN {t} IS NULL OR {t} = '' THEN NULL WHEN {fresh} THEN 0"
+    lo = (f"{head} WHEN regexp_matches({t}, '{_R1}') THEN CASE WHEN {b1} IS NOT NULL THEN {a1} END"
+          f" WHEN regexp_matches({t}, '{_R2}') THEN CASE WHEN {a2} <= 2147483645 THEN {a2} END"
+          f" WHEN regexp_matches({t}, '{_R3}') THEN {a3} END::INT")
+    hi = (f"{head} WHEN regexp_matches({t}, '{_R1}') THEN CASE WHEN {a1} IS NOT NULL THEN {b1} END"
+          f" WHEN regexp_matches({t}, '{_R2}') THEN CASE WHEN {a2} <= 2147483645 THEN {a2} + 2 END"
+          f" WHEN regexp_matches({t}, '{_R3}') THEN {a3} END::INT")
+    return lo, hi
+
+
+_EXP_LO, _EXP_HI = sql_experience("t")
+
 EXPERIENCE_FROM_TEXT_SQL = f"""
-WITH x AS (SELECT job_id, lower(description_raw) AS t FROM postings),
-y AS (
-  SELECT job_id, t,
-    {_sql_contains_any('t', ['fresher', 'fresh graduate', 'entry level'])} AS fresh,
-    regexp_matches(t, '{_R1}') AS m1,
-    TRY_CAST(regexp_extract(t, '{_R1}', 1) AS INTEGER) AS a1,
-    TRY_CAST(regexp_extract(t, '{_R1}', 2) AS INTEGER) AS b1,
-    regexp_matches(t, '{_R2}') AS m2, TRY_CAST(regexp_extract(t, '{_R2}', 1) AS INTEGER) AS a2,
-    regexp_matches(t, '{_R3}') AS m3, TRY_CAST(regexp_extract(t, '{_R3}', 1) AS INTEGER) AS a3
-  FROM x)
-SELECT job_id,
-  CASE WHEN t IS NULL OR t = '' THEN NULL WHEN fresh THEN 0
-       WHEN m1 THEN CASE WHEN b1 IS NOT NULL THEN a1 END
-       WHEN m2 THEN CASE WHEN a2 <= 2147483645 THEN a2 END
-       WHEN m3 THEN a3 END::INT AS experience_min,
-  CASE WHEN t IS NULL OR t = '' THEN NULL WHEN fresh THEN 0
-       WHEN m1 THEN CASE WHEN a1 IS NOT NULL THEN b1 END
-       WHEN m2 THEN CASE WHEN a2 <= 2147483645 THEN a2 + 2 END
-       WHEN m3 THEN a3 END::INT AS experience_max
-FROM y
+SELECT job_id, {_EXP_LO} AS experience_min, {_EXP_HI} AS experience_max
+FROM (SELECT job_id, lower(description_raw) AS t FROM postings)
 """
 
 SALARY_FROM_LABEL_SQL = r"""

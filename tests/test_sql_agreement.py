@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from jobgrid.plans import ingest as I
 from jobgrid.plans import market as M
 from jobgrid.plans import postings as P
 from jobgrid.sources import search_pages as S
@@ -67,6 +68,7 @@ CASES = [
     (S.salary_from_annual, S.SALARY_FROM_ANNUAL_SQL),
     (P.salary_from_label_job, P.SALARY_FROM_LABEL_SQL),
     (P.experience_from_label_job, P.EXPERIENCE_FROM_LABEL_SQL),
+    (I.ingest_search_pages, I.INGEST_SEARCH_PAGES_SQL),
 ]
 
 
