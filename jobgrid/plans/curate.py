@@ -150,3 +150,38 @@ def run_retag(spark: SparkSession, store: Store, rules_folder: str, partitions:
     with_ids = unique_ids(tags, ["job_id", "skill"], base_id, "tag_id", partitions)
     path = store.stage("posting_tags", with_ids.select("tag_id", "job_id", "skill"))
     return {"version": store.publish(base, replace={"posting_tags": [path]})}
+
+
+# SQL statements (DuckDB) of the re-tagging results: the taxonomy applied through a join with
+# the rules table, whole-word patterns bounded by non-word characters.
+_SQL_RULES = r"""
+rules AS (
+  SELECT skill, CASE WHEN whole_word THEN '(^|[^\p{L}\p{N}_])(' || pattern || ')($|[^\p{L}\p{N}_])'
+                     ELSE pattern END AS rx
+  FROM skill_rules)"""
+
+_SQL_BEST = ("CASE WHEN description_full IS NOT NULL AND description_full <> '' "
+             "THEN description_full ELSE coalesce(description_raw, '') END")
+
+RETAG_POSTINGS_SQL = f"""
+WITH {_SQL_RULES},
+clean AS (SELECT job_id, lower({_SQL_BEST}) AS t FROM postings
+          WHERE data_quality_flag = 'clean'),
+fresh AS (SELECT DISTINCT c.job_id, r.skill FROM clean c, rules r WHERE regexp_matches(c.t, r.rx))
+SELECT job_id, skill FROM posting_tags WHERE job_id NOT IN (SELECT job_id FROM clean)
+UNION ALL
+SELECT job_id, skill FROM fresh
+"""
+
+RETAG_SUMMARY_SQL = f"""
+WITH {_SQL_RULES},
+clean AS (SELECT job_id, description_full IS NOT NULL AND description_full <> '' AS is_full,
+                 lower({_SQL_BEST}) AS t FROM postings WHERE data_quality_flag = 'clean'),
+hits AS (SELECT c.job_id, count(DISTINCT r.skill) AS n FROM clean c, rules r
+         WHERE regexp_matches(c.t, r.rx) GROUP BY c.job_id)
+SELECT count(*)::BIGINT AS clean_rows, count_if(is_full)::BIGINT AS full_text_rows,
+       count_if(NOT is_full)::BIGINT AS snippet_rows, coalesce(sum(h.n), 0)::BIGINT AS tags_written,
+       count(h.job_id)::BIGINT AS tagged_rows,
+       CASE WHEN count(*) <> 0 THEN 100.0::DOUBLE * count(h.job_id) / count(*) END AS tagged_share
+FROM clean c LEFT JOIN hits h USING (job_id)
+"""

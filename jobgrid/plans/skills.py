@@ -9,6 +9,7 @@ from ..functions.taxonomy import load_taxonomy, skills_in
 from ..operators.cohort import analyst_cohort, cohort_tags
 from ..operators.pagerank import weighted_pagerank
 from ..tables import Tables
+from .curate import _SQL_BEST, _SQL_RULES
 from .market import skill_pair_postings_of
 
 
@@ -62,3 +63,18 @@ def tag_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How stored tags differ from what the current taxonomy finds in each best description."""
     t = Tables(spark, folder)
     return tag_drift_of(t.postings, t.posting_tags, load_taxonomy(t.skill_rules))
+
+
+# SQL statement of tag_drift (DuckDB): stored and current tag sets joined in full.
+TAG_DRIFT_SQL = f"""
+WITH {_SQL_RULES},
+cur AS (SELECT DISTINCT p.job_id, r.skill FROM postings p, rules r
+        WHERE regexp_matches(lower({_SQL_BEST}), r.rx)),
+sto AS (SELECT DISTINCT t.job_id, t.skill FROM posting_tags t JOIN postings p USING (job_id)),
+both_ AS (SELECT coalesce(s.job_id, c.job_id) AS job_id, coalesce(s.skill, c.skill) AS skill,
+                 s.job_id IS NOT NULL AS in_s, c.job_id IS NOT NULL AS in_c
+          FROM sto s FULL OUTER JOIN cur c ON s.job_id = c.job_id AND s.skill = c.skill)
+SELECT skill, count_if(in_s)::BIGINT AS stored_postings, count_if(in_c)::BIGINT AS current_postings,
+       count_if(in_c AND NOT in_s)::BIGINT AS added, count_if(in_s AND NOT in_c)::BIGINT AS removed
+FROM both_ GROUP BY skill
+"""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from jobgrid.plans import curate as C
 from jobgrid.plans import ingest as I
 from jobgrid.plans import market as M
 from jobgrid.plans import postings as P
+from jobgrid.plans import skills as K
 from jobgrid.sources import search_pages as S
 from tests.conftest import duck, rows_of, sql_rows
 
@@ -69,6 +71,9 @@ CASES = [
     (P.salary_from_label_job, P.SALARY_FROM_LABEL_SQL),
     (P.experience_from_label_job, P.EXPERIENCE_FROM_LABEL_SQL),
     (I.ingest_search_pages, I.INGEST_SEARCH_PAGES_SQL),
+    (C.retag_postings, C.RETAG_POSTINGS_SQL),
+    (C.retag_summary, C.RETAG_SUMMARY_SQL),
+    (K.tag_drift, K.TAG_DRIFT_SQL),
 ]
 
 
