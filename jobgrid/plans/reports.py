@@ -131,3 +131,15 @@ def write_dashboard(spark: SparkSession, folder: str, out: str) -> dict:
     (wide.select("job_id", "title_normalized", "company", F.explode("skills").alias("skill"))
      .write.mode("errorifexists").parquet(tags_path))
     return {"postings": postings_path, "posting_skills": tags_path}
+
+
+# SQL statement of dashboard_export (DuckDB).
+DASHBOARD_EXPORT_SQL = M.COHORT_SQL + f""",
+t AS (SELECT job_id, list_sort(list(skill)) AS skills FROM ctags GROUP BY job_id)
+SELECT c.job_id, c.title, c.title_normalized, c.company, c.location, c.work_mode,
+       c.experience_min, c.experience_max, c.salary_min, c.salary_max, c.date_posted,
+       coalesce(t.skills, []::VARCHAR[]) AS skills,
+       len(coalesce(t.skills, []::VARCHAR[]))::INT AS skill_count,
+       {M._ENTRY_SQL} AS entry_level
+FROM cohort c LEFT JOIN t USING (job_id)
+"""
