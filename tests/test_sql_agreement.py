@@ -79,7 +79,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder_name", ["small", "odd"])
+@pytest.mark.parametrize("folder_name", ["tiny", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_sql(spark, request, folder_name, query, sql):
     folder = request.getfixturevalue(folder_name)
