@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import is_entry_level
 from ..operators.cohort import analyst_cohort
+from ..session import checkpoint_dir
 from ..tables import Tables
 from . import market as M
 from . import postings as P
@@ -29,7 +30,29 @@ def _melt(df: DataFrame, section: str, item: str | None, measures: list[str]) ->
     return out
 
 
+# Posting columns any cohort section of the composite reports reads.
+_COHORT_COLUMNS = ["job_id", "title", "title_normalized", "company", "work_mode", "source",
+                   "date_posted", "salary_min", "salary_max", "experience_min", "experience_max",
+                   "data_quality_flag"]
+
+
+def shared_cohort(postings: DataFrame, posting_tags: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The narrow cohort and its distinct tags, written once to the shared checkpoint folder.
+
+    Every section of a composite report starts from these two tables instead of scanning and
+    joining the full postings and tag tables again; the section functions re-apply the cohort
+    filter, which is then a no-op on already-filtered rows.
+    """
+    checkpoint_dir(postings.sparkSession)
+    cohort = analyst_cohort(postings).select(*_COHORT_COLUMNS).checkpoint()
+    tags = (posting_tags.select("job_id", "skill").join(cohort.select("job_id"), "job_id",
+                                                        "left_semi")
+            .dropDuplicates(["job_id", "skill"]).checkpoint())
+    return cohort, tags
+
+
 def findings_report_of(postings: DataFrame, posting_tags: DataFrame) -> DataFrame:
+    postings, posting_tags = shared_cohort(postings, posting_tags)
     sections = [
         _melt(M.entry_level_share_of(postings), "entry_level", None,
               ["cohort", "entry_level", "share"]),
@@ -75,16 +98,16 @@ def findings_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def health_report_of(postings: DataFrame, posting_tags: DataFrame) -> DataFrame:
-    c = analyst_cohort(postings)
-    entry = c.agg(F.count_if(is_entry_level("title")).alias("entry_level"))
+    cohort, tags = shared_cohort(postings, posting_tags)
+    entry = cohort.agg(F.count_if(is_entry_level("title")).alias("entry_level"))
     sections = [
         _melt(P.dataset_funnel_of(postings), "funnel", None,
               ["all_rows", "clean_rows", "clean_share", "cohort_rows", "cohort_share"]),
-        _melt(P.field_coverage_of(postings), "field_coverage", "measure", ["postings", "share"]),
-        _melt(P.skill_coverage_of(postings, posting_tags), "skill_coverage", None,
+        _melt(P.field_coverage_of(cohort), "field_coverage", "measure", ["postings", "share"]),
+        _melt(P.skill_coverage_of(cohort, tags), "skill_coverage", None,
               ["cohort", "tagged", "untagged", "tagged_share", "untagged_share", "mean_skills"]),
         _melt(entry, "entry_level", None, ["entry_level"]),
-        _melt(M.top_companies_of(postings, 10), "top_companies", "company",
+        _melt(M.top_companies_of(cohort, 10), "top_companies", "company",
               ["rank", "postings", "share"]),
         _melt(P.role_spread_of(postings).withColumn("excluded", F.col("excluded").cast("int")),
               "role_spread", "role", ["postings", "share", "excluded"]),
