@@ -57,3 +57,18 @@ def test_results_do_not_depend_on_partitioning(spark, small, fn):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == seven
+
+
+def test_composite_reports_match_their_parts(spark, small):
+    from jobgrid.plans import reports as R
+    findings = R.findings_report(spark, small)
+    got = {r["item"]: r["value"] for r in findings.filter(
+        "section = 'top_skills' AND measure = 'postings'").collect()}
+    assert got == {r["skill"]: float(r["postings"]) for r in M.top_skills(spark, small).collect()}
+    roles = {r["item"]: r["value"] for r in findings.filter(
+        "section = 'role_demand' AND measure = 'share'").collect()}
+    assert roles == {r["role"]: r["share"] for r in M.role_demand(spark, small).collect()}
+    health = R.health_report(spark, small)
+    funnel = {r["measure"]: r["value"] for r in health.filter("section = 'funnel'").collect()}
+    expect = P.dataset_funnel(spark, small).first().asDict()
+    assert funnel == {k: float(v) for k, v in expect.items()}
