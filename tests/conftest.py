@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 
@@ -47,7 +48,9 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
+@functools.lru_cache(maxsize=None)
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """One DuckDB connection per data folder, with every table as a view."""
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
