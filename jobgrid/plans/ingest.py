@@ -161,6 +161,20 @@ def stored_posting_rows(new_rows: DataFrame, source: str) -> DataFrame:
     return conform_postings(df)
 
 
+def run_rejects(kind: str, t: Tables, as_of: str) -> DataFrame:
+    """(page_id, position, reason) of everything a run leaves out; position NULL for a page."""
+    if kind == "adzuna":
+        flat = sp.flatten_pages(t.search_pages, as_of)
+        results = flat.filter(F.col("status") == "rejected").select(
+            "page_id", "position", F.lit("rejected result").alias("reason"))
+        no_url = flat.filter((F.col("status") == "ok") & F.col("url").isNull()).select(
+            "page_id", "position", F.lit("null url").alias("reason"))
+        pages = sp.page_rejects(t.search_pages).select(
+            "page_id", F.lit(None).cast("int").alias("position"), "reason")
+        return results.unionByName(no_url).unionByName(pages)
+    return listing_rejects(t.listing_pages, as_of).select("page_id", "position", "reason")
+
+
 def run_id_for(kind: str, folder: str, as_of: str) -> str:
     """A stable id for 'this batch of landed pages, ingested as of this date'."""
     return hashlib.sha1(f"{kind}|{folder}|{as_of}".encode()).hexdigest()
@@ -200,8 +214,11 @@ def _run(spark: SparkSession, store: Store, kind: str, pages_folder: str, as_of:
         F.col("duplicates").cast("bigint"), F.col("errors").cast("bigint"),
         F.lit(None).cast("string").alias("notes"))
     log_path = store.stage("run_log", log_row.coalesce(1))
+    rejects_path = store.stage(f"{kind}_rejects", run_rejects(kind, t, as_of).withColumn(
+        "run_id", F.lit(run_id)))
     version = store.publish(base, append={"postings": [rows_path], "posting_tags": [tags_path],
-                                          "run_log": [log_path]}, run_id=run_id)
+                                          "run_log": [log_path],
+                                          f"{kind}_rejects": [rejects_path]}, run_id=run_id)
     return {"run_id": run_id, "committed": True, "version": version}
 
 

@@ -40,8 +40,14 @@ def test_ingest_twice_adds_nothing_and_counts_sum(spark, small):
     assert r["new_added"] == expected
     tags = store.read("posting_tags")
     assert tags.select("tag_id").distinct().count() == tags.count()
+    rejects = store.read("adzuna_rejects")
+    flat = ingest.sp.flatten_search_pages(spark, small)
+    assert rejects.filter("reason = 'rejected result'").count() == flat.filter(
+        "status = 'rejected'").count()
+    assert rejects.filter("reason = 'null url'").count() == r["errors"]
     listing = ingest.run_listing_ingest(spark, small, store, partitions=4)
     assert listing["committed"]
+    assert store.read("naukri_rejects").count() == ingest.listing_card_rejects(spark, small).count()
     assert ingest.run_listing_ingest(spark, small, store, partitions=4)["committed"] is False
     ids = store.read("postings").select("job_id")
     assert ids.distinct().count() == ids.count()
