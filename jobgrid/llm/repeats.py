@@ -198,7 +198,8 @@ def without_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 8 << 20)
         doc, first, end, anchor = block.runs(size)
         at = np.flatnonzero(known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor)
         data, rows = block.text.tobytes(), []
-        for shard, some in _groups((anchor[at] % np.uint64(n)).astype(np.int64)):
+        # Sorting needs many times the memory of the strings, hence more and smaller shards.
+        for shard, some in _groups((anchor[at] % np.uint64(8 * n)).astype(np.int64)):
             some = at[some]
             strings: dict[bytes, int] = {}
             which = [strings.setdefault(data[a:b + size - 1], len(strings)) for a, b in zip(first[some], end[some])]
