@@ -231,8 +231,10 @@ def without_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 8 << 20)
             inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             gone = least[np.repeat(offsets[which[a:b]], count) + inner] < np.repeat(doc[a:b], count)
             found = (np.repeat(p[3], count) + inner)[gone]
-            if len(found):
-                rows.append((name, _pack(found.astype(np.int32))))
+            if len(found):  # as stretches of neighbouring windows
+                cut = np.flatnonzero(np.diff(found) != 1)
+                rows.append((name, _pack(found[np.append(0, cut + 1)].astype(np.int32),
+                                         found[np.append(cut, len(found) - 1)].astype(np.int32))))
         return _rows(_TO_BLOCK, rows)
 
     result = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
@@ -243,9 +245,9 @@ def without_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 8 << 20)
         cover = np.zeros(len(block.text) + 1, np.int32)
         for data in table["data"].to_pylist():
             if data is not None:
-                starts, = _unpack(data, np.int32)
-                np.add.at(cover, starts, 1)
-                np.add.at(cover, starts + size, -1)
+                first, last = _unpack(data, np.int32, np.int32)
+                np.add.at(cover, first, 1)
+                np.add.at(cover, last + size, -1)
         gone, rows = np.cumsum(cover[:-1]) > 0, []
         for doc_id, a, b in zip(block.doc_ids, block.starts, block.starts[1:]):
             mask = gone[a:b]
