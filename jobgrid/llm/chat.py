@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # One turn: no field may hold a raw control string; a line break in a role is written <|nl|>.
 _TURN = re.compile(r"<\|im_start\|>((?:[^<\n]|<(?!\|)|<\|nl\|>)*+)\n((?:[^<]|<(?!\|))*+)<\|im_end\|>\n")
@@ -57,7 +58,7 @@ def format_turn(role: str, text: str) -> tuple[str, int, int]:
         name, body = escape(role).replace("\n", "<|nl|>"), escape(text)
 
 
-@F.arrow_udf("formatted string, start bigint, end bigint")
+@F.arrow_udf(T.StructType().add("formatted", "string").add("start", "long").add("end", "long"))
 def _format(roles: pa.Array, texts: pa.Array) -> pa.Array:
     rows = [format_turn(r or "", t or "") for r, t in zip(roles.to_pylist(), texts.to_pylist())]
     return pa.array([dict(zip(("formatted", "start", "end"), x)) for x in rows],

@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..tables import read_table
 from .tables import written
@@ -138,7 +139,7 @@ class Page(HTMLParser):
         return "\n".join(blocks)
 
 
-@F.arrow_udf("array<struct<title: bigint, subtree: bigint>>")
+@F.arrow_udf(T.ArrayType(T.StructType().add("title", "long").add("subtree", "long")))
 def _subtrees(htmls: pa.Array) -> pa.Array:
     rows = []
     for html in htmls.to_pylist():
@@ -148,7 +149,7 @@ def _subtrees(htmls: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.struct([("title", pa.int64()), ("subtree", pa.int64())])))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _text(htmls: pa.Array, templates: pa.Array) -> pa.Array:
     return pa.array([Page(html or "").text(set(known or ())) for html, known in
                      zip(htmls.to_pylist(), templates.to_pylist())], pa.string())

@@ -16,6 +16,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..tables import read_table
 
@@ -80,7 +81,7 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 
-@F.arrow_udf("array<struct<start: bigint, end: bigint, kind: string>>")
+@F.arrow_udf(T.ArrayType(T.StructType().add("start", "long").add("end", "long").add("kind", "string")))
 def _spans(texts: pa.Array) -> pa.Array:
     kind = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
     return pa.array([[dict(zip(("start", "end", "kind"), s)) for s in secret_spans(x or "")]
@@ -92,7 +93,7 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     return docs.withColumn("secrets", _spans("text"))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _redact(texts: pa.Array) -> pa.Array:
     def one(text):
         if text is None:
