@@ -3,7 +3,8 @@
 `parse` builds a light element tree with `html.parser`, tolerating unclosed tags the way a
 forgiving tree builder does: an end tag closes the most recent open element of that name, and
 an end tag with no open match is ignored. Script and style content is raw text, so markup-like
-text inside them never opens elements. Entities are decoded in text.
+text inside them never opens elements. Entities are decoded in text. The tree is walked with an
+explicit stack, so pages may nest to any depth.
 """
 
 from __future__ import annotations
@@ -29,19 +30,28 @@ class Element:
 
     def iter(self):
         """Descendant elements in document order."""
-        for child in self.children:
-            if isinstance(child, Element):
-                yield child
-                yield from child.iter()
+        stack = [iter(self.children)]
+        while stack:
+            for child in stack[-1]:
+                if isinstance(child, Element):
+                    yield child
+                    stack.append(iter(child.children))
+                    break
+            else:
+                stack.pop()
 
     def strings(self, skip=()):
         """Text nodes in document order, leaving out subtrees whose tag is in `skip`."""
-        for child in self.children:
-            if isinstance(child, Element):
-                if child.tag not in skip:
-                    yield from child.strings(skip)
-            elif isinstance(child, str):
-                yield child
+        stack = [iter(self.children)]
+        while stack:
+            for child in stack[-1]:
+                if isinstance(child, str):
+                    yield child
+                elif isinstance(child, Element) and child.tag not in skip:
+                    stack.append(iter(child.children))
+                    break
+            else:
+                stack.pop()
 
 
 class _Marker:

@@ -36,6 +36,11 @@ def _text(node: Column) -> Column:
     return F.try_variant_get(node, "$", "string")
 
 
+def _number(node: Column) -> Column:
+    """A number, or text that reads as one; NULL for true and false."""
+    return F.when(F.schema_of_variant(node) != "BOOLEAN", F.try_variant_get(node, "$", "double"))
+
+
 def flatten_pages(pages: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per element of each page's `results` array, with defaults and a status.
 
@@ -83,8 +88,8 @@ def flatten_pages(pages: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         .alias("description"),
         keep(F.when(url.isNull(), F.lit("")).otherwise(_text(url))).alias("url"),
         keep(posted).alias("date_posted"),
-        keep(F.try_variant_get(r, "$.salary_min", "double")).alias("salary_min_annual"),
-        keep(F.try_variant_get(r, "$.salary_max", "double")).alias("salary_max_annual"),
+        keep(_number(_node(r, "$.salary_min"))).alias("salary_min_annual"),
+        keep(_number(_node(r, "$.salary_max"))).alias("salary_max_annual"),
     )
 
 
