@@ -6,11 +6,12 @@
    copied thousands of times does not flood the LSH buckets; all pairs inside such a group have
    Jaccard similarity 1 and are emitted from the group's member list.
 3. Signatures: `bands * rows` min-hashes per representative, one vectorised numpy pass per
-   document inside an Arrow-batched pandas UDF (the hash family is (a*x + b) mod 2^61-1).
+   document inside an Arrow-batched pandas UDF.
 4. Bands of `rows` min-hashes are hashed to bucket ids; representatives sharing any bucket are
    candidates. A pair with similarity J becomes a candidate with probability
    1 - (1 - J^rows)^bands: with the default 10 bands of 3, above 0.99999 at J = 0.9 and 0.24
-   at J = 0.3, so the exact check below sees few dissimilar pairs.
+   at J = 0.3, so the exact check below sees few dissimilar pairs. Adaptive execution splits the
+   join of a bucket that many similar documents share.
 5. Candidates are verified with the exact Jaccard similarity of their shingle sets, and kept
    when it reaches `threshold`.
 
@@ -38,23 +39,20 @@ def shingle_sets(docs: DataFrame, k: int = 5, min_words: int = 50) -> DataFrame:
     return words.select("doc", F.array_sort(F.array_distinct(shingles)).alias("shingles"))
 
 
-_MERSENNE = (1 << 61) - 1
-
-
 def _coefficients(num_hashes: int, seed: int = 20240331):
     import numpy as np
 
     rng = np.random.default_rng(seed)
-    a = rng.integers(1, 1 << 30, size=num_hashes, dtype=np.uint64)
-    b = rng.integers(0, 1 << 30, size=num_hashes, dtype=np.uint64)
+    a = rng.integers(0, 1 << 63, size=num_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    b = rng.integers(0, 1 << 63, size=num_hashes, dtype=np.uint64)
     return a, b
 
 
 def _signature(num_hashes: int):
-    """Min-hash signature column: for hash i, min over shingles of (a_i * x + b_i) mod p.
+    """Min-hash signature column: for hash i, the smallest mixed value of x ^ b_i over shingles x.
 
-    x is the low 30 bits of each shingle hash, so every product stays inside 64 bits; the
-    work is one vectorised numpy pass per document inside Arrow batches.
+    Mixing multiplies by an odd a_i and folds high bits into low ones twice, so each hash orders
+    the shingles independently; one vectorised numpy pass per document inside Arrow batches.
     """
     import numpy as np
     import pandas as pd
@@ -66,9 +64,10 @@ def _signature(num_hashes: int):
     def signature(shingles: pd.Series) -> pd.Series:
         out = []
         for arr in shingles:
-            x = np.asarray(arr, dtype=np.int64).astype(np.uint64) & np.uint64((1 << 30) - 1)
-            h = (a[:, None] * x[None, :] + b[:, None]) % np.uint64(_MERSENNE)
-            out.append(h.min(axis=1).astype(np.int64))
+            x = np.asarray(arr, dtype=np.int64).view(np.uint64)
+            h = (x[None, :] ^ b[:, None]) * a[:, None]
+            h = (h ^ (h >> np.uint64(32))) * a[:, None]
+            out.append((h ^ (h >> np.uint64(32))).min(axis=1).view(np.int64))
         return pd.Series(out)
 
     return signature(F.col("shingles"))
