@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from .text import col
 
-# A taxonomy larger than this is not configuration any more; refuse to inline it.
-MAX_RULES = 5000
-
 # Word characters in Python's Unicode sense: letters, digits and underscore.
 _WORD_CHAR = r"[\p{L}\p{N}_]"
 
@@ -112,13 +109,10 @@ class Skill:
         return guard & hit
 
 
-def load_taxonomy(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Skill]:
+def load_taxonomy(rules: DataFrame) -> list[Skill]:
     """Read the rule table into an ordered skill list (dictionary order = position, rule_id)."""
     rows = (rules.select("rule_id", "skill", "position", "category", "pattern", "whole_word",
-                         "is_domain")
-            .limit(max_rules + 1).collect())
-    if len(rows) > max_rules:
-        raise ValueError(f"skill_rules has more than {max_rules} rows; not a taxonomy")
+                         "is_domain").collect())
     by_skill: dict[str, dict] = {}
     for r in sorted(rows, key=lambda r: (r["position"], r["rule_id"])):
         entry = by_skill.setdefault(r["skill"], {

@@ -38,7 +38,7 @@ def _round(members: DataFrame, labels: DataFrame) -> DataFrame:
     return jumped
 
 
-def components_by_keys(members: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components_by_keys(members: DataFrame) -> DataFrame:
     """(node, component) for every node that shares at least one key with another node.
 
     `members` has columns node and key (strings). Keys with a single member are dropped up
@@ -52,13 +52,11 @@ def components_by_keys(members: DataFrame, max_rounds: int = 100) -> DataFrame:
     linked = pairs.join(shared, "key").checkpoint()
     labels = linked.select("node").distinct().select("node", F.col("node").alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only ever decrease, so this ends
         nxt = _round(linked, labels).checkpoint()
         changed = (nxt.join(labels.withColumnRenamed("label", "old"), "node")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))

@@ -3,124 +3,52 @@
 score(v) = (1 - d) / N + d * (sum over a with W(a) > 0 of score(a) * w(a, v) / W(a)
                              + sum over a with W(a) = 0 of score(a) / N)
 
-Power iteration from the uniform vector. The transition weights are computed once; every
-iteration is a join of the current scores to the edges on the source node and an aggregate on
-the target. Iterations are planned lazily in blocks and checkpointed between blocks to cut the
-lineage; iteration stops when the L1 change falls under the tolerance.
+Nodes without edges receive nothing but the two constant parts, so their scores, and the mass
+they hand out, follow from N and their number alone. What is left is one join of the scores to the
+edges and one aggregate per step, from the uniform vector until the scores stand still. Every few
+steps are checkpointed, which cuts the lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .._ship import ship_by_value
 from ..session import checkpoint_dir
 
-ship_by_value()
-
-# Key under which the mass of nodes without edges is summed.
-_DANGLING = "\u0000dangling"
-
-
-# Largest graph solved inside one task; bigger graphs iterate as distributed jobs.
-MAX_LOCAL_EDGES = 2_000_000
-MAX_LOCAL_NODES = 200_000
-
-
-def _solve_local(pdf, damping: float, tol: float, max_iter: int):
-    """Power iteration with numpy over one small graph (all nodes and edges in one frame)."""
-    import numpy as np
-    import pandas as pd
-
-    names = pd.unique(pdf["node"].dropna())
-    index = {n: i for i, n in enumerate(names)}
-    e = pdf.dropna(subset=["dst"])
-    src = e["node"].map(index).to_numpy()
-    dst = e["dst"].map(index).to_numpy()
-    w = e["w"].to_numpy(dtype="float64")
-    n = len(names)
-    out_w = np.bincount(src, weights=w, minlength=n)
-    p = w / out_w[src]
-    dangling = out_w == 0
-    score = np.full(n, 1.0 / n)
-    for _ in range(max_iter):
-        flow = np.bincount(dst, weights=score[src] * p, minlength=n)
-        nxt = (1 - damping) / n + damping * (flow + score[dangling].sum() / n)
-        delta = np.abs(nxt - score).sum()
-        score = nxt
-        if delta < tol:
-            break
-    return pd.DataFrame({"node": names, "score": score})
+STEPS = 5  # planned together between two checkpoints
 
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-15, block: int = 5, max_iter: int = 1000) -> DataFrame:
+                      error: float = 1e-8) -> DataFrame:
     """`nodes(node)`, `edges(src, dst, w)` with both directions present; returns (node, score).
 
-    Graphs whose node and edge counts are under MAX_LOCAL_NODES / MAX_LOCAL_EDGES (checked
-    with a count first) are solved in one Arrow task; a skill co-occurrence graph is bounded by
-    the skill vocabulary, so this is the usual path. Larger graphs run the distributed power
-    iteration below.
+    `error` bounds the relative error of every score: a step shrinks the distance to the solution
+    by `damping`, and no score is below (1 - damping) / N.
     """
-    spark = nodes.sparkSession
-    nodes = nodes.select("node").distinct()
-    n_nodes, n_edges = nodes.count(), edges.count()
-    if n_nodes <= MAX_LOCAL_NODES and n_edges <= MAX_LOCAL_EDGES:
-        frame = (edges.select(F.col("src").alias("node"), "dst", F.col("w").cast("double"))
-                 .unionByName(nodes.select("node", F.lit(None).cast("string").alias("dst"),
-                                           F.lit(0.0).alias("w"))))
-        return (frame.groupBy(F.lit(1).alias("_g"))
-                .applyInPandas(lambda pdf: _solve_local(pdf, damping, tol, max_iter),
-                               "node string, score double"))
-    return _distributed(nodes, edges, damping, 1e-13, block, max_iter)
-
-
-def _distributed(nodes: DataFrame, edges: DataFrame, damping: float, tol: float, block: int,
-                 max_iter: int) -> DataFrame:
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    nodes = nodes.select("node").distinct()
-    out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out_w"))
-    info = nodes.join(out_w, "node", "left").select(
-        "node", F.coalesce("out_w", F.lit(0.0)).cast("double").alias("out_w")).checkpoint()
-    n = info.agg(F.count("*").alias("N")).checkpoint()
-    trans = (edges.join(info.withColumnRenamed("node", "src"), "src")
+    checkpoint_dir(nodes.sparkSession)
+    weights = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").cast("double").alias("out_w"))
+    nodes = nodes.select("node").distinct().join(weights, "node", "left").checkpoint()
+    n, linked = nodes.agg(F.count("*"), F.count("out_w")).first()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    # Mass of unlinked nodes: each has (1 - d) / N + d * mass / N.
+    mass = (n - linked) * (1 - damping) / (n - damping * (n - linked))
+    base = F.lit((1 - damping) / n + damping * mass / n)
+    moves = (edges.join(nodes.withColumnRenamed("node", "src"), "src")
              .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))).checkpoint()
-    scores = info.crossJoin(F.broadcast(n)).select(
-        "node", "out_w", (F.lit(1.0) / F.col("N")).alias("score")).checkpoint()
-
-    nodes_only = info.select("node", "out_w").crossJoin(F.broadcast(n)).checkpoint()
-
-    def step(cur: DataFrame) -> DataFrame:
-        # One pass over the previous scores: edge flows per target, plus the mass of dangling
-        # nodes under a marker key, summed in the same aggregate.
-        sent = cur.select(F.col("node").alias("src"), "score").join(trans, "src", "left")
-        target = F.coalesce(F.col("dst"), F.lit(_DANGLING))
-        amount = F.when(F.col("p").isNull(), F.col("score")).otherwise(F.col("score") * F.col("p"))
-        totals = sent.groupBy(target.alias("node")).agg(F.sum(amount).alias("flow"))
-        # The dangling total reaches every node: a window over the per-node totals (one row
-        # per node) spreads it without a second read of the scores.
-        spread = totals.withColumn(
-            "D", F.coalesce(F.max(F.when(F.col("node") == _DANGLING, F.col("flow"))).over(
-                Window.partitionBy()), F.lit(0.0)))
-        nxt = nodes_only.join(spread.filter(F.col("node") != _DANGLING), "node", "left")
-        dang = F.coalesce(F.col("D"), F.first("D", ignorenulls=True).over(Window.partitionBy()),
-                          F.lit(0.0))
-        score = ((1 - damping) / F.col("N")
-                 + damping * (F.coalesce("flow", F.lit(0.0)) + dang / F.col("N")))
-        return nxt.select("node", "out_w", score.alias("score"))
-
-    done = 0
-    while done < max_iter:
-        nxt = scores
-        for _ in range(block):
-            nxt = step(nxt)
-        nxt = nxt.checkpoint()
-        done += block
-        delta = (nxt.join(scores.select("node", F.col("score").alias("old")), "node")
-                 .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d")).first()["d"])
-        scores = nxt
-        if delta is None or delta < tol:
-            break
-    return scores.select("node", "score")
+    scores = nodes.select("node", F.lit(1.0 / n).alias("score"))
+    limit = error * (1 - damping) / damping * (1 - damping) / n
+    while True:
+        for _ in range(STEPS):
+            before = scores
+            flow = (moves.join(before.withColumnRenamed("node", "src"), "src")
+                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("flow")))
+            scores = (before.select("node", F.col("score").alias("old")).join(flow, "node", "left")
+                      .select("node", (base + damping * F.coalesce("flow", F.lit(0.0))).alias("score"), "old"))
+            change = scores
+            scores = scores.select("node", "score")
+        change = change.checkpoint()
+        scores = change.select("node", "score")
+        if change.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] <= max(limit, 1e-15):
+            return scores
