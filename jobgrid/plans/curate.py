@@ -14,7 +14,8 @@ from ..functions.rules import role_category
 from ..functions.taxonomy import load_taxonomy, skills_in
 from ..functions.text import ascii_lower, share
 from ..operators.cohort import is_clean
-from ..sources.detail_pages import gate_full_text_of
+from ..operators.ids import next_id, unique_ids
+from ..sources.detail_pages import fetch_outcomes_of, gate_full_text_of
 from ..tables import Tables
 from . import postings as P
 from .store import Store
@@ -71,27 +72,34 @@ def run_recover_full_text(spark: SparkSession, store: Store, pages_folder: str)
     queue_path = store.stage("fetch_queue", P.fetch_queue_of(clear_contaminated(stored)))
     snapshot = store.stage("postings", recovered_postings(stored, detail))
     version = store.publish(base, replace={"postings": [snapshot], "fetch_queue": [queue_path]})
-    return {"version": version, "cleared": cleared, "queue": queue_path}
+    queued = detail.join(spark.read.parquet(queue_path).select("job_id"), "job_id", "left_semi")
+    return {"version": version, "cleared": cleared, "queue": queue_path,
+            "outcomes": fetch_outcomes_of(queued)}
 
 
 # ---------------------------------------------------------------- validation and roles
 
 
 def run_validate(spark: SparkSession, store: Store, as_of: str = DEFAULT_AS_OF) -> dict:
-    """Recompute every quality flag and publish the flagged snapshot."""
+    """Recompute every quality flag and publish; reports rows per flag and repeat posters."""
     base = store.manifest()
     snapshot = store.stage("postings", P.quality_flags(store.read("postings"), as_of))
     version = store.publish(base, replace={"postings": [snapshot]})
-    return {"version": version}
+    flagged = store.read("postings")
+    flags = flagged.groupBy("data_quality_flag").agg(F.count("*").alias("postings"))
+    return {"version": version, "flags": flags, "repeat_posters": P.repeat_posters_of(flagged).count()}
 
 
 def run_recompute_roles(spark: SparkSession, store: Store) -> dict:
-    """Overwrite every stored role with the current title rule and publish."""
+    """Overwrite every stored role with the current title rule; reports clean postings per role."""
     base = store.manifest()
     stored = store.read("postings")
     redone = stored.withColumn("title_normalized", role_category("title"))
     snapshot = store.stage("postings", redone.select(*stored.columns))
-    return {"version": store.publish(base, replace={"postings": [snapshot]})}
+    version = store.publish(base, replace={"postings": [snapshot]})
+    roles = store.read("postings").filter(is_clean()).groupBy(F.col("title_normalized").alias("role")).agg(
+        F.count("*").alias("postings"))
+    return {"version": version, "roles": roles}
 
 
 # ---------------------------------------------------------------- re-tagging
@@ -110,8 +118,12 @@ def retagged(postings: DataFrame, posting_tags: DataFrame, taxonomy) -> DataFram
     found = clean.select("job_id", skills_in(best, taxonomy).alias("skills"))
     fresh = (found.select("job_id", F.explode_outer("skills").alias("skill"))
              .filter(F.col("skill").isNotNull()))
-    kept = posting_tags.join(clean.select("job_id"), "job_id", "left_anti").select("job_id", "skill")
-    return kept.unionByName(fresh)
+    return kept_tags(postings, posting_tags).select("job_id", "skill").unionByName(fresh)
+
+
+def kept_tags(postings: DataFrame, posting_tags: DataFrame) -> DataFrame:
+    """Tag rows that re-tagging leaves as they are: those of postings that are not clean."""
+    return posting_tags.join(postings.filter(is_clean()).select("job_id"), "job_id", "left_anti")
 
 
 def retag_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,16 +152,19 @@ def retag_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_retag(spark: SparkSession, store: Store, rules_folder: str, partitions: int | None = None) -> dict:
-    """Rewrite the tag table as one unit and publish it."""
-    from ..operators.ids import unique_ids
+    """Replace the tags of clean postings and publish; reports the re-tagging summary.
 
+    Other tag rows keep their tag_id; new ones get ids above every id in use.
+    """
     base = store.manifest()
     taxonomy = load_taxonomy(Tables(spark, rules_folder).skill_rules)
-    tags = retagged(store.read("postings"), store.read("posting_tags"), taxonomy)
-    base_id = spark.range(1).select(F.lit(1).cast("bigint").alias("_base"))
-    with_ids = unique_ids(tags, ["job_id", "skill"], base_id, "tag_id", partitions)
-    path = store.stage("posting_tags", with_ids.select("tag_id", "job_id", "skill"))
-    return {"version": store.publish(base, replace={"posting_tags": [path]})}
+    postings, tags = store.read("postings"), store.read("posting_tags")
+    columns = ["tag_id", "job_id", "skill"]
+    fresh = unique_ids(retagged(postings, tags.limit(0), taxonomy), ["job_id", "skill"],
+                       next_id(tags, "tag_id"), "tag_id", partitions)
+    path = store.stage("posting_tags", kept_tags(postings, tags).select(*columns).unionByName(fresh.select(*columns)))
+    version = store.publish(base, replace={"posting_tags": [path]})
+    return {"version": version, "summary": retag_summary_of(postings, taxonomy)}
 
 
 # SQL statements (DuckDB) of the re-tagging results: the taxonomy applied through a join with

@@ -161,40 +161,53 @@ def stored_posting_rows(new_rows: DataFrame, source: str) -> DataFrame:
     return conform_postings(df)
 
 
-def run_rejects(kind: str, t: Tables, as_of: str) -> DataFrame:
+def run_rejects(kind: str, pages: DataFrame, as_of: str) -> DataFrame:
     """(page_id, position, reason) of everything a run leaves out; position NULL for a page."""
     if kind == "adzuna":
-        flat = sp.flatten_pages(t.search_pages, as_of)
+        flat = sp.flatten_pages(pages, as_of)
         results = flat.filter(F.col("status") == "rejected").select(
             "page_id", "position", F.lit("rejected result").alias("reason"))
         no_url = flat.filter((F.col("status") == "ok") & F.col("url").isNull()).select(
             "page_id", "position", F.lit("null url").alias("reason"))
-        pages = sp.page_rejects(t.search_pages).select(
+        whole = sp.page_rejects(pages).select(
             "page_id", F.lit(None).cast("int").alias("position"), "reason")
-        return results.unionByName(no_url).unionByName(pages)
-    return listing_rejects(t.listing_pages, as_of).select("page_id", "position", "reason")
+        return results.unionByName(no_url).unionByName(whole)
+    return listing_rejects(pages, as_of).select("page_id", "position", "reason")
 
 
 def run_id_for(kind: str, folder: str, as_of: str) -> str:
-    """A stable id for 'this batch of landed pages, ingested as of this date'."""
+    """A stable id for the ingests of one landing folder as of one date; each run adds a number."""
     return hashlib.sha1(f"{kind}|{folder}|{as_of}".encode()).hexdigest()
 
 
 def _run(spark: SparkSession, store: Store, kind: str, pages_folder: str, as_of: str,
          partitions: int | None) -> dict:
-    run_id = run_id_for(kind, pages_folder, as_of)
+    """Ingest the landed pages of a folder that no earlier run has taken.
+
+    The ids of ingested pages are a stored table, published with the run's other rows: pages that
+    land later make the next run, and a page is never taken twice.
+    """
     base = store.manifest()
-    if run_id in base["runs"]:
-        return {"run_id": run_id, "committed": False, "reason": "already committed"}
+    run_id = f"{run_id_for(kind, pages_folder, as_of)}:{base['version']}"
     stored = store.read("postings")
     t = Tables(spark, pages_folder)
+    pages = t.search_pages if kind == "adzuna" else t.listing_pages
+    taken = f"{kind}_pages"
+    if taken in base["tables"]:
+        pages = pages.join(store.read(taken), "page_id", "left_anti")
+    # The run works on exactly the pages it records, also when more land meanwhile.
+    taken_path = store.stage(taken, pages.select("page_id").distinct())
+    batch = spark.read.parquet(taken_path)
+    if batch.isEmpty():
+        return {"run_id": run_id, "committed": False, "reason": "no new pages"}
+    pages = pages.join(batch, "page_id", "left_semi")
     taxonomy = load_taxonomy(t.skill_rules)
     if kind == "adzuna":
-        firsts, flat = search_batch(t.search_pages, as_of)
+        firsts, flat = search_batch(pages, as_of)
         new_rows = _unseen(firsts, stored).select(*NEW_POSTING_COLUMNS)
         text = "description_raw"
     else:
-        firsts, flat = listing_batch(t.listing_pages, as_of)
+        firsts, flat = listing_batch(pages, as_of)
         new_rows = _unseen(firsts, stored).select(*NEW_POSTING_COLUMNS, "experience_raw",
                                                   "skills_raw")
         text = F.concat_ws(" ", "skills_raw", "description_raw", "title")
@@ -214,10 +227,10 @@ def _run(spark: SparkSession, store: Store, kind: str, pages_folder: str, as_of:
         F.col("duplicates").cast("bigint"), F.col("errors").cast("bigint"),
         F.lit(None).cast("string").alias("notes"))
     log_path = store.stage("run_log", log_row.coalesce(1))
-    rejects_path = store.stage(f"{kind}_rejects", run_rejects(kind, t, as_of).withColumn(
+    rejects_path = store.stage(f"{kind}_rejects", run_rejects(kind, pages, as_of).withColumn(
         "run_id", F.lit(run_id)))
     version = store.publish(base, append={"postings": [rows_path], "posting_tags": [tags_path],
-                                          "run_log": [log_path],
+                                          "run_log": [log_path], taken: [taken_path],
                                           f"{kind}_rejects": [rejects_path]}, run_id=run_id)
     return {"run_id": run_id, "committed": True, "version": version}
 

@@ -2,7 +2,7 @@
 
 refresh: ingest search pages, ingest listing pages, validate, recover full text, re-tag,
 then report. Every step publishes through the store, so the refresh can stop anywhere and be
-run again: committed ingest runs are skipped, and the curation steps recompute from the
+run again: ingested pages are not taken again, and the curation steps recompute from the
 current snapshot.
 """
 
@@ -49,12 +49,11 @@ def resume_search_ingest(spark: SparkSession, data_folder: str, store: Store,
     """Finish (or redo) the search-page run of `data_folder` and return the rows it added.
 
     A stopped attempt leaves only staged folders that no manifest names, so the run is simply
-    redone; a run that already committed is not run again. Either way the stored tables end up
+    redone; pages already ingested are not taken again. Either way the stored tables end up
     as after one uninterrupted run, with exactly one run-log row.
     """
-    run_id = ingest.run_id_for("adzuna", data_folder, as_of)
     ingest.run_search_ingest(spark, data_folder, store, as_of, partitions)
-    added = store.added_by_run("postings", run_id) or []
+    added = store.added_by_series("postings", ingest.run_id_for("adzuna", data_folder, as_of))
     if not added:
         schema = store.read("postings").select(*ingest.NEW_POSTING_COLUMNS).schema
         return spark.createDataFrame([], schema)

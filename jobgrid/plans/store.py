@@ -2,8 +2,8 @@
 
 Parquet has no UPDATE and no multi-file transaction, so every job writes its output as new
 Parquet folders and then publishes them by writing one small manifest file. A manifest names,
-for each table, the list of Parquet folders that make up its current version, and the ids of
-the runs already committed. Readers only ever follow the newest complete manifest, so a job
+for each table, the list of Parquet folders that make up its current version, and the last run
+committed in each series of runs. Readers only ever follow the newest complete manifest, so a job
 that stops half-way leaves unreferenced folders behind and no partly written snapshot.
 
 Manifests are numbered; a commit writes `<n+1>.json` through a temporary file and a rename, so
@@ -98,18 +98,22 @@ class Store:
         data["version"] = n
         return data
 
-    def added_by_run(self, table: str, run_id: str) -> list[str] | None:
-        """Folders of `table` appended by the commit of `run_id`; None if it never committed."""
+    def added_by_series(self, table: str, series: str) -> list[str]:
+        """Folders of `table` appended by the commits whose run ids are `<series>:<number>`."""
+        added, before = [], {"tables": {}, "runs": []}
         for n in self._manifest_numbers():
-            cur = self.version(n)
-            if run_id in cur["runs"]:
-                prev = self.version(n - 1)["tables"].get(table, [])
-                return [p for p in cur["tables"].get(table, []) if p not in prev]
-        return None
+            now = self.version(n)
+            if any(r.startswith(f"{series}:") for r in set(now["runs"]) - set(before["runs"])):
+                added += [p for p in now["tables"].get(table, []) if p not in before["tables"].get(table, [])]
+            before = now
+        return added
 
     def _commit(self, base: dict, tables: dict, runs: list[str]) -> int:
         n = base["version"] + 1
-        body = {"tables": {**base["tables"], **tables}, "runs": base["runs"] + runs}
+        # A run replaces the one before it in its series, so the list does not grow with time.
+        series = {r.rpartition(":")[0] for r in runs}
+        kept = [r for r in base["runs"] if r.rpartition(":")[0] not in series]
+        body = {"tables": {**base["tables"], **tables}, "runs": kept + runs}
         if not self._write_new(f"{self.root}/{MANIFESTS}/{n:08d}.json", json.dumps(body)):
             raise RuntimeError(f"store {self.root} changed during the job (version {n} exists)")
         return n

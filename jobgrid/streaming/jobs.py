@@ -2,7 +2,7 @@
 
 Sources are file streams over landing folders (new Parquet files are new micro-batches). Sinks
 go through the snapshot store inside `foreachBatch`: every micro-batch is published with the
-run id `<job>:<batch id>`, and a batch id that is already committed is skipped, so a restart
+run id `<job>@<checkpoint>:<batch id>`, and a batch that is already committed is skipped, so a restart
 that replays a batch from the checkpoint neither loses nor repeats rows.
 
 Earliest-arrival semantics hold for any arrival order: each micro-batch upserts, per job_id,
@@ -21,13 +21,18 @@ from ..plans.store import Store
 from ..session import scratch_path
 from ..sources import search_pages as sp
 from ..sources.detail_pages import gate_texts, page_texts
-from ..tables import Tables
+from ..tables import Tables, read_table, table_path
 
 DEFAULT_AS_OF = sp.DEFAULT_AS_OF
 ARRIVAL_PAYLOAD = ["title", "company", "location", "description", "url", "date_posted",
                    "salary_min_annual", "salary_max_annual"]
 
 
+def stream_series(job: str, checkpoint: str) -> str:
+    """The name of one stream's commits: a stream is known by its checkpoint folder."""
+    return f"{job}@{checkpoint}"
+
+
 def _schema_of(spark: SparkSession, landing: str, pattern: str):
     return spark.read.option("pathGlobFilter", pattern).parquet(landing).schema
 
@@ -43,8 +48,10 @@ def landing_stream(spark: SparkSession, landing: str, pattern: str, schema=None,
 
 
 def _table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A stream over one table of a data folder (its file lands as one micro-batch)."""
-    return landing_stream(spark, folder, f"{table}.parquet")
+    """A stream over one table of a data folder, be it one Parquet file or a folder of them."""
+    schema = read_table(spark, folder, table).schema
+    # A pattern matches files and folders alike; a plain path to one file is refused by streams.
+    return spark.readStream.schema(schema).parquet(f"{table_path(folder, table)[:-1]}[t]")
 
 
 def _arrivals(flat: DataFrame) -> DataFrame:
@@ -107,7 +114,7 @@ def start_search_ingest_stream(spark: SparkSession, pages: DataFrame, store: Sto
                                as_of: str = DEFAULT_AS_OF, available_now: bool = True):
     """Start the streaming ingest of a stream of search pages (see `landing_stream`)."""
     flat = sp.flatten_pages(pages, as_of)
-    sink = _EarliestSink(store, "stream_arrivals", "search-ingest",
+    sink = _EarliestSink(store, "stream_arrivals", stream_series("search-ingest", checkpoint),
                          stored_postings.select("job_id"), as_of)
     writer = flat.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -147,9 +154,10 @@ def stream_top_skills(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
     """Distinct landed postings per skill, from a stream of search pages run to completion."""
     store = Store(spark, scratch_path(spark, "stream-store"))
     pages = _table_stream(spark, folder, "search_pages")
-    sink = _EarliestSink(store, "stream_arrivals", "top-skills", None, as_of)
+    checkpoint = scratch_path(spark, "stream-ckpt")
+    sink = _EarliestSink(store, "stream_arrivals", stream_series("top-skills", checkpoint), None, as_of)
     q = (sp.flatten_pages(pages, as_of).writeStream.foreachBatch(sink)
-         .option("checkpointLocation", scratch_path(spark, "stream-ckpt"))
+         .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     taxonomy = load_taxonomy(Tables(spark, folder).skill_rules)
@@ -190,7 +198,7 @@ def start_fetch_outcome_stream(spark: SparkSession, detail: DataFrame, store: St
     outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.col("reason"))
     counts = gated.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("fetches"))
     writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(_SnapshotSink(store, "fetch_outcomes", "fetch-outcomes"))
+              .foreachBatch(_SnapshotSink(store, "fetch_outcomes", stream_series("fetch-outcomes", checkpoint)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
@@ -216,47 +224,33 @@ def stream_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- daily postings
 
 
-def daily_postings_stream(pages: DataFrame, as_of: str = DEFAULT_AS_OF,
-                          lateness: str = "7 days") -> DataFrame:
-    """Postings per posting day, deduplicated by job_id, with a watermark on the posting time.
+def start_daily_postings_stream(spark: SparkSession, pages: DataFrame, store: Store, checkpoint: str,
+                                as_of: str = DEFAULT_AS_OF, lateness: str = "7 days"):
+    """Keep the earliest arrival of each posting from a stream of search pages.
 
-    A result whose posting day is more than `lateness` behind the latest posting time seen is
-    late: it is dropped instead of reopening a day already emitted.
+    A page is late when it was fetched more than `lateness` before the latest page of an earlier
+    micro-batch; its results are dropped. How old a posting is plays no part.
     """
-    flat = sp.flatten_pages(pages, as_of)
-    ok = flat.filter((F.col("status") == "ok") & F.col("url").isNotNull())
-    posted = F.to_timestamp(F.try_to_date(F.col("date_posted"), "yyyy-MM-dd"))
-    events = (ok.withColumn("job_id", sp.posting_id("title", "company", "url"))
-              .withColumn("posted_at", posted).filter(F.col("posted_at").isNotNull())
-              .withWatermark("posted_at", lateness)
-              .dropDuplicatesWithinWatermark(["job_id"]))
-    return (events.groupBy(F.window("posted_at", "1 day"))
-            .agg(F.count("*").alias("postings"))
-            .select(F.to_date(F.col("window.start")).alias("day"), "postings"))
+    timely = (sp.flatten_pages(pages, as_of).withColumn("arrived_at", F.col("fetched_at").cast("timestamp"))
+              .withWatermark("arrived_at", lateness)
+              .dropDuplicatesWithinWatermark(["page_id", "position"]))
+    sink = _EarliestSink(store, "daily_arrivals", stream_series("daily-postings", checkpoint), None, as_of)
+    return (timely.writeStream.outputMode("append").foreachBatch(sink)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-class _AppendSink:
-    def __init__(self, store: Store, table: str, job: str):
-        self.store, self.table, self.job = store, table, job
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_id = f"{self.job}:{batch_id}"
-        base = self.store.manifest()
-        if run_id in base["runs"]:
-            return
-        part = self.store.stage(self.table, batch)
-        self.store.publish(base, append={self.table: [part]}, run_id=run_id)
+def daily_postings(store: Store) -> DataFrame:
+    """Distinct postings per posting day so far, open days included."""
+    posted = F.try_to_date(F.col("arrival.date_posted"), "yyyy-MM-dd")
+    return (earliest_from_store(store, "daily_arrivals").select(posted.alias("day"))
+            .filter(F.col("day").isNotNull()).groupBy("day").agg(F.count("*").alias("postings")))
 
 
 def stream_daily_postings(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Closed posting days from a stream of search pages run to completion."""
+    """Postings per posting day from a stream of search pages run to completion."""
     store = Store(spark, scratch_path(spark, "stream-store"))
-    pages = _table_stream(spark, folder, "search_pages")
-    q = (daily_postings_stream(pages, as_of).writeStream.outputMode("append")
-         .foreachBatch(_AppendSink(store, "daily_postings", "daily-postings"))
-         .option("checkpointLocation", scratch_path(spark, "stream-ckpt"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if "daily_postings" not in store.manifest()["tables"]:
+    start_daily_postings_stream(spark, _table_stream(spark, folder, "search_pages"), store,
+                                scratch_path(spark, "stream-ckpt"), as_of).awaitTermination()
+    if "daily_arrivals" not in store.manifest()["tables"]:
         return spark.createDataFrame([], "day date, postings bigint")
-    return store.read("daily_postings")
+    return daily_postings(store)
