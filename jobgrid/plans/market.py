@@ -732,6 +732,30 @@ FROM cohort GROUP BY 1
 """
 
 
+def salary_bands_by_role_of(postings: DataFrame) -> DataFrame:
+    points = (10, 25, 50, 75, 90)
+    bands = [F.percentile(f"salary_{end}", F.lit(p / 100)).alias(f"{end}_p{p}")
+             for end in ("min", "max") for p in points]
+    return analyst_cohort(postings).groupBy(F.col("title_normalized").alias("role")).agg(
+        F.count("salary_min").alias("disclosed"), *bands)
+
+
+def salary_bands_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact salary percentiles per cohort role, to show the spread that means hide."""
+    return salary_bands_by_role_of(Tables(spark, folder).postings)
+
+
+SALARY_BANDS_BY_ROLE_SQL = COHORT_SQL + """
+SELECT title_normalized AS role, count(salary_min)::BIGINT AS disclosed,
+  quantile_cont(salary_min, 0.1) AS min_p10, quantile_cont(salary_min, 0.25) AS min_p25,
+  quantile_cont(salary_min, 0.5) AS min_p50, quantile_cont(salary_min, 0.75) AS min_p75,
+  quantile_cont(salary_min, 0.9) AS min_p90, quantile_cont(salary_max, 0.1) AS max_p10,
+  quantile_cont(salary_max, 0.25) AS max_p25, quantile_cont(salary_max, 0.5) AS max_p50,
+  quantile_cont(salary_max, 0.75) AS max_p75, quantile_cont(salary_max, 0.9) AS max_p90
+FROM cohort GROUP BY 1
+"""
+
+
 def experience_by_role_of(postings: DataFrame) -> DataFrame:
     c = analyst_cohort(postings)
     return c.groupBy(F.col("title_normalized").alias("role")).agg(

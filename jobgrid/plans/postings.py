@@ -421,6 +421,27 @@ def repost_groups(spark: SparkSession, folder: str) -> DataFrame:
     return repost_groups_of(Tables(spark, folder).postings)
 
 
+def company_repost_rate_of(postings: DataFrame) -> DataFrame:
+    """Rows and repeats per company and month; the first posting of a title is its original.
+
+    Originals are counted from one row per title, so no company's rows have to meet in a task.
+    """
+    dated = postings.select("company", q.title_key("title").alias("title_key"),
+                            parse_posted_date("date_posted").alias("posted")).filter("posted IS NOT NULL")
+    month = F.trunc("posted", "month").alias("month")
+    rows = dated.groupBy("company", month).agg(F.count("*").alias("postings")).withColumn("originals", F.lit(0))
+    firsts = (dated.groupBy("company", "title_key").agg(F.min("posted").alias("posted"))
+              .groupBy("company", month).agg(F.count("*").alias("originals")).withColumn("postings", F.lit(0)))
+    both = rows.unionByName(firsts).groupBy("company", "month").agg(
+        F.sum("postings").alias("postings"), (F.sum("postings") - F.sum("originals")).alias("repeats"))
+    return both.select("*", share("repeats", "postings").alias("share"))
+
+
+def company_repost_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of a company's monthly postings that repeat a title, to tell bulk reposters apart."""
+    return company_repost_rate_of(Tables(spark, folder).postings)
+
+
 def run_log_check_of(run_log: DataFrame) -> DataFrame:
     cnt = ["total_found", "new_added", "duplicates", "errors"]
     bad = F.lit(False)
@@ -706,3 +727,12 @@ SELECT job_id,
        WHEN mf THEN coalesce(f1, 3) ELSE 3 END::INT AS experience_max
 FROM y
 """
+
+COMPANY_REPOST_RATE_SQL = f"""
+SELECT company, date_trunc('month', posted)::DATE AS month, count(*)::BIGINT AS postings,
+       count_if(k > 1)::BIGINT AS repeats, 100.0::DOUBLE * count_if(k > 1) / count(*) AS share
+FROM (SELECT company, posted, row_number() OVER (PARTITION BY company, title_key ORDER BY posted) AS k
+      FROM (SELECT company, lower({_sql_strip('title')}) AS title_key, {_SQL_POSTED} AS posted FROM postings)
+      WHERE posted IS NOT NULL)
+GROUP BY ALL
+"""

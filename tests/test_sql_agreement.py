@@ -38,6 +38,8 @@ CASES = [
     (M.skill_demand_by_source, M.SKILL_DEMAND_BY_SOURCE_SQL),
     (M.entry_skill_contrast, M.ENTRY_SKILL_CONTRAST_SQL),
     (M.salary_by_role, M.SALARY_BY_ROLE_SQL),
+    (M.salary_bands_by_role, M.SALARY_BANDS_BY_ROLE_SQL),
+    (P.company_repost_rate, P.COMPANY_REPOST_RATE_SQL),
     (M.experience_by_role, M.EXPERIENCE_BY_ROLE_SQL),
     (M.work_mode_by_role, M.WORK_MODE_BY_ROLE_SQL),
     (P.work_modes, P.WORK_MODES_SQL),
