@@ -162,7 +162,8 @@ def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05
     `min_share` of the host's titles; the share also bounds how many hashes a host can have.
     """
     found = pages.select("host", F.explode(_subtrees("html")).alias("s")).select("host", "s.title", "s.subtree")
-    counted = found.distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages"))
+    found = written(found.distinct(), "subtrees")  # counted twice, parsed once
+    counted = found.groupBy("host", "subtree").agg(F.count("*").alias("pages"))
     titles = found.select("host", "title").distinct().groupBy("host").agg(F.count("*").alias("titles"))
     recurring = counted.filter(F.col("pages") >= min_pages).join(titles, "host").filter(
         F.col("pages") >= min_share * F.col("titles"))
