@@ -52,12 +52,17 @@ def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
 def search_batch(pages: DataFrame, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """(first arrivals of accepted results with derived columns, all flattened results)."""
     flat = sp.flatten_pages(pages, as_of)
+    return search_firsts(flat, as_of), flat
+
+
+def search_firsts(flat: DataFrame, as_of: str) -> DataFrame:
+    """First arrival of each accepted result with a url, with derived columns."""
     results = (flat.filter((F.col("status") == "ok") & F.col("url").isNotNull())
                .withColumn("job_id", sp.posting_id("title", "company", "url")))
     firsts = sp.first_arrivals(results.select(
         "job_id", "fetched_at", "page_id", "position", "title", "company", "location",
         "description", "url", "date_posted", "salary_min_annual", "salary_max_annual"))
-    return sp.api_postings(firsts, as_of), flat
+    return sp.api_postings(firsts, as_of)
 
 
 def new_search_postings(pages: DataFrame, stored: DataFrame,
@@ -92,12 +97,19 @@ def search_run_counts(flat: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def listing_batch(pages: DataFrame, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """(first arrivals of accepted cards with derived columns, all derived cards)."""
-    cards = lp.cards_of(pages)
-    derived = lp.listing_postings(cards.filter(F.col("status") == "ok"), as_of)
-    accepted = derived.filter(F.col("salary_valid"))
-    payload = [c for c in accepted.columns if c not in ("job_id", "salary_valid")]
-    firsts = sp.first_arrivals(accepted.select("job_id", *payload))
-    return firsts.drop("arrivals"), derived
+    derived = lp.listing_postings(lp.cards_of(pages), as_of)
+    return listing_firsts(derived), derived
+
+
+def _accepted_card():
+    return (F.col("status") == "ok") & F.col("salary_valid")
+
+
+def listing_firsts(derived: DataFrame) -> DataFrame:
+    """First arrival of each accepted card."""
+    payload = [c for c in derived.columns if c not in ("job_id", "status", "salary_valid")]
+    firsts = sp.first_arrivals(derived.filter(_accepted_card()).select("job_id", *payload))
+    return firsts.drop("arrivals")
 
 
 def new_listing_postings(pages: DataFrame, stored: DataFrame,
@@ -114,7 +126,7 @@ def ingest_listing_pages(spark: SparkSession, folder: str, as_of: str = DEFAULT_
 
 def listing_run_counts(derived: DataFrame, new_rows: DataFrame) -> DataFrame:
     """One row of run counts for a listing run: accepted cards are found, never errors."""
-    found = derived.agg(F.count_if(F.col("salary_valid")).alias("total_found"))
+    found = derived.agg(F.count_if(_accepted_card()).alias("total_found"))
     added = new_rows.agg(F.count("*").alias("new_added"))
     return found.crossJoin(added).select(
         "total_found", "new_added", (F.col("total_found") - F.col("new_added")).alias("duplicates"),
@@ -123,20 +135,16 @@ def listing_run_counts(derived: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def listing_card_rejects(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Listing cards of a folder that give no posting, with the reason."""
-    return listing_rejects(Tables(spark, folder).listing_pages, as_of)
+    cards = lp.cards_of(Tables(spark, folder).listing_pages)
+    return listing_rejects(lp.listing_postings(cards, as_of))
 
 
-def listing_rejects(pages: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Cards that give no posting, with the reason."""
-    cards = lp.cards_of(pages)
-    derived = lp.listing_postings(cards, as_of).select(
-        "page_id", "position", "title", "company", "salary_raw", "salary_valid")
-    status = cards.select("page_id", "position", "status")
-    joined = derived.join(status, ["page_id", "position"])
+def listing_rejects(derived: DataFrame) -> DataFrame:
+    """Derived cards that give no posting, with the reason."""
     reason = (F.when(F.col("status") != "ok", F.lit("empty title or company"))
               .when(~F.col("salary_valid"), F.lit("unreadable salary label")))
-    return joined.select("page_id", "position", "title", "company", "salary_raw",
-                         reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return derived.select("page_id", "position", "title", "company", "salary_raw",
+                          reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------- shared run machinery
@@ -161,10 +169,12 @@ def stored_posting_rows(new_rows: DataFrame, source: str) -> DataFrame:
     return conform_postings(df)
 
 
-def run_rejects(kind: str, pages: DataFrame, as_of: str) -> DataFrame:
-    """(page_id, position, reason) of everything a run leaves out; position NULL for a page."""
+def run_rejects(kind: str, pages: DataFrame, flat: DataFrame) -> DataFrame:
+    """(page_id, position, reason) of everything a run leaves out; position NULL for a page.
+
+    `flat` holds the parsed results or derived cards of `pages`.
+    """
     if kind == "adzuna":
-        flat = sp.flatten_pages(pages, as_of)
         results = flat.filter(F.col("status") == "rejected").select(
             "page_id", "position", F.lit("rejected result").alias("reason"))
         no_url = flat.filter((F.col("status") == "ok") & F.col("url").isNull()).select(
@@ -172,7 +182,7 @@ def run_rejects(kind: str, pages: DataFrame, as_of: str) -> DataFrame:
         whole = sp.page_rejects(pages).select(
             "page_id", F.lit(None).cast("int").alias("position"), "reason")
         return results.unionByName(no_url).unionByName(whole)
-    return listing_rejects(pages, as_of).select("page_id", "position", "reason")
+    return listing_rejects(flat).select("page_id", "position", "reason")
 
 
 def run_id_for(kind: str, folder: str, as_of: str) -> str:
@@ -202,13 +212,15 @@ def _run(spark: SparkSession, store: Store, kind: str, pages_folder: str, as_of:
         return {"run_id": run_id, "committed": False, "reason": "no new pages"}
     pages = pages.join(batch, "page_id", "left_semi")
     taxonomy = load_taxonomy(t.skill_rules)
+    # Pages are parsed once; new rows, counts and rejects all read the parsed results.
+    parsed = (sp.flatten_pages(pages, as_of) if kind == "adzuna"
+              else lp.listing_postings(lp.cards_of(pages), as_of))
+    flat = spark.read.parquet(store.stage(f"{kind}_parsed", parsed))
     if kind == "adzuna":
-        firsts, flat = search_batch(pages, as_of)
-        new_rows = _unseen(firsts, stored).select(*NEW_POSTING_COLUMNS)
+        new_rows = _unseen(search_firsts(flat, as_of), stored).select(*NEW_POSTING_COLUMNS)
         text = "description_raw"
     else:
-        firsts, flat = listing_batch(pages, as_of)
-        new_rows = _unseen(firsts, stored).select(*NEW_POSTING_COLUMNS, "experience_raw",
+        new_rows = _unseen(listing_firsts(flat), stored).select(*NEW_POSTING_COLUMNS, "experience_raw",
                                                   "skills_raw")
         text = F.concat_ws(" ", "skills_raw", "description_raw", "title")
     # Materialise the new rows once: tags, counts and the snapshot all read this folder.
@@ -227,7 +239,7 @@ def _run(spark: SparkSession, store: Store, kind: str, pages_folder: str, as_of:
         F.col("duplicates").cast("bigint"), F.col("errors").cast("bigint"),
         F.lit(None).cast("string").alias("notes"))
     log_path = store.stage("run_log", log_row.coalesce(1))
-    rejects_path = store.stage(f"{kind}_rejects", run_rejects(kind, pages, as_of).withColumn(
+    rejects_path = store.stage(f"{kind}_rejects", run_rejects(kind, pages, flat).withColumn(
         "run_id", F.lit(run_id)))
     version = store.publish(base, append={"postings": [rows_path], "posting_tags": [tags_path],
                                           "run_log": [log_path], taken: [taken_path],

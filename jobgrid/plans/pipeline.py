@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from ..tables import Tables
 from . import curate, ingest
-from .reports import health_report_of
+from .reports import findings_report_of, health_report_of
 from .store import Store
 
 DEFAULT_AS_OF = ingest.DEFAULT_AS_OF
@@ -38,10 +39,18 @@ def refresh(spark: SparkSession, data_folder: str, store: Store, as_of: str = DE
 
 
 def refresh_all(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Refresh a new store (under the shared checkpoint folder) from `folder`; health report."""
+    """Refresh a new store (under the shared checkpoint folder) from `folder`, then report on it.
+
+    Returns the market findings and the data health in one long table (report, section, item,
+    measure, value).
+    """
     store = Store.create(spark, scratch_path(spark, "store"), folder)
     refresh(spark, folder, store, as_of)
-    return health_report_of(store.read("postings"), store.read("posting_tags"))
+    postings, tags = store.read("postings"), store.read("posting_tags")
+    findings = findings_report_of(postings, tags, Tables(spark, folder).skill_rules)
+    health = health_report_of(postings, tags)
+    return findings.select(F.lit("findings").alias("report"), "*").unionByName(
+        health.select(F.lit("health").alias("report"), "*"))
 
 
 def resume_search_ingest(spark: SparkSession, data_folder: str, store: Store,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import is_entry_level
+from ..functions.taxonomy import domain_skills, load_taxonomy
 from ..operators.cohort import analyst_cohort
 from ..session import checkpoint_dir
 from ..tables import Tables
@@ -21,13 +22,9 @@ from . import postings as P
 def _melt(df: DataFrame, section: str, item: str | None, measures: list[str]) -> DataFrame:
     """Long rows (section, item, measure, value) from a frame of numeric measure columns."""
     item_col = F.col(item).cast("string") if item else F.lit(None).cast("string")
-    parts = [df.select(F.lit(section).alias("section"), item_col.alias("item"),
-                       F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-             for m in measures]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = [x for m in measures for x in (F.lit(m), F.col(m).cast("double"))]
+    return df.select(F.lit(section).alias("section"), item_col.alias("item"),
+                     F.stack(F.lit(len(measures)), *pairs).alias("measure", "value"))
 
 
 # Posting columns any cohort section of the composite reports reads.
@@ -51,7 +48,9 @@ def shared_cohort(postings: DataFrame, posting_tags: DataFrame) -> tuple[DataFra
     return cohort, tags
 
 
-def findings_report_of(postings: DataFrame, posting_tags: DataFrame) -> DataFrame:
+def findings_report_of(postings: DataFrame, posting_tags: DataFrame,
+                       skill_rules: DataFrame) -> DataFrame:
+    domains = domain_skills(load_taxonomy(skill_rules))
     postings, posting_tags = shared_cohort(postings, posting_tags)
     sections = [
         _melt(M.entry_level_share_of(postings), "entry_level", None,
@@ -60,6 +59,9 @@ def findings_report_of(postings: DataFrame, posting_tags: DataFrame) -> DataFram
               ["entry_tagged", "rest_tagged", "entry_mean", "rest_mean"]),
         _melt(M.demanding_entry_share_of(postings, posting_tags), "demanding_entry", None,
               ["tagged_entry", "demanding", "share"]),
+        _melt(M.top_entry_postings_of(postings, posting_tags)
+              .withColumn("posting", F.concat_ws(" | ", "title", "company", "job_id")),
+              "top_entry_postings", "posting", ["rank", "skill_count"]),
         _melt(M.top_skills_of(postings, posting_tags), "top_skills", "skill",
               ["rank", "postings", "share"]),
         _melt(M.skill_pairs_of(postings, posting_tags)
@@ -69,6 +71,8 @@ def findings_report_of(postings: DataFrame, posting_tags: DataFrame) -> DataFram
               .withColumn("bundle", F.concat_ws(" + ", "skill_1", "skill_2", "skill_3")),
               "top_bundle", "bundle", ["postings", "cohort", "share"]),
         _melt(M.role_demand_of(postings), "role_demand", "role", ["postings", "share"]),
+        _melt(M.domain_demand_of(postings, posting_tags, domains), "domain_demand", "skill",
+              ["postings", "share"]),
         _melt(M.domain_by_role_of(postings, posting_tags), "bfsi_by_role", "role",
               ["postings", "bfsi", "share"]),
         _melt(M.company_spread_of(postings), "company_spread", None,
@@ -84,6 +88,9 @@ def findings_report_of(postings: DataFrame, posting_tags: DataFrame) -> DataFram
         _melt(M.role_top_skills_of(postings, posting_tags)
               .withColumn("role_skill", F.concat_ws(": ", "role", "skill")), "role_top_skills",
               "role_skill", ["rank", "postings", "share"]),
+        _melt(M.role_leading_skill_of(postings, posting_tags)
+              .withColumn("role_skill", F.concat_ws(": ", "role", "skill")), "role_leading_skill",
+              "role_skill", ["postings"]),
     ]
     out = sections[0]
     for s in sections[1:]:
@@ -94,7 +101,7 @@ def findings_report_of(postings: DataFrame, posting_tags: DataFrame) -> DataFram
 def findings_report(spark: SparkSession, folder: str) -> DataFrame:
     """The five market findings in one long table (section, item, measure, value)."""
     t = Tables(spark, folder)
-    return findings_report_of(t.postings, t.posting_tags)
+    return findings_report_of(t.postings, t.posting_tags, t.skill_rules)
 
 
 def health_report_of(postings: DataFrame, posting_tags: DataFrame) -> DataFrame:

@@ -57,12 +57,12 @@ def parse_listing_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_postings(cards: DataFrame, as_of: str) -> DataFrame:
-    """Derived posting columns for accepted cards, plus `salary_valid` for rejecting bad labels."""
+    """Derived posting columns for cards, plus `status` and `salary_valid` for rejecting some."""
     exp = experience_from_label("experience_raw")
     sal = salary_from_label("salary_raw")
     return cards.select(
         posting_id("title", "company", "url").alias("job_id"), "fetched_at", "page_id",
-        "position", "title", listing_role_category("title").alias("title_normalized"),
+        "position", "status", "title", listing_role_category("title").alias("title_normalized"),
         "company", F.lit("Bangalore").alias("location"),
         listing_work_mode("title", "description_raw").alias("work_mode"),
         exp.experience_min.alias("experience_min"), exp.experience_max.alias("experience_max"),

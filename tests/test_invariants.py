@@ -68,6 +68,12 @@ def test_composite_reports_match_their_parts(spark, small):
     roles = {r["item"]: r["value"] for r in findings.filter(
         "section = 'role_demand' AND measure = 'share'").collect()}
     assert roles == {r["role"]: r["share"] for r in M.role_demand(spark, small).collect()}
+    domains = {r["item"]: r["value"] for r in findings.filter(
+        "section = 'domain_demand' AND measure = 'postings'").collect()}
+    assert domains == {r["skill"]: float(r["postings"]) for r in M.domain_demand(spark, small).collect()}
+    leading = {r["item"] for r in findings.filter("section = 'role_leading_skill'").collect()}
+    assert leading == {f"{r['role']}: {r['skill']}" for r in M.role_leading_skill(spark, small).collect()}
+    assert findings.filter("section = 'top_entry_postings'").count() == 2 * M.top_entry_postings(spark, small).count()
     health = R.health_report(spark, small)
     funnel = {r["measure"]: r["value"] for r in health.filter("section = 'funnel'").collect()}
     expect = P.dataset_funnel(spark, small).first().asDict()

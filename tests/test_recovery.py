@@ -50,6 +50,16 @@ def test_pages_that_land_later_are_ingested(spark, small, root):
     assert len(store.manifest()["runs"]) == 1
 
 
+def test_a_listing_run_parses_its_pages_once(spark, tiny, root, monkeypatch):
+    parsed = []
+    cards_of = ingest.lp.cards_of
+    monkeypatch.setattr(ingest.lp, "cards_of", lambda pages: parsed.append(1) or cards_of(pages))
+    store = Store.create(spark, os.path.join(root, "store"), tiny)
+    assert ingest.run_listing_ingest(spark, tiny, store)["committed"] and len(parsed) == 1
+    rejects = store.read("naukri_rejects").select("page_id", "position", "reason")
+    assert rows_of(rejects) == rows_of(ingest.listing_card_rejects(spark, tiny).select("page_id", "position", "reason"))
+
+
 def test_two_streams_share_a_store(spark, small, root):
     t = Tables(spark, small)
     store = Store(spark, os.path.join(root, "store"))
