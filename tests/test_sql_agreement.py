@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from jobgrid.plans import companies
 from jobgrid.plans import curate as C
 from jobgrid.plans import ingest as I
 from jobgrid.plans import market as M
 from jobgrid.plans import postings as P
 from jobgrid.plans import reports as R
 from jobgrid.plans import skills as K
+from jobgrid.plans import sourcing
 from jobgrid.sources import search_pages as S
 from tests.conftest import duck, rows_of, sql_rows
 
@@ -78,6 +80,8 @@ CASES = [
     (C.retag_summary, C.RETAG_SUMMARY_SQL),
     (K.tag_drift, K.TAG_DRIFT_SQL),
     (R.dashboard_export, R.DASHBOARD_EXPORT_SQL),
+    (companies.unify_company_names, companies.UNIFY_COMPANY_NAMES_SQL),
+    (sourcing.keyword_yield, sourcing.KEYWORD_YIELD_SQL),
 ]
 
 
