@@ -2,9 +2,8 @@
 
 Features are character n-grams of the lowered title (roles are decided by substrings inside
 words, such as 'ops' in 'DevOps') and word tokens of company and snippet, hashed into a fixed
-feature space so no vocabulary is collected. Training is distributed logistic regression; the
-hashed space is kept small (2^13 per field) because every L-BFGS iteration aggregates a dense
-gradient of classes x features across all tasks.
+feature space so no vocabulary is collected. Training is distributed logistic regression on at most
+`max_rows` labelled postings, chosen by a hash of their id; every posting is scored.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer,
-                                StringIndexer, VectorAssembler)
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,28 +43,33 @@ def _concat_arrays(cols, out):
 
 
 def _features(df: DataFrame, stages: list, keep: list[str]) -> DataFrame:
-    """Apply the feature transformers once and checkpoint the result.
+    """`keep` and the features of each row."""
+    return Pipeline(stages=stages).fit(df).transform(df).select(*keep, "features")
 
-    Fitting reads the features on every optimiser pass and scoring reads them again; the
-    checkpoint (in the shared checkpoint folder) computes them a single time.
+
+def _training_rows(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """At most `max_rows` rows, checkpointed in few partitions.
+
+    Fitting reads them on every pass, and each partition sends a gradient of the whole feature space.
     """
-    checkpoint_dir(df.sparkSession)
-    model = Pipeline(stages=stages).fit(df)
-    return model.transform(df).select(*keep, "features").checkpoint()
+    checkpoint_dir(labelled.sparkSession)
+    chosen = labelled.orderBy(F.xxhash64("job_id"), "job_id").limit(max_rows)
+    return chosen.repartition(max(1, max_rows // 10_000)).checkpoint()
 
 
-def role_classifier_of(postings: DataFrame, num_features: int = 1 << 13) -> DataFrame:
+def role_classifier_of(postings: DataFrame, num_features: int = 1 << 15, max_rows: int = 50_000,
+                       penalty: float = 0.1) -> DataFrame:
     df, stages = _char_grams(postings.select("job_id", "title", "title_normalized"), "title",
                              "grams")
     tf = HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features, binary=True)
     feats = _features(df, [*stages, tf], ["job_id", "title_normalized"])
-    indexer = StringIndexer(inputCol="title_normalized", outputCol="label",
-                            handleInvalid="skip").fit(
-        feats.filter(F.col("title_normalized").isin(ROLE_LABELS)))
-    train = indexer.transform(feats.filter(F.col("title_normalized").isin(ROLE_LABELS)))
-    lr = LogisticRegression(maxIter=30, regParam=1e-4, elasticNetParam=0.0, family="multinomial")
-    model = lr.fit(train)
-    back = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=indexer.labels)
+    labels = F.array(*map(F.lit, ROLE_LABELS))
+    labelled = feats.filter(F.col("title_normalized").isin(ROLE_LABELS)).withColumn(
+        "label", (F.array_position(labels, F.col("title_normalized")) - 1).cast("double"))
+    train = _training_rows(labelled, max_rows)
+    # Part of the stored labels are stale; the penalty keeps the model from learning those by heart.
+    model = LogisticRegression(maxIter=30, regParam=penalty, family="multinomial").fit(train)
+    back = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=ROLE_LABELS)
     return back.transform(model.transform(feats)).select("job_id", "predicted_role")
 
 
@@ -75,7 +79,7 @@ def role_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spam_classifier_of(postings: DataFrame, as_of: str = "2024-03-31",
-                       num_features: int = 1 << 13) -> DataFrame:
+                       num_features: int = 1 << 15, max_rows: int = 50_000) -> DataFrame:
     """Probability that a posting is spam, learned from the rule flags as weak labels.
 
     The model sees company and title character n-grams and snippet words, so it can score
@@ -96,7 +100,8 @@ def spam_classifier_of(postings: DataFrame, as_of: str = "2024-03-31",
                          binary=True)
     assemble = VectorAssembler(inputCols=["f_head", "f_words"], outputCol="features")
     feats = _features(df, [*stages, words, tf_head, tf_words, assemble], ["job_id", "label"])
-    model = LogisticRegression(maxIter=20, regParam=1e-3).fit(feats)
+    train = _training_rows(feats, max_rows)
+    model = LogisticRegression(maxIter=20, regParam=1e-3).fit(train)
     scored = model.transform(feats)
     prob = F.get(vector_to_array("probability"), 1)
     return scored.select("job_id", prob.alias("spam_score"),

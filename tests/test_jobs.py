@@ -8,6 +8,7 @@ import re
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from jobgrid.functions.text import ustrip
@@ -271,12 +272,14 @@ def test_sketch_error_bounds(spark, small):
             assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1
 
 
-def test_role_classifier_agrees_with_rule(spark, small):
-    pred = learn.role_classifier(spark, small)
-    rule = postings.role_categories(spark, small)
+@pytest.mark.parametrize("size", ["tiny", "small"])
+def test_role_classifier_agrees_with_rule(spark, request, size):
+    folder = request.getfixturevalue(size)
+    pred = learn.role_classifier(spark, folder)
+    rule = postings.role_categories(spark, folder)
     j = pred.join(rule, "job_id")
     total = j.count()
-    assert total == Tables(spark, small).postings.count()
+    assert total == Tables(spark, folder).postings.count()
     assert j.filter("predicted_role = role").count() >= 0.9 * total
     for r in j.groupBy("role").agg(F.count("*").alias("n"), F.avg(
             (F.col("predicted_role") == F.col("role")).cast("double")).alias("acc")).collect():
@@ -288,3 +291,13 @@ def test_spam_classifier_scores_every_posting(spark, tiny):
     out = learn.spam_classifier(spark, tiny)
     assert out.count() == Tables(spark, tiny).postings.count()
     assert out.filter("spam_score < 0 or spam_score > 1").count() == 0
+
+
+def test_spam_score_ranks_postings_it_never_saw(spark, small):
+    rows = Tables(spark, small).postings
+    seen = rows.select("job_id").orderBy(F.xxhash64("job_id"), "job_id").limit(700)
+    scored = learn.spam_classifier_of(rows, max_rows=700).join(seen, "job_id", "left_anti").collect()
+    spam = [r.spam_score for r in scored if r.rule_spam]
+    rest = [r.spam_score for r in scored if not r.rule_spam]
+    assert len(spam) >= 10 and len(rest) >= 100
+    assert sum(a > b for a in spam for b in rest) >= 0.9 * len(spam) * len(rest)
