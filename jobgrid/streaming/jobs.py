@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.taxonomy import load_taxonomy, skills_in
+from ..operators.ids import next_id, unique_ids
 from ..plans.ingest import NEW_POSTING_COLUMNS, stored_posting_rows, tags_for
 from ..plans.store import Store
 from ..session import scratch_path
@@ -134,16 +135,35 @@ def streamed_tags(store: Store, taxonomy, as_of: str = DEFAULT_AS_OF) -> DataFra
     return tags_for(rows, "description_raw", taxonomy).select("job_id", "skill")
 
 
+def append_streamed(store: Store, taxonomy, as_of: str = DEFAULT_AS_OF) -> int:
+    """Append the streamed postings that are not stored yet, and their tags, in one commit.
+
+    Run it as often as wanted: a posting and its tags are appended once. A stored posting keeps its
+    values when an earlier arrival of it lands afterwards. Returns the store's new version.
+    """
+    base = store.manifest()
+    new = streamed_postings(store, as_of).join(store.read("postings").select("job_id"), "job_id", "left_anti")
+    rows = store.stage("postings", stored_posting_rows(new, "adzuna"))
+    tags = tags_for(store.spark.read.parquet(rows), "description_raw", taxonomy)
+    numbered = unique_ids(tags, ["job_id", "pos"], next_id(store.read("posting_tags"), "tag_id"), "tag_id", None)
+    tag_rows = store.stage("posting_tags", numbered.select("tag_id", "job_id", "skill"))
+    return store.publish(base, append={"postings": [rows], "posting_tags": [tag_rows]})
+
+
 def stream_ingest_search_pages(spark: SparkSession, folder: str,
                                as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Streaming ingest of the folder's search pages, run to completion; the new postings."""
-    store = Store(spark, scratch_path(spark, "stream-store"))
+    """Streaming ingest of the folder's search pages, run to completion; the new postings.
+
+    They and their tags are also appended to the tables of a new store that starts from the folder.
+    """
+    store = Store.create(spark, scratch_path(spark, "stream-store"), folder)
     t = Tables(spark, folder)
     q = start_search_ingest_stream(spark, _table_stream(spark, folder, "search_pages"), store,
                                    t.postings, scratch_path(spark, "stream-ckpt"), as_of)
     q.awaitTermination()
     if "stream_arrivals" not in store.manifest()["tables"]:
         return t.postings.limit(0).select(*NEW_POSTING_COLUMNS)
+    append_streamed(store, load_taxonomy(t.skill_rules), as_of)
     return streamed_postings(store, as_of)
 
 

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from jobgrid.functions.taxonomy import load_taxonomy
 from jobgrid.operators.minhash import near_duplicate_pairs
 from jobgrid.operators.pagerank import weighted_pagerank
 from jobgrid.plans import curate, ingest, pipeline
@@ -62,13 +63,22 @@ def test_a_listing_run_parses_its_pages_once(spark, tiny, root, monkeypatch):
 
 def test_two_streams_share_a_store(spark, small, root):
     t = Tables(spark, small)
-    store = Store(spark, os.path.join(root, "store"))
+    store = Store.create(spark, os.path.join(root, "store"), small)
+    taxonomy = load_taxonomy(t.skill_rules)
     for i in range(2):
         landing = os.path.join(root, f"land{i}")
         os.makedirs(landing)
         part = landed(spark, landing, small, t.search_pages.filter(F.col("page_id") % 2 == i))
         stream = streams._table_stream(spark, part, "search_pages")
         streams.start_search_ingest_stream(spark, stream, store, t.postings, os.path.join(root, f"ckpt{i}")).awaitTermination()
+        streams.append_streamed(store, taxonomy)
+    streams.append_streamed(store, taxonomy)  # nothing is left to append
+    new = store.read("postings").join(t.postings, "job_id", "left_anti").select("job_id")
+    assert rows_of(new) == rows_of(streams.streamed_postings(store).select("job_id"))
+    tags = store.read("posting_tags")
+    assert tags.select("tag_id").distinct().count() == tags.count()
+    added = tags.join(new, "job_id").select("job_id", "skill")
+    assert added.count() == added.distinct().count() > 0
     got = {r.job_id for r in streams.streamed_postings(store).select("job_id").collect()}
     assert got == {r.job_id for r in ingest.ingest_search_pages(spark, small).select("job_id").collect()}
 
