@@ -30,6 +30,18 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 # A name, an assignment sign, and a quoted literal or a bare word.
 _PAIR = re.compile(r"""(?<![\w$.-])([A-Za-z_$][\w$.-]*+)["']?[ \t]*(?:=>|:=|=(?!=)|:(?!:))[ \t]*"""
                    r"""(?:"([^"\n]*+)"|'([^'\n]*+)'|`([^`\n]*+)`|([^\s"'`,;(){}\[\]]++))""")
+# Values that stand for another one as a whole: ${NAME}, {{ name }}, {user}:{key}, <your-key>, $NAME,
+# $user->key, a closing tag after a label, "loading...", "Enter your password". One repeated character
+# needs no rule, as it has no variety.
+_PLACEHOLDER = re.compile(r"""
+    (?:(?:bearer|basic|token)[ ]+)?
+    (?:(?:\$\{[^{}]*\}|\{\{[^{}]*\}\}|\{[a-z_][\w.]*\}|<[a-z][\w .-]*>|%\([a-z_]\w*\)s)[\s:;,.@/|_-]*+)++
+    |\$(?:[a-z_]+|(?-i:[A-Z_][A-Z0-9_]*))(?:->\w+)*
+    |</[a-z].*
+    |[a-z ]+\.\.\.
+    |(?:please[ ])?(?:enter|type|insert|choose|confirm|repeat|your)(?:[ ](?:a|an|the|your|new|old|current|api|access
+        |private|secret|key|token|password|passphrase|credentials|here|again))+[.:!]?
+    """, re.IGNORECASE | re.VERBOSE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
 # Words of a target name that mark its value as secret, and pairs of words that do together.
@@ -46,10 +58,10 @@ def name_score(name: str) -> float:
 
 
 def literal_score(value: str) -> float:
-    """From 0 to 1: 0 for short values, phrases and placeholders, higher with more varied characters."""
-    if len(value) < 8 or re.search(r"\s|[<>{}]|^\$|\.\.\.$|(.)\1{5}", value):
+    """From 0 to 1: 0 for short values and placeholders, higher with more varied characters."""
+    if len(value) < 8 or _PLACEHOLDER.fullmatch(value):
         return 0.0
-    shares = [n / len(value) for n in Counter(value[:256]).values()]
+    shares = [n / len(value) for n in Counter(value).values()]
     return min(1.0, -sum(p * math.log2(p) for p in shares) / 3)
 
 
@@ -63,7 +75,7 @@ def assigned_literals(text: str, least: float = 0.7) -> list[tuple[int, int]]:
         # A bare word that names an earlier constant stands for that constant's literal.
         span = literals.get(value, pair.span(group)) if group == 5 else pair.span(group)
         literals[name] = span
-        if name_score(name) * literal_score(text[span[0]:span[1]]) >= least:
+        if span not in found and name_score(name) and literal_score(text[span[0]:span[1]]) >= least:
             found.add(span)
     return sorted(found)
 
