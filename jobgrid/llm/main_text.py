@@ -2,19 +2,22 @@
 
 Menus, headers, footers, sidebars, forms and scripts are known by their tags, and adverts, notices
 and reader comments mostly by their class names. What a site repeats under other names shows only
-across its pages: the subtree of every container element is hashed with its markup and text, the
-hashes are counted per host, and subtrees on many differently titled pages of a host are deleted.
-Copies of one article share a title, so an article that was posted often is not a template.
+across its pages: the subtree of every container element is hashed with its markup and text, and
+subtrees that a host shows amid several different texts are deleted, however large the host is. Copies
+of one article have the same text or next to none around it, so an article that was posted often is not
+a template.
 
-Pages are parsed twice, once for the counts and once for the text, which keeps the shuffle down to
-hashes. Per host only the few recurring hashes remain to be joined back.
+Pages are parsed twice, once for the counts and once for the text, so that counting shuffles only
+hashes. Each page gets back just those of its own subtrees that recur.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -60,11 +63,9 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.pieces: list[tuple[str, bool, int] | None] = []
         self.subtrees: list[tuple[int, int, int]] = []
-        self.title = ""
         self._texts = 0  # pieces with visible text so far
         self._stack = [_Element("", False, 0, 0, 0, b"")]
         self._open: Counter[str] = Counter()
-        self._in_title = False
         self.feed(html)
         self.close()
         while len(self._stack) > 1:
@@ -81,7 +82,6 @@ class Page(HTMLParser):
             self.pieces.append(None)
 
     def handle_starttag(self, tag, attrs):
-        self._in_title = tag == "title"
         if tag == "br":
             self.handle_data("\n")
         if tag in _VOID and tag != "hr":
@@ -104,21 +104,32 @@ class Page(HTMLParser):
         self._open[tag] += 1
 
     def handle_endtag(self, tag):
-        self._in_title = False
         if self._open[tag]:
             while self._stack[-1].tag != tag:
                 self._pop()
             self._pop()
 
     def handle_data(self, data):
-        if self._in_title:
-            self.title += data
         top = self._stack[-1]
         if data.strip():
             self._texts += 1
             top.hash.update(" ".join(data.split()).encode("utf-8", "replace"))
         self.pieces.append((data, top.dropped, top.main))
 
+    def surroundings(self) -> Iterator[tuple[int, int | None]]:
+        """(hash, hash of the page's text around it) of each subtree with text that is not dropped.
+
+        The second is None where the text around is less than a quarter of the subtree's: a date or a
+        counter beside copies of an article does not make them different pages.
+        """
+        texts = ["" if p is None or p[1] else " ".join(p[0].split()) for p in self.pieces]
+        sizes = list(accumulate(map(len, texts), initial=0))
+        hashes = list(accumulate((xxhash.xxh64_intdigest(t.encode("utf-8", "replace")) if t else 0 for t in texts), initial=0))
+        for value, start, end in self.subtrees:
+            if inside := sizes[end] - sizes[start]:
+                around = (hashes[-1] - hashes[end] + hashes[start]) % (1 << 64) - (1 << 63)
+                yield value, around if 4 * (sizes[-1] - inside) >= inside else None
+
     def text(self, templates: set[int]) -> str:
         """The blocks of the main part, without dropped elements and the given subtrees."""
         gone = bytearray(len(self.pieces))
@@ -139,14 +150,11 @@ class Page(HTMLParser):
         return "\n".join(blocks)
 
 
-@F.arrow_udf(T.ArrayType(T.StructType().add("title", "long").add("subtree", "long")))
+@F.arrow_udf(T.ArrayType(T.StructType().add("subtree", "long").add("around", "long")))
 def _subtrees(htmls: pa.Array) -> pa.Array:
-    rows = []
-    for html in htmls.to_pylist():
-        page = Page(html or "")
-        title = xxhash.xxh64_intdigest(page.title.encode("utf-8", "replace")) - (1 << 63)
-        rows.append([{"title": title, "subtree": s} for s in {s[0] for s in page.subtrees}])
-    return pa.array(rows, pa.list_(pa.struct([("title", pa.int64()), ("subtree", pa.int64())])))
+    return pa.array([[{"subtree": s, "around": a} for s, a in set(Page(html or "").surroundings())]
+                     for html in htmls.to_pylist()],
+                    pa.list_(pa.struct([("subtree", pa.int64()), ("around", pa.int64())])))
 
 
 @F.arrow_udf(T.StringType())
@@ -155,19 +163,18 @@ def _text(htmls: pa.Array, templates: pa.Array) -> pa.Array:
                      zip(htmls.to_pylist(), templates.to_pylist())], pa.string())
 
 
-def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05) -> DataFrame:
-    """(host, templates): hashes of the subtrees that recur across a host's pages.
+def site_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+    """(host, page, templates): which subtrees of each of `pages` (host, page, html) recur on its host.
 
-    A subtree recurs when it is on at least `min_pages` differently titled pages and on at least
-    `min_share` of the host's titles; the share also bounds how many hashes a host can have.
+    A subtree recurs when it stands amid at least `min_pages` different texts. `page` tells pages of a
+    host apart; pages that share a value get each other's templates too, which changes nothing for them.
     """
-    found = pages.select("host", F.explode(_subtrees("html")).alias("s")).select("host", "s.title", "s.subtree")
-    found = written(found.distinct(), "subtrees")  # counted twice, parsed once
-    counted = found.groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-    titles = found.select("host", "title").distinct().groupBy("host").agg(F.count("*").alias("titles"))
-    recurring = counted.filter(F.col("pages") >= min_pages).join(titles, "host").filter(
-        F.col("pages") >= min_share * F.col("titles"))
-    return recurring.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+    found = pages.select("host", "page", F.explode(_subtrees("html")).alias("s")).select("host", "page", "s.*")
+    found = written(found, "subtrees")  # read twice, parsed once
+    recurring = found.groupBy("host", "subtree").agg(F.count_distinct("around").alias("pages")).filter(
+        F.col("pages") >= min_pages)
+    return found.join(recurring, ["host", "subtree"], "left_semi").groupBy("host", "page").agg(
+        F.collect_set("subtree").alias("templates"))
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -177,12 +184,12 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     a host in their url only lose what tags and class names tell.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    hosted = pages.withColumn("_host", F.coalesce(host, F.lit("")))
-    slim = hosted.filter(F.col("_host") != "").select(F.col("_host").alias("host"), "html")
+    hosted = pages.withColumn("_host", F.coalesce(host, F.lit(""))).withColumn("_page", F.xxhash64("html"))
+    slim = hosted.filter(F.col("_host") != "").select(F.col("_host").alias("host"), F.col("_page").alias("page"), "html")
     # Read back from files, Spark knows the size and broadcasts the table only when it is small.
-    templates = written(site_templates(slim), "templates")
-    return (hosted.join(templates.withColumnsRenamed({"host": "_host", "templates": "_templates"}), "_host", "left")
-            .withColumn("text", _text("html", "_templates")).drop("_host", "_templates"))
+    templates = written(site_templates(slim), "templates").toDF("_host", "_page", "_templates")
+    return (hosted.join(templates, ["_host", "_page"], "left")
+            .withColumn("text", _text("html", "_templates")).drop("_host", "_page", "_templates"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
