@@ -44,10 +44,11 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "main", "start", "texts", "hash")
+    __slots__ = ("tag", "dropped", "article", "main", "start", "texts", "hash")
 
-    def __init__(self, tag, dropped, main, start, texts, label):
-        self.tag, self.dropped, self.main, self.start, self.texts = tag, dropped, main, start, texts
+    def __init__(self, tag, dropped, article, main, start, texts, label):
+        self.tag, self.dropped, self.article, self.main = tag, dropped, article, main
+        self.start, self.texts = start, texts
         self.hash = xxhash.xxh64(label)
 
 
@@ -55,16 +56,17 @@ class Page(HTMLParser):
     """The text pieces of a page and the container subtrees they lie in.
 
     Elements live on an explicit stack, so any nesting and any number of unclosed tags will do.
-    pieces: (text, dropped, 2 in an article, 1 in the main element or 0), None between blocks.
+    pieces: (text, dropped, number of the outermost article or 0, in the main element), None between blocks.
     subtrees: (hash, first piece, end piece) of each container with text.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.pieces: list[tuple[str, bool, int] | None] = []
+        self.pieces: list[tuple[str, bool, int, bool] | None] = []
         self.subtrees: list[tuple[int, int, int]] = []
         self._texts = 0  # pieces with visible text so far
-        self._stack = [_Element("", False, 0, 0, 0, b"")]
+        self._articles = 0
+        self._stack = [_Element("", False, 0, False, 0, 0, b"")]
         self._open: Counter[str] = Counter()
         self.feed(html)
         self.close()
@@ -98,8 +100,10 @@ class Page(HTMLParser):
         if tag == "hr":
             return
         top = self._stack[-1]
-        main = max(top.main, 2 if tag == "article" else 1 if tag == "main" or "main" in names.split() else 0)
-        self._stack.append(_Element(tag, dropped or top.dropped, main, len(self.pieces), self._texts,
+        self._articles += tag == "article"
+        article = top.article or (self._articles if tag == "article" else 0)
+        main = top.main or tag == "main" or "main" in names.split()
+        self._stack.append(_Element(tag, dropped or top.dropped, article, main, len(self.pieces), self._texts,
                                     f"{tag} {names}".encode("utf-8", "replace")))
         self._open[tag] += 1
 
@@ -114,7 +118,7 @@ class Page(HTMLParser):
         if data.strip():
             self._texts += 1
             top.hash.update(" ".join(data.split()).encode("utf-8", "replace"))
-        self.pieces.append((data, top.dropped, top.main))
+        self.pieces.append((data, top.dropped, top.article, top.main))
 
     def surroundings(self) -> Iterator[tuple[int, int | None]]:
         """(hash, hash of the page's text around it) of each subtree with text that is not dropped.
@@ -136,16 +140,24 @@ class Page(HTMLParser):
         for value, start, end in self.subtrees:
             if value in templates:
                 gone[start:end] = b"\1" * (end - start)
-        kept = [p if p is None or not (p[1] or gone[i]) else ("", True, 0) for i, p in enumerate(self.pieces)]
-        # An article if there is one, else the main element, else the whole body.
-        level = max((p[2] for p in self.pieces if p and not p[1] and p[0].strip()), default=0)
+        kept = [p if p is None or not (p[1] or gone[i]) else ("", True, 0, False) for i, p in enumerate(self.pieces)]
+        # The articles if one of them holds most of what is left, else the main element if it does, else all.
+        total, in_main, articles = 0, 0, Counter()
+        for piece in kept:
+            if piece and not piece[1]:
+                size = len("".join(piece[0].split()))
+                total += size
+                in_main += size * piece[3]
+                articles[piece[2]] += size
+        del articles[0]
+        part = 2 if 2 * max(articles.values(), default=0) > total else 3 if 2 * in_main > total else None
         blocks, now = [], []
         for piece in [*kept, None]:
             if piece is None:
                 if block := " ".join("".join(now).split()):
                     blocks.append(block)
                 now = []
-            elif not piece[1] and piece[2] >= level:
+            elif not piece[1] and (part is None or piece[part]):
                 now.append(piece[0])
         return "\n".join(blocks)
 
