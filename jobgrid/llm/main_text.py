@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import accumulate
 
@@ -35,6 +36,8 @@ _DROPPED = set("head script style noscript template nav header footer aside form
 _DROPPED_WORDS = set("ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice "
                      "comment comments disqus sidebar menu navbar nav navigation breadcrumb breadcrumbs footer "
                      "header share sharing social newsletter subscribe popup modal complementary".split())
+# Words of names that tell a state, as in "no-sidebar" or "comment-open".
+_STATES = set("no not has have with without is hide hidden show open closed enabled disabled".split())
 _CONTAINERS = set("div section ul ol dl table figure details fieldset center".split())
 _BLOCKS = _CONTAINERS | _DROPPED | set(
     "html body article main p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption blockquote pre hr "
@@ -43,11 +46,20 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _WORD = re.compile(r"[a-z]+")
 
 
+@lru_cache(10_000)
+def _named_aside(names: str) -> bool:
+    """Whether a class name, id or role is, starts or ends with a word of _DROPPED_WORDS and tells no state."""
+    for words in map(_WORD.findall, names.split()):
+        if words and not _DROPPED_WORDS.isdisjoint((words[0], words[-1])) and _STATES.isdisjoint(words):
+            return True
+    return False
+
+
 class _Element:
-    __slots__ = ("tag", "dropped", "article", "main", "start", "texts", "hash")
+    __slots__ = ("tag", "dropped", "aside", "article", "main", "start", "texts", "hash")
 
-    def __init__(self, tag, dropped, article, main, start, texts, label):
-        self.tag, self.dropped, self.article, self.main = tag, dropped, article, main
+    def __init__(self, tag, dropped, aside, article, main, start, texts, label):
+        self.tag, self.dropped, self.aside, self.article, self.main = tag, dropped, aside, article, main
         self.start, self.texts = start, texts
         self.hash = xxhash.xxh64(label)
 
@@ -58,15 +70,17 @@ class Page(HTMLParser):
     Elements live on an explicit stack, so any nesting and any number of unclosed tags will do.
     pieces: (text, dropped, number of the outermost article or 0, in the main element), None between blocks.
     subtrees: (hash, first piece, end piece) of each container with text.
+    asides: (first piece, end piece) of each element that by its name is not main text.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.pieces: list[tuple[str, bool, int, bool] | None] = []
         self.subtrees: list[tuple[int, int, int]] = []
+        self.asides: list[tuple[int, int]] = []
         self._texts = 0  # pieces with visible text so far
         self._articles = 0
-        self._stack = [_Element("", False, 0, False, 0, 0, b"")]
+        self._stack = [_Element("", False, False, 0, False, 0, 0, b"")]
         self._open: Counter[str] = Counter()
         self.feed(html)
         self.close()
@@ -80,6 +94,8 @@ class Page(HTMLParser):
         self._stack[-1].hash.update(value.to_bytes(8, "little"))
         if done.tag in _CONTAINERS and self._texts > done.texts:
             self.subtrees.append((value - (1 << 63), done.start, len(self.pieces)))
+        if done.aside:
+            self.asides.append((done.start, len(self.pieces)))
         if done.tag in _BLOCKS:
             self.pieces.append(None)
 
@@ -89,9 +105,8 @@ class Page(HTMLParser):
         if tag in _VOID and tag != "hr":
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        dropped = tag in _DROPPED or (bool(names) and tag not in ("html", "body")
-                                      and not _DROPPED_WORDS.isdisjoint(_WORD.findall(names)))
-        if tag not in _BLOCKS and not dropped:
+        dropped, aside = tag in _DROPPED, tag not in ("html", "body") and _named_aside(names)
+        if tag not in _BLOCKS and not dropped and not aside:
             return  # inline markup neither parts blocks nor needs closing
         if tag in _BLOCKS:
             self.pieces.append(None)
@@ -103,8 +118,8 @@ class Page(HTMLParser):
         self._articles += tag == "article"
         article = top.article or (self._articles if tag == "article" else 0)
         main = top.main or tag == "main" or "main" in names.split()
-        self._stack.append(_Element(tag, dropped or top.dropped, article, main, len(self.pieces), self._texts,
-                                    f"{tag} {names}".encode("utf-8", "replace")))
+        self._stack.append(_Element(tag, dropped or top.dropped, aside, article, main, len(self.pieces),
+                                    self._texts, f"{tag} {names}".encode("utf-8", "replace")))
         self._open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -120,44 +135,60 @@ class Page(HTMLParser):
             top.hash.update(" ".join(data.split()).encode("utf-8", "replace"))
         self.pieces.append((data, top.dropped, top.article, top.main))
 
+    def left(self, templates: set[int]) -> list[tuple[str, int, bool] | None]:
+        """The pieces, with empty text where they are dropped or in one of the given subtrees.
+
+        An element with the name of an aside is dropped unless it holds most of the text left by then.
+        """
+        gone = bytearray(p is not None and p[1] for p in self.pieces)
+        for value, start, end in self.subtrees:
+            if value in templates:
+                gone[start:end] = b"\1" * (end - start)
+        if self.asides:
+            sizes = list(accumulate((0 if p is None or g else len("".join(p[0].split()))
+                                     for p, g in zip(self.pieces, gone)), initial=0))
+            for start, end in self.asides:
+                if 2 * (sizes[end] - sizes[start]) <= sizes[-1]:
+                    gone[start:end] = b"\1" * (end - start)
+        return [p and ("" if g else p[0], *p[2:]) for p, g in zip(self.pieces, gone)]
+
     def surroundings(self) -> Iterator[tuple[int, int | None]]:
-        """(hash, hash of the page's text around it) of each subtree with text that is not dropped.
+        """(hash, hash of the page's text around it) of each subtree with text that its tags do not drop.
 
         The second is None where the text around is less than a quarter of the subtree's: a date or a
         counter beside copies of an article does not make them different pages.
         """
-        texts = ["" if p is None or p[1] else " ".join(p[0].split()) for p in self.pieces]
+        texts = ["" if p is None else " ".join(p[0].split()) for p in self.left(set())]
         sizes = list(accumulate(map(len, texts), initial=0))
         hashes = list(accumulate((xxhash.xxh64_intdigest(t.encode("utf-8", "replace")) if t else 0 for t in texts), initial=0))
+        # Asides count too: without the parts that recur, one may no longer hold most of the text.
+        own = list(accumulate((0 if p is None or p[1] else len(p[0].strip()) for p in self.pieces), initial=0))
         for value, start, end in self.subtrees:
-            if inside := sizes[end] - sizes[start]:
+            if inside := own[end] - own[start]:
                 around = (hashes[-1] - hashes[end] + hashes[start]) % (1 << 64) - (1 << 63)
-                yield value, around if 4 * (sizes[-1] - inside) >= inside else None
+                outside = sizes[-1] - sizes[end] + sizes[start]
+                yield value, around if 4 * outside >= inside else None
 
     def text(self, templates: set[int]) -> str:
         """The blocks of the main part, without dropped elements and the given subtrees."""
-        gone = bytearray(len(self.pieces))
-        for value, start, end in self.subtrees:
-            if value in templates:
-                gone[start:end] = b"\1" * (end - start)
-        kept = [p if p is None or not (p[1] or gone[i]) else ("", True, 0, False) for i, p in enumerate(self.pieces)]
+        kept = self.left(templates)
         # The articles if one of them holds most of what is left, else the main element if it does, else all.
         total, in_main, articles = 0, 0, Counter()
         for piece in kept:
-            if piece and not piece[1]:
+            if piece and piece[0]:
                 size = len("".join(piece[0].split()))
                 total += size
-                in_main += size * piece[3]
-                articles[piece[2]] += size
+                in_main += size * piece[2]
+                articles[piece[1]] += size
         del articles[0]
-        part = 2 if 2 * max(articles.values(), default=0) > total else 3 if 2 * in_main > total else None
+        part = 1 if 2 * max(articles.values(), default=0) > total else 2 if 2 * in_main > total else None
         blocks, now = [], []
         for piece in [*kept, None]:
             if piece is None:
                 if block := " ".join("".join(now).split()):
                     blocks.append(block)
                 now = []
-            elif not piece[1] and (part is None or piece[part]):
+            elif part is None or piece[part]:
                 now.append(piece[0])
         return "\n".join(blocks)
 
