@@ -9,7 +9,8 @@ found with suffix arrays, without comparing documents pairwise:
    anchor is in one document only cannot repeat and go no further.
 3. Runs of windows with the same repeated anchor are cut out and go to the shard of that anchor, a
    string that recurs within a block only once, so a passage that millions of documents share costs
-   one entry per block.
+   one entry per block. Where an anchor has too many different strings for one task, as a line shared
+   in ever new surroundings does, its windows go one by one to the shards of their own hashes.
 4. A shard sorts all suffixes of its strings by induced sorting and takes common prefixes. Windows
    that share `size` bytes are neighbours; the smallest doc_id among them decides for the rest.
 5. The repeated windows return to their block, where the bytes they cover are removed.
@@ -62,6 +63,15 @@ def window_anchors(text: np.ndarray, size: int) -> np.ndarray:
     return anchors
 
 
+def window_hashes(text: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A hash of all bytes of each window that starts at one of `at`."""
+    h = np.zeros(len(at), np.uint64)
+    for i in range(size):
+        h = h * np.uint64(0x9E3779B97F4A7C15) + _BYTE_HASHES[text[at + i]]
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ (h >> np.uint64(32))
+
+
 class Block:
     """Documents stored together, as one byte array with the start of each text."""
 
@@ -155,52 +165,61 @@ def store_blocks(docs: DataFrame, folder: str, block_bytes: int) -> DataFrame:
     return written(docs.select("doc_id", "text").mapInArrow(store, "block string"), "blocks")
 
 
-def without_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 8 << 20) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of `docs` (doc_id, text, ...).
+def shared_strings(blocks: DataFrame, n: int, folder: str, size: int, most_bytes: int) -> DataFrame:
+    """(shard, block, data): the strings of each block that may hold repeated windows, for 8 * n shards.
 
-    Removed is every byte covered by a string of `size` (at least 16) UTF-8 bytes that also starts
-    in a document with a smaller doc_id; what counts is the input, not what is left of it. n_spans
-    counts the removed stretches and `kept` is the rest of the text as bytes. Null texts count as
-    empty, a null doc_id as larger than all others, and rows with equal doc_ids as one document.
+    Equal windows go to one shard. An anchor whose different strings add up to more than `most_bytes`
+    is spread over the shards.
     """
-    folder = scratch_path(docs.sparkSession, "texts")
-    blocks = store_blocks(docs, folder, block_bytes)
-    n = max(1, blocks.count())  # shards and tasks are as many as blocks, so each keeps its size
-
     def send_anchors(key: tuple[pa.Scalar, ...], _: pa.Table) -> pa.Table:
         block = Block(folder, key[0].as_py())
-        doc, _, _, anchor = block.runs(size)
+        doc, start, end, anchor = block.runs(size)
+        # Equal strings of the block, told by their ends, are sent once and count once.
+        ends = [window_hashes(block.text, at, size) for at in (start, end - 1)]
+        _, once = np.unique(ends[0] * np.uint64(3) + ends[1] + (end - start).astype(np.uint64), return_index=True)
+        n_bytes = np.zeros(len(doc), np.int64)
+        n_bytes[once] = (end - start + size - 1)[once]
         order = np.lexsort((block.order[doc], anchor))
         anchor, ids = anchor[order], block.order[doc][order]
         first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else order
         ends = np.append(first[1:], len(anchor)) - 1 if len(anchor) else order
         anchor, low, high = anchor[first], ids[first], ids[ends]
+        n_bytes = np.add.reduceat(n_bytes[order], first) if len(anchor) else n_bytes
         shard = (anchor % np.uint64(n)).astype(np.int64)
-        return _rows(_TO_SHARD, [(s, key[0].as_py(), _pack(anchor[at], low[at], high[at]))
+        return _rows(_TO_SHARD, [(s, key[0].as_py(), _pack(anchor[at], low[at], high[at], n_bytes[at]))
                                  for s, at in _groups(shard)])
 
     def repeated_anchors(_: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         names = table["block"].to_pylist()
-        parts = [_unpack(d, np.uint64, np.int64, np.int64) for d in table["data"].to_pylist()]
-        anchor, low, high = (np.concatenate(x) for x in zip(*parts))
+        parts = [_unpack(d, np.uint64, np.int64, np.int64, np.int64) for d in table["data"].to_pylist()]
+        anchor, low, high, n_bytes = (np.concatenate(x) for x in zip(*parts))
         values, group = np.unique(anchor, return_inverse=True)
         least, most = np.full(len(values), _NO_DOC), np.full(len(values), -_NO_DOC - 1)
         np.minimum.at(least, group, low)
         np.maximum.at(most, group, high)
         repeated = (least < most)[group]
+        spread = (np.bincount(group, n_bytes, len(values)) > most_bytes)[group]
         cuts = np.cumsum([0, *(len(p[0]) for p in parts)])
-        found = [(name, anchor[a:b][repeated[a:b]]) for name, a, b in zip(names, cuts, cuts[1:])]
-        return _rows(_TO_BLOCK, [(name, _pack(x)) for name, x in found if len(x)])
+        found = [(name, anchor[a:b][repeated[a:b]], spread[a:b][repeated[a:b]]) for name, a, b in zip(names, cuts, cuts[1:])]
+        return _rows(_TO_BLOCK, [(name, _pack(x, y)) for name, x, y in found if len(x)])
 
     def send_strings(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        known = np.sort(np.concatenate([_unpack(d, np.uint64)[0] for d in table["data"].to_pylist()]))
+        known, spread = (np.concatenate(x) for x in zip(*(_unpack(d, np.uint64, bool) for d in table["data"].to_pylist())))
+        order = np.argsort(known)
+        known, spread = known[order], spread[order]
         block = Block(folder, key[0].as_py())
         doc, first, end, anchor = block.runs(size)
-        at = np.flatnonzero(known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor)
+        place = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
+        at = np.flatnonzero(known[place] == anchor)
+        count = np.where(spread[place[at]], end[at] - first[at], 1)  # strings that a run is sent as
+        inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        alone, at = np.repeat(spread[place[at]], count), np.repeat(at, count)
+        doc, first, anchor = doc[at], first[at] + inner, anchor[at]
+        end = np.where(alone, first + 1, end[at])
+        anchor[alone] = window_hashes(block.text, first[alone], size)
         data, rows = block.text.tobytes(), []
         # Sorting needs many times the memory of the strings, hence more and smaller shards.
-        for shard, some in _groups((anchor[at] % np.uint64(8 * n)).astype(np.int64)):
-            some = at[some]
+        for shard, some in _groups((anchor % np.uint64(8 * n)).astype(np.int64)):
             strings: dict[bytes, int] = {}
             which = [strings.setdefault(data[a:b + size - 1], len(strings)) for a, b in zip(first[some], end[some])]
             rows.append((shard, key[0].as_py(), _pack(
@@ -208,6 +227,26 @@ def without_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 8 << 20)
                 np.array(which, np.int32), first[some].astype(np.int32), block.order[doc[some]])))
         return _rows(_TO_SHARD, rows)
 
+    # A given number of partitions keeps short rows that stand for much work in tasks of their own.
+    anchors = blocks.repartition(n, "block").groupBy("block").applyInArrow(
+        send_anchors, "shard bigint, block string, data binary")
+    repeated = anchors.repartition(n, "shard").groupBy("shard").applyInArrow(repeated_anchors, "block string, data binary")
+    return repeated.repartition(n, "block").groupBy("block").applyInArrow(
+        send_strings, "shard bigint, block string, data binary")
+
+
+def without_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 8 << 20) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of `docs` (doc_id, text, ...).
+
+    Removed is every byte covered by a string of `size` (at least 16) UTF-8 bytes that also starts
+    in a document with a smaller doc_id; what counts is the input, not what is left of it. n_spans
+    counts the removed stretches and `kept` is the rest of the text as bytes. Null texts count as
+    empty, a null doc_id as larger than all others, and rows with equal doc_ids as one document.
+    """
+    folder = scratch_path(docs.sparkSession, "texts")
+    blocks = store_blocks(docs, folder, block_bytes)
+    n = max(1, blocks.count())  # shards and tasks are as many as blocks, so each keeps its size
+
     def repeated_windows(_: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         parts = [_unpack(d, np.uint8, np.int32, np.int32, np.int32, np.int64) for d in table["data"].to_pylist()]
         text = np.concatenate([p[0] for p in parts])
@@ -255,12 +294,7 @@ def without_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 8 << 20)
             rows.append((doc_id, b - a, int(mask.sum()), spans, block.text[a:b][~mask].tobytes()))
         return _rows(result, rows)
 
-    # A given number of partitions keeps short rows that stand for much work in tasks of their own.
-    anchors = blocks.repartition(n, "block").groupBy("block").applyInArrow(
-        send_anchors, "shard bigint, block string, data binary")
-    repeated = anchors.repartition(n, "shard").groupBy("shard").applyInArrow(repeated_anchors, "block string, data binary")
-    strings = repeated.repartition(n, "block").groupBy("block").applyInArrow(
-        send_strings, "shard bigint, block string, data binary")
+    strings = shared_strings(blocks, n, folder, size, block_bytes)
     windows = strings.repartition(n, "shard").groupBy("shard").applyInArrow(repeated_windows, "block string, data binary")
     all_blocks = windows.unionByName(blocks.withColumn("data", F.lit(None).cast("binary")))
     return all_blocks.repartition(n, "block").groupBy("block").applyInArrow(
