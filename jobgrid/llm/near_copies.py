@@ -139,10 +139,10 @@ def _search_shards(radius: int):
 
 
 def near_copy_groups(prints: DataFrame, radius: int = 3, blocks: int = 5) -> DataFrame:
-    """(fingerprint, component_id) for every distinct fingerprint of (doc_id, fingerprint) rows.
+    """(fingerprint, root, component_id) for every distinct fingerprint of (doc_id, fingerprint) rows.
 
-    Fingerprints link at `radius` or fewer differing bits; component_id is the smallest doc_id
-    reachable over links. It is null only where every document reachable has a null doc_id.
+    Fingerprints link at `radius` or fewer differing bits; root is one fingerprint of each group and
+    component_id the smallest doc_id reachable over links. It is null only where every document reachable has a null doc_id.
     """
     distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")),
                        "fingerprints")
@@ -155,7 +155,7 @@ def near_copy_groups(prints: DataFrame, radius: int = 3, blocks: int = 5) -> Dat
     rooted = distinct.join(groups, "fingerprint", "left").select(
         "fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    return rooted.join(smallest, "root").select("fingerprint", "component_id")
+    return rooted.join(smallest, "root").select("fingerprint", "root", "component_id")
 
 
 def near_copies(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
@@ -171,12 +171,18 @@ def near_copies(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
-    """`docs` with one document, that of the smallest doc_id, from each group of near copies."""
-    found = near_copies(docs, width, radius)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_kept")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    """`docs` with one document, that of the smallest doc_id, from each group of near copies.
+
+    Rows are told apart by doc_id and text, so each group keeps one also where ids are null or repeated.
+    """
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    prints = written(fingerprints(docs.select("doc_id", "text"), width).select(
+        "doc_id", "fingerprint", F.xxhash64("text").alias("text")), "simhash")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text")).alias("first")
+    kept = prints.join(near_copy_groups(prints, radius), "fingerprint").groupBy("root").agg(first).select(
+        F.col("first.doc_id").alias("_kept"), F.col("first.text").alias("_kept_text"))
+    return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("_kept_text")), "left_semi")
+            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
