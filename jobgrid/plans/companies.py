@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import ustrip
+from ..session import saved
 from ..tables import Tables
 from .postings import _sql_strip
-from .store import Store
+from .stored import StoredTables
 
 
 def unify_company_names_of(postings: DataFrame) -> DataFrame:
@@ -30,16 +31,16 @@ def unify_company_names(spark: SparkSession, folder: str) -> DataFrame:
     return unify_company_names_of(Tables(spark, folder).postings)
 
 
-def run_unify_company_names(spark: SparkSession, store: Store) -> dict:
-    """Publish postings with unified company names; reports distinct names before and after."""
-    base, stored = store.manifest(), store.read("postings")
-    names = spark.read.parquet(store.stage("company_names", unify_company_names_of(stored)))
+def run_unify_company_names(spark: SparkSession, store: StoredTables) -> dict:
+    """Restate postings with unified company names; reports distinct names before and after."""
+    run, stored = store.start("unify company names"), store.read("postings")
+    names = saved(unify_company_names_of(stored), "company-names")
     renamed = stored.join(names.select("company", "unified"), "company", "left").withColumn(
         "company", F.col("unified"))
-    snapshot = store.stage("postings", renamed.select(*stored.columns))
-    version = store.publish(base, replace={"postings": [snapshot]})
+    run.write("postings", renamed.select(*stored.columns), restate=True)
+    run.finish()
     counts = names.agg(F.count("*").alias("before"), F.count_distinct("unified").alias("after")).first()
-    return {"version": version, "names_before": counts.before, "names_after": counts.after}
+    return {"names_before": counts.before, "names_after": counts.after}
 
 
 UNIFY_COMPANY_NAMES_SQL = f"""

@@ -1,8 +1,8 @@
 """Curation jobs over the stored tables: validation, full-text recovery, re-tagging, roles.
 
-Each job has a query form returning the changed column per posting, and a `run_*` form that
-writes a new snapshot through the store. Validation, recovery and role recomputation rewrite
-the postings table (Parquet has no UPDATE); re-tagging rewrites the tag table.
+Each job has a query form returning the changed column per posting, and a `run_*` form that is a
+run over the stored tables. Validation, recovery and role recomputation restate the postings table
+(Parquet has no UPDATE); re-tagging restates the tag table.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from ..operators.ids import next_id, unique_ids
 from ..sources.detail_pages import fetch_outcomes_of, gate_full_text_of
 from ..tables import Tables
 from . import postings as P
-from .store import Store
+from .stored import StoredTables
 
 DEFAULT_AS_OF = P.DEFAULT_AS_OF
 
@@ -45,7 +45,9 @@ def recovered_postings(postings: DataFrame, detail: DataFrame) -> DataFrame:
     cleared = clear_contaminated(postings)
     full, url = F.col("description_full"), F.col("url")
     queued = is_clean() & (full.isNull() | (full == "")) & url.isNotNull() & (url != "")
-    merged = cleared.join(latest_accepted(detail), "job_id", "left")
+    # Only pages of queued postings are parsed.
+    wanted = detail.join(cleared.filter(queued).select("job_id"), "job_id", "left_semi")
+    merged = cleared.join(latest_accepted(wanted), "job_id", "left")
     new_full = F.when(queued & F.col("_fetched").isNotNull(), F.col("_fetched")).otherwise(full)
     cols = [new_full.alias(c) if c == "description_full" else F.col(c) for c in postings.columns]
     return merged.select(*cols)
@@ -61,45 +63,41 @@ def recover_full_text(spark: SparkSession, folder: str) -> DataFrame:
     return recover_full_text_of(t.postings, t.detail_pages)
 
 
-def run_recover_full_text(spark: SparkSession, store: Store, pages_folder: str) -> dict:
-    """Clear, queue, merge and publish; reports cleared count, queue and fetch outcomes."""
-    base = store.manifest()
-    stored = store.read("postings")
+def run_recover_full_text(spark: SparkSession, store: StoredTables, pages_folder: str) -> dict:
+    """Clear, queue and merge; reports cleared count, queue and fetch outcomes."""
+    run, stored = store.start("recover full text"), store.read("postings")
     detail = Tables(spark, pages_folder).detail_pages
     cleared = stored.agg(F.count_if(F.coalesce(
         ascii_lower("description_full").contains("back to last search"), F.lit(False)))
         .alias("cleared")).first()["cleared"]
-    queue_path = store.stage("fetch_queue", P.fetch_queue_of(clear_contaminated(stored)))
-    snapshot = store.stage("postings", recovered_postings(stored, detail))
-    version = store.publish(base, replace={"postings": [snapshot], "fetch_queue": [queue_path]})
-    queued = detail.join(spark.read.parquet(queue_path).select("job_id"), "job_id", "left_semi")
-    return {"version": version, "cleared": cleared, "queue": queue_path,
-            "outcomes": fetch_outcomes_of(queued)}
+    queue = run.write("fetch_queue", P.fetch_queue_of(clear_contaminated(stored)), restate=True)
+    run.write("postings", recovered_postings(stored, detail), restate=True)
+    run.finish()
+    queued = detail.join(queue.select("job_id"), "job_id", "left_semi")
+    return {"cleared": cleared, "queue": queue, "outcomes": fetch_outcomes_of(queued)}
 
 
 # ---------------------------------------------------------------- validation and roles
 
 
-def run_validate(spark: SparkSession, store: Store, as_of: str = DEFAULT_AS_OF) -> dict:
-    """Recompute every quality flag and publish; reports rows per flag and repeat posters."""
-    base = store.manifest()
-    snapshot = store.stage("postings", P.quality_flags(store.read("postings"), as_of))
-    version = store.publish(base, replace={"postings": [snapshot]})
-    flagged = store.read("postings")
+def run_validate(spark: SparkSession, store: StoredTables, as_of: str = DEFAULT_AS_OF) -> dict:
+    """Recompute every quality flag; reports rows per flag and repeat posters."""
+    run = store.start("validate")
+    flagged = run.write("postings", P.quality_flags(store.read("postings"), as_of), restate=True)
+    run.finish()
     flags = flagged.groupBy("data_quality_flag").agg(F.count("*").alias("postings"))
-    return {"version": version, "flags": flags, "repeat_posters": P.repeat_posters_of(flagged).count()}
+    return {"flags": flags, "repeat_posters": P.repeat_posters_of(flagged).count()}
 
 
-def run_recompute_roles(spark: SparkSession, store: Store) -> dict:
+def run_recompute_roles(spark: SparkSession, store: StoredTables) -> dict:
     """Overwrite every stored role with the current title rule; reports clean postings per role."""
-    base = store.manifest()
-    stored = store.read("postings")
-    redone = stored.withColumn("title_normalized", role_category("title"))
-    snapshot = store.stage("postings", redone.select(*stored.columns))
-    version = store.publish(base, replace={"postings": [snapshot]})
-    roles = store.read("postings").filter(is_clean()).groupBy(F.col("title_normalized").alias("role")).agg(
+    run = store.start("recompute roles")
+    redone = run.write("postings", store.read("postings").withColumn("title_normalized", role_category("title")),
+                       restate=True)
+    run.finish()
+    roles = redone.filter(is_clean()).groupBy(F.col("title_normalized").alias("role")).agg(
         F.count("*").alias("postings"))
-    return {"version": version, "roles": roles}
+    return {"roles": roles}
 
 
 # ---------------------------------------------------------------- re-tagging
@@ -151,20 +149,20 @@ def retag_summary(spark: SparkSession, folder: str) -> DataFrame:
     return retag_summary_of(t.postings, load_taxonomy(t.skill_rules))
 
 
-def run_retag(spark: SparkSession, store: Store, rules_folder: str, partitions: int | None = None) -> dict:
-    """Replace the tags of clean postings and publish; reports the re-tagging summary.
+def run_retag(spark: SparkSession, store: StoredTables, rules_folder: str, partitions: int | None = None) -> dict:
+    """Replace the tags of clean postings; reports the re-tagging summary.
 
     Other tag rows keep their tag_id; new ones get ids above every id in use.
     """
-    base = store.manifest()
+    run = store.start("re-tag")
     taxonomy = load_taxonomy(Tables(spark, rules_folder).skill_rules)
     postings, tags = store.read("postings"), store.read("posting_tags")
     columns = ["tag_id", "job_id", "skill"]
     fresh = unique_ids(retagged(postings, tags.limit(0), taxonomy), ["job_id", "skill"],
                        next_id(tags, "tag_id"), "tag_id", partitions)
-    path = store.stage("posting_tags", kept_tags(postings, tags).select(*columns).unionByName(fresh.select(*columns)))
-    version = store.publish(base, replace={"posting_tags": [path]})
-    return {"version": version, "summary": retag_summary_of(postings, taxonomy)}
+    run.write("posting_tags", kept_tags(postings, tags).select(*columns).unionByName(fresh.select(*columns)), restate=True)
+    run.finish()
+    return {"summary": retag_summary_of(postings, taxonomy)}
 
 
 # SQL statements (DuckDB) of the re-tagging results: the taxonomy applied through a join with

@@ -6,24 +6,23 @@ combinable min-aggregate; ids already stored are removed with a left anti-join o
 new rows are derived with JVM expressions and tagged from the taxonomy. Nothing passes through
 the driver except the one-row run counts inside the plan.
 
-Writing (`run_*`) stages the new postings, tags and run-log row and publishes them with one
-manifest commit, so a stopped run leaves no visible trace and a rerun of a committed run adds
-nothing.
+Writing (`run_*`) puts new postings, tags, rejects and the run-log row in the run's own partitions
+of the stored tables, which show together when the run is finished. The log's counts are observed
+while the rows are written, without another scan. A rerun over the same pages adds nothing.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.taxonomy import load_taxonomy, skills_in
 from ..operators.ids import next_id, unique_ids
 from ..sources import listing_pages as lp
 from ..sources import search_pages as sp
+from ..session import saved
 from ..tables import Tables, conform_postings
-from .store import Store
+from .stored import REJECTS, TAKEN_PAGES, StoredTables
 
 DEFAULT_AS_OF = sp.DEFAULT_AS_OF
 KEYWORD = "all keywords"
@@ -77,19 +76,13 @@ def ingest_search_pages(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
     return new_search_postings(t.search_pages, t.postings, as_of)
 
 
-def search_run_counts(flat: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """One row: total_found, new_added, duplicates, errors for a search-page run.
+def search_counts() -> list[Column]:
+    """found and errors over flattened results.
 
-    Rejected results are not found at all; an accepted result without a url is an error;
-    every other accepted result is either new or a duplicate.
+    Rejected results are not found at all; an accepted result without a url is an error.
     """
-    found = flat.agg(F.count_if(F.col("status") == "ok").alias("total_found"),
-                     F.count_if((F.col("status") == "ok") & F.col("url").isNull()).alias("errors"))
-    added = new_rows.agg(F.count("*").alias("new_added"))
-    both = found.crossJoin(added)
-    return both.select("total_found", "new_added",
-                       (F.col("total_found") - F.col("new_added") - F.col("errors"))
-                       .alias("duplicates"), "errors")
+    ok = F.col("status") == "ok"
+    return [F.count_if(ok).alias("found"), F.count_if(ok & F.col("url").isNull()).alias("errors")]
 
 
 # ---------------------------------------------------------------- listing site
@@ -124,13 +117,9 @@ def ingest_listing_pages(spark: SparkSession, folder: str, as_of: str = DEFAULT_
     return new_listing_postings(t.listing_pages, t.postings, as_of)
 
 
-def listing_run_counts(derived: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """One row of run counts for a listing run: accepted cards are found, never errors."""
-    found = derived.agg(F.count_if(_accepted_card()).alias("total_found"))
-    added = new_rows.agg(F.count("*").alias("new_added"))
-    return found.crossJoin(added).select(
-        "total_found", "new_added", (F.col("total_found") - F.col("new_added")).alias("duplicates"),
-        F.lit(0).cast("bigint").alias("errors"))
+def listing_counts() -> list[Column]:
+    """found and errors over derived cards: accepted cards are found, never errors."""
+    return [F.count_if(_accepted_card()).alias("found"), F.lit(0).cast("bigint").alias("errors")]
 
 
 def listing_card_rejects(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -157,6 +146,11 @@ def tags_for(new_rows: DataFrame, text, taxonomy) -> DataFrame:
             .filter(F.col("skill").isNotNull()))
 
 
+def tagged_text(source: str) -> Column:
+    """The text of a new posting that its ingest tags."""
+    return F.col("description_raw") if source == "adzuna" else F.concat_ws(" ", "skills_raw", "description_raw", "title")
+
+
 def stored_posting_rows(new_rows: DataFrame, source: str) -> DataFrame:
     """New rows widened to the stored schema with column defaults."""
     defaults = {"is_active": F.lit(True), "data_quality_flag": F.lit("clean")}
@@ -185,75 +179,65 @@ def run_rejects(kind: str, pages: DataFrame, flat: DataFrame) -> DataFrame:
     return listing_rejects(flat).select("page_id", "position", "reason")
 
 
-def run_id_for(kind: str, folder: str, as_of: str) -> str:
-    """A stable id for the ingests of one landing folder as of one date; each run adds a number."""
-    return hashlib.sha1(f"{kind}|{folder}|{as_of}".encode()).hexdigest()
+def ingest_job(kind: str, folder: str, as_of: str) -> str:
+    """The name that all ingests of one landing folder as of one date share."""
+    return f"{kind} ingest of {folder} as of {as_of}"
+
+
+def run_log_rows(counts: DataFrame, first_id: int) -> DataFrame:
+    """Run-log rows from (position, run_date, source, found, added, errors), numbered from first_id."""
+    return counts.select(
+        (F.col("position") + first_id).cast("bigint").alias("run_id"), F.col("run_date").cast("date"), "source",
+        F.lit(KEYWORD).alias("keyword"), F.col("found").alias("total_found"), F.col("added").alias("new_added"),
+        (F.col("found") - F.col("added") - F.col("errors")).alias("duplicates"), "errors",
+        F.lit(None).cast("string").alias("notes"))
 
 
-def _run(spark: SparkSession, store: Store, kind: str, pages_folder: str, as_of: str,
+def _run(spark: SparkSession, store: StoredTables, kind: str, pages_folder: str, as_of: str,
          partitions: int | None) -> dict:
     """Ingest the landed pages of a folder that no earlier run has taken.
 
-    The ids of ingested pages are a stored table, published with the run's other rows: pages that
-    land later make the next run, and a page is never taken twice.
+    The ids of ingested pages are a stored table: pages that land later make the next run, and a
+    page is never taken twice.
     """
-    base = store.manifest()
-    run_id = f"{run_id_for(kind, pages_folder, as_of)}:{base['version']}"
-    stored = store.read("postings")
+    run = store.start(ingest_job(kind, pages_folder, as_of))
     t = Tables(spark, pages_folder)
-    pages = t.search_pages if kind == "adzuna" else t.listing_pages
-    taken = f"{kind}_pages"
-    if taken in base["tables"]:
-        pages = pages.join(store.read(taken), "page_id", "left_anti")
+    landed = t.search_pages if kind == "adzuna" else t.listing_pages
+    taken = store.read(TAKEN_PAGES).filter(F.col("source") == kind)
     # The run works on exactly the pages it records, also when more land meanwhile.
-    taken_path = store.stage(taken, pages.select("page_id").distinct())
-    batch = spark.read.parquet(taken_path)
+    batch = run.write(TAKEN_PAGES, landed.join(taken, "page_id", "left_anti").select(
+        F.lit(kind).alias("source"), "page_id").distinct())
     if batch.isEmpty():
-        return {"run_id": run_id, "committed": False, "reason": "no new pages"}
-    pages = pages.join(batch, "page_id", "left_semi")
-    taxonomy = load_taxonomy(t.skill_rules)
+        return {"committed": False, "reason": "no new pages"}
+    pages = landed.join(batch, "page_id", "left_semi")
     # Pages are parsed once; new rows, counts and rejects all read the parsed results.
-    parsed = (sp.flatten_pages(pages, as_of) if kind == "adzuna"
-              else lp.listing_postings(lp.cards_of(pages), as_of))
-    flat = spark.read.parquet(store.stage(f"{kind}_parsed", parsed))
+    found, added = Observation(), Observation()
+    stored = store.read("postings")
     if kind == "adzuna":
+        flat = saved(sp.flatten_pages(pages, as_of).observe(found, *search_counts()), "parsed-pages")
         new_rows = _unseen(search_firsts(flat, as_of), stored).select(*NEW_POSTING_COLUMNS)
-        text = "description_raw"
     else:
-        new_rows = _unseen(listing_firsts(flat), stored).select(*NEW_POSTING_COLUMNS, "experience_raw",
-                                                  "skills_raw")
-        text = F.concat_ws(" ", "skills_raw", "description_raw", "title")
-    # Materialise the new rows once: tags, counts and the snapshot all read this folder.
-    rows_path = store.stage("postings", stored_posting_rows(new_rows, kind))
-    new_stored = spark.read.parquet(rows_path)
-    tags = tags_for(new_stored, text, taxonomy)
-    tag_rows = unique_ids(tags, ["job_id", "pos"], next_id(store.read("posting_tags"), "tag_id"),
-                          "tag_id", partitions).select("tag_id", "job_id", "skill")
-    tags_path = store.stage("posting_tags", tag_rows)
-    counts = (search_run_counts(flat, new_stored) if kind == "adzuna"
-              else listing_run_counts(flat, new_stored))
-    log_row = counts.crossJoin(F.broadcast(next_id(store.read("run_log"), "run_id"))).select(
-        F.col("_base").alias("run_id"), F.lit(as_of).cast("date").alias("run_date"),
-        F.lit(kind).alias("source"), F.lit(KEYWORD).alias("keyword"),
-        F.col("total_found").cast("bigint"), F.col("new_added").cast("bigint"),
-        F.col("duplicates").cast("bigint"), F.col("errors").cast("bigint"),
-        F.lit(None).cast("string").alias("notes"))
-    log_path = store.stage("run_log", log_row.coalesce(1))
-    rejects_path = store.stage(f"{kind}_rejects", run_rejects(kind, pages, flat).withColumn(
-        "run_id", F.lit(run_id)))
-    version = store.publish(base, append={"postings": [rows_path], "posting_tags": [tags_path],
-                                          "run_log": [log_path], taken: [taken_path],
-                                          f"{kind}_rejects": [rejects_path]}, run_id=run_id)
-    return {"run_id": run_id, "committed": True, "version": version}
-
-
-def run_search_ingest(spark: SparkSession, pages_folder: str, store: Store,
+        derived = lp.listing_postings(lp.cards_of(pages), as_of)
+        flat = saved(derived.observe(found, *listing_counts()), "parsed-pages")
+        new_rows = _unseen(listing_firsts(flat), stored).select(*NEW_POSTING_COLUMNS, "experience_raw", "skills_raw")
+    new_stored = run.write("postings", stored_posting_rows(new_rows, kind), observe=added)
+    tags = tags_for(new_stored, tagged_text(kind), load_taxonomy(t.skill_rules))
+    run.write("posting_tags", unique_ids(tags, ["job_id", "pos"], next_id(store.read("posting_tags"), "tag_id"),
+                                         "tag_id", partitions).select("tag_id", "job_id", "skill"))
+    counts = spark.createDataFrame([(0, as_of, kind, found.get["found"], added.get["rows"], found.get["errors"])],
+                                   "position int, run_date string, source string, found bigint, added bigint, errors bigint")
+    run.write("run_log", run_log_rows(counts, next_id(store.read("run_log"), "run_id").first()[0]).coalesce(1))
+    run.write(REJECTS, run_rejects(kind, pages, flat).select(F.lit(kind).alias("source"), "*"))
+    return {"committed": True, "run": run.finish()}
+
+
+def run_search_ingest(spark: SparkSession, pages_folder: str, store: StoredTables,
                       as_of: str = DEFAULT_AS_OF, partitions: int | None = None) -> dict:
     """Ingest all landed search pages of `pages_folder` into `store` as one run."""
     return _run(spark, store, "adzuna", pages_folder, as_of, partitions)
 
 
-def run_listing_ingest(spark: SparkSession, pages_folder: str, store: Store,
+def run_listing_ingest(spark: SparkSession, pages_folder: str, store: StoredTables,
                        as_of: str = DEFAULT_AS_OF, partitions: int | None = None) -> dict:
     """Ingest all landed listing pages of `pages_folder` into `store` as one run."""
     return _run(spark, store, "naukri", pages_folder, as_of, partitions)

@@ -51,10 +51,12 @@ def _training_rows(labelled: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` rows, checkpointed in few partitions.
 
     Fitting reads them on every pass, and each partition sends a gradient of the whole feature space.
+    Rows are chosen by id alone, so that features are made, and moved, for the chosen ones only.
     """
     checkpoint_dir(labelled.sparkSession)
-    chosen = labelled.orderBy(F.xxhash64("job_id"), "job_id").limit(max_rows)
-    return chosen.repartition(max(1, max_rows // 10_000)).checkpoint()
+    chosen = labelled.select("job_id").orderBy(F.xxhash64("job_id"), "job_id").limit(max_rows)
+    rows = labelled.join(F.broadcast(chosen), "job_id", "left_semi")
+    return rows.repartition(max(1, max_rows // 10_000)).checkpoint()
 
 
 def role_classifier_of(postings: DataFrame, num_features: int = 1 << 15, max_rows: int = 50_000,

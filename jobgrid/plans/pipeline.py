@@ -1,9 +1,9 @@
 """The full refresh in the project's order, and a restartable search ingest.
 
 refresh: ingest search pages, ingest listing pages, validate, recover full text, re-tag,
-then report. Every step publishes through the store, so the refresh can stop anywhere and be
+then report. Every step is a run over the stored tables, so the refresh can stop anywhere and be
 run again: ingested pages are not taken again, and the curation steps recompute from the
-current snapshot.
+current rows.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from ..session import scratch_path
 from ..tables import Tables
 from . import curate, ingest
 from .reports import findings_report_of, health_report_of
-from .store import Store
+from .stored import StoredTables
 
 DEFAULT_AS_OF = ingest.DEFAULT_AS_OF
 
 
-def refresh(spark: SparkSession, data_folder: str, store: Store, as_of: str = DEFAULT_AS_OF,
+def refresh(spark: SparkSession, data_folder: str, store: StoredTables, as_of: str = DEFAULT_AS_OF,
             partitions: int | None = None) -> list[dict]:
     """Run every step against `store`; returns one status dict per step."""
     steps = [
@@ -39,12 +39,12 @@ def refresh(spark: SparkSession, data_folder: str, store: Store, as_of: str = DE
 
 
 def refresh_all(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Refresh a new store (under the shared checkpoint folder) from `folder`, then report on it.
+    """Refresh new stored tables (under the shared checkpoint folder) from `folder`, then report on it.
 
     Returns the market findings and the data health in one long table (report, section, item,
     measure, value).
     """
-    store = Store.create(spark, scratch_path(spark, "store"), folder)
+    store = StoredTables.create(spark, scratch_path(spark, "store"), folder)
     refresh(spark, folder, store, as_of)
     postings, tags = store.read("postings"), store.read("posting_tags")
     findings = findings_report_of(postings, tags, Tables(spark, folder).skill_rules)
@@ -53,24 +53,20 @@ def refresh_all(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) ->
         health.select(F.lit("health").alias("report"), "*"))
 
 
-def resume_search_ingest(spark: SparkSession, data_folder: str, store: Store,
+def resume_search_ingest(spark: SparkSession, data_folder: str, store: StoredTables,
                          as_of: str = DEFAULT_AS_OF, partitions: int | None = None) -> DataFrame:
     """Finish (or redo) the search-page run of `data_folder` and return the rows it added.
 
-    A stopped attempt leaves only staged folders that no manifest names, so the run is simply
-    redone; pages already ingested are not taken again. Either way the stored tables end up
-    as after one uninterrupted run, with exactly one run-log row.
+    A stopped attempt leaves only partitions that no reader sees, so the run is simply redone;
+    pages already ingested are not taken again. Either way the stored tables end up as after one
+    uninterrupted run, with exactly one run-log row.
     """
     ingest.run_search_ingest(spark, data_folder, store, as_of, partitions)
-    added = store.added_by_series("postings", ingest.run_id_for("adzuna", data_folder, as_of))
-    if not added:
-        schema = store.read("postings").select(*ingest.NEW_POSTING_COLUMNS).schema
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*added).select(*ingest.NEW_POSTING_COLUMNS)
+    job = ingest.ingest_job("adzuna", data_folder, as_of)
+    return store.read("postings", job).select(*ingest.NEW_POSTING_COLUMNS)
 
 
 def resume_ingest(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Search-page ingest into a new store, run so that it can resume; returns added rows."""
-    store = Store.create(spark, scratch_path(spark, "store"), folder)
-    return resume_search_ingest(spark, folder, store, as_of).select(
-        *[F.col(c) for c in ingest.NEW_POSTING_COLUMNS])
+    """Search-page ingest into new stored tables, run so that it can resume; returns added rows."""
+    store = StoredTables.create(spark, scratch_path(spark, "store"), folder)
+    return resume_search_ingest(spark, folder, store, as_of)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from ..functions.rules import NOT_ANALYST, posting_id, role_category
 from ..sources import listing_pages as lp
 from ..sources import search_pages as sp
+from ..session import saved
 from ..tables import Tables
 from .postings import sql_role
-from .store import Store
+from .stored import StoredTables
 
 DEFAULT_AS_OF = sp.DEFAULT_AS_OF
 
@@ -113,15 +114,15 @@ def refresh_active_flags(spark: SparkSession, folder: str, as_of: str = DEFAULT_
     return flagged.select("job_id", "last_seen", "is_active")
 
 
-def run_refresh_active_flags(spark: SparkSession, store: Store, pages_folder: str,
+def run_refresh_active_flags(spark: SparkSession, store: StoredTables, pages_folder: str,
                              as_of: str = DEFAULT_AS_OF) -> dict:
-    """Publish postings with fresh active flags; reports how many changed either way."""
-    base, stored, t = store.manifest(), store.read("postings"), Tables(spark, pages_folder)
+    """Restate postings with fresh active flags; reports how many changed either way."""
+    run, stored, t = store.start("refresh active flags"), store.read("postings"), Tables(spark, pages_folder)
     flagged = active_flags(stored.withColumn("_before", F.col("is_active")),
                            sightings(t.search_pages, t.listing_pages), as_of)
-    staged = spark.read.parquet(store.stage("active_flags", flagged))
-    snapshot = store.stage("postings", staged.select(*stored.columns))
-    version = store.publish(base, replace={"postings": [snapshot]})
+    staged = saved(flagged, "active-flags")
+    run.write("postings", staged.select(*stored.columns), restate=True)
+    run.finish()
     before, now = F.coalesce("_before", F.lit(False)), F.coalesce("is_active", F.lit(False))
     changed = staged.agg(F.count_if(before & ~now).alias("inactive"), F.count_if(~before & now).alias("active")).first()
-    return {"version": version, "became_inactive": changed.inactive, "active_again": changed.active}
+    return {"became_inactive": changed.inactive, "active_again": changed.active}

@@ -1,48 +1,50 @@
 """Streaming ingest and live counts over landed pages.
 
-Sources are file streams over landing folders (new Parquet files are new micro-batches). Sinks
-go through the snapshot store inside `foreachBatch`: every micro-batch is published with the
-run id `<job>@<checkpoint>:<batch id>`, and a batch that is already committed is skipped, so a restart
-that replays a batch from the checkpoint neither loses nor repeats rows.
-
-Earliest-arrival semantics hold for any arrival order: each micro-batch upserts, per job_id,
-the earliest (fetched_at, page_id, position) arrival seen so far; the published table is read
-back with a combinable min-aggregate per job_id.
+Sources are file streams over landing folders: new Parquet files are new micro-batches. A batch
+reads its own rows only. What earlier batches brought is kept as keyed state: the place of each
+posting's first arrival so far. A batch appends to a changes table the postings that are new or
+turn out to have arrived earlier, so any order of files leads to the result of one batch job.
+
+A restart may append the rows of one batch again. Readers of a changes table take each posting's
+earliest arrival (or each count's highest value), which repeated rows don't alter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
+from .._ship import ship_by_value
 from ..functions.taxonomy import load_taxonomy, skills_in
 from ..operators.ids import next_id, unique_ids
 from ..plans.ingest import NEW_POSTING_COLUMNS, stored_posting_rows, tags_for
-from ..plans.store import Store
-from ..session import scratch_path
+from ..plans.stored import STREAMED, StoredTables
+from ..session import saved, scratch_path
 from ..sources import search_pages as sp
 from ..sources.detail_pages import gate_texts, page_texts
 from ..tables import Tables, read_table, table_path
 
-DEFAULT_AS_OF = sp.DEFAULT_AS_OF
-ARRIVAL_PAYLOAD = ["title", "company", "location", "description", "url", "date_posted",
-                   "salary_min_annual", "salary_max_annual"]
-
-
-def stream_series(job: str, checkpoint: str) -> str:
-    """The name of one stream's commits: a stream is known by its checkpoint folder."""
-    return f"{job}@{checkpoint}"
+ship_by_value()
 
-
-def _schema_of(spark: SparkSession, landing: str, pattern: str):
-    return spark.read.option("pathGlobFilter", pattern).parquet(landing).schema
+DEFAULT_AS_OF = sp.DEFAULT_AS_OF
+PLACE = "fetched_at timestamp_ntz, page_id bigint, position int"
+ARRIVAL = (f"{PLACE}, title string, company string, location string, description string, url string, "
+           "date_posted string, salary_min_annual double, salary_max_annual double")
+_ARRIVAL_NAMES = [column.split()[0] for column in ARRIVAL.split(", ")]
+CHANGES = f"job_id string, {ARRIVAL}, is_new boolean, batch_id bigint"
+_CURATED = ["description_full", "data_quality_flag", "is_active"]  # columns that later jobs fill
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def landing_stream(spark: SparkSession, landing: str, pattern: str, schema=None,
                    max_files: int | None = None) -> DataFrame:
     """File stream of the Parquet files under `landing` whose names match `pattern`."""
-    reader = spark.readStream.schema(schema or _schema_of(spark, landing, pattern)).option(
-        "pathGlobFilter", pattern)
+    schema = schema or spark.read.option("pathGlobFilter", pattern).parquet(landing).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing)
@@ -55,222 +57,199 @@ def _table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(f"{table_path(folder, table)[:-1]}[t]")
 
 
-def _arrivals(flat: DataFrame) -> DataFrame:
-    """(job_id, arrival struct) for accepted results with a url."""
-    ok = flat.filter((F.col("status") == "ok") & F.col("url").isNotNull())
-    keyed = ok.withColumn("job_id", sp.posting_id("title", "company", "url"))
-    return keyed.select("job_id", F.struct("fetched_at", "page_id", "position", *ARRIVAL_PAYLOAD)
-                        .alias("arrival"))
-
-
-def _earliest(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("job_id").agg(F.min("arrival").alias("arrival"))
-
-
-def earliest_from_store(store: Store, table: str) -> DataFrame:
-    return _earliest(store.read(table))
-
-
-class _EarliestSink:
-    """foreachBatch body: upsert the earliest arrival per job_id, once per batch id."""
-
-    def __init__(self, store: Store, table: str, job: str, stored_ids: DataFrame | None,
-                 as_of: str):
-        self.store, self.table, self.job = store, table, job
-        self.stored_ids, self.as_of = stored_ids, as_of
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_id = f"{self.job}:{batch_id}"
-        base = self.store.manifest()
-        if run_id in base["runs"]:
-            return
-        firsts = _earliest(_arrivals(batch))
-        if self.stored_ids is not None:
-            firsts = firsts.join(self.stored_ids, "job_id", "left_anti")
-        if self.table in base["tables"]:
-            # Only the batch's keys are looked up in the published arrivals.
-            mine = self.store.read(self.table).join(firsts.select("job_id"), "job_id",
-                                                    "left_semi")
-            known = _earliest(mine).select("job_id", F.col("arrival").alias("known"))
-            staged = firsts.join(known, "job_id", "left")
-            upserts = staged.filter(F.col("known").isNull() | (F.col("arrival") < F.col("known")))
-            new_ids = staged.filter(F.col("known").isNull())
-        else:
-            upserts = firsts.withColumn("known", F.lit(None))
-            new_ids = upserts
-        part = self.store.stage(self.table, upserts.select("job_id", "arrival"))
-        new_added = self.store.spark.read.parquet(part).join(
-            new_ids.select("job_id"), "job_id", "left_semi").count()
-        log = self.store.spark.createDataFrame(
-            [(batch_id, new_added)], "batch_id long, new_added long").select(
-            F.lit(run_id).alias("run"), "batch_id", "new_added",
-            F.lit(self.as_of).cast("date").alias("run_date"))
-        log_part = self.store.stage(f"{self.table}_log", log)
-        self.store.publish(base, append={self.table: [part], f"{self.table}_log": [log_part]},
-                           run_id=run_id)
-
-
-def start_search_ingest_stream(spark: SparkSession, pages: DataFrame, store: Store,
-                               stored_postings: DataFrame, checkpoint: str,
-                               as_of: str = DEFAULT_AS_OF, available_now: bool = True):
-    """Start the streaming ingest of a stream of search pages (see `landing_stream`)."""
-    flat = sp.flatten_pages(pages, as_of)
-    sink = _EarliestSink(store, "stream_arrivals", stream_series("search-ingest", checkpoint),
-                         stored_postings.select("job_id"), as_of)
-    writer = flat.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
-    return writer.start()
-
-
-def streamed_postings(store: Store, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """New postings of the streaming ingest so far: earliest arrival per job_id, derived."""
-    firsts = earliest_from_store(store, "stream_arrivals").select("job_id", "arrival.*")
-    return sp.api_postings(firsts, as_of).select(*NEW_POSTING_COLUMNS)
-
-
-def streamed_tags(store: Store, taxonomy, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Tags of the streamed postings, from their earliest-arrival description."""
-    rows = stored_posting_rows(streamed_postings(store, as_of), "adzuna")
-    return tags_for(rows, "description_raw", taxonomy).select("job_id", "skill")
-
-
-def append_streamed(store: Store, taxonomy, as_of: str = DEFAULT_AS_OF) -> int:
-    """Append the streamed postings that are not stored yet, and their tags, in one commit.
-
-    Run it as often as wanted: a posting and its tags are appended once. A stored posting keeps its
-    values when an earlier arrival of it lands afterwards. Returns the store's new version.
+def _start(changes: DataFrame, mode: str, table: str, columns: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append each micro-batch of `changes` to the Parquet table at `table`, in few files."""
+    spark = changes.sparkSession
+    # A stream that brings nothing still leaves a table to read.
+    spark.createDataFrame([], columns).write.mode("append").parquet(table)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance").write.mode("append").parquet(table)
+
+    writer = changes.writeStream.outputMode(mode).foreachBatch(append).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    # A query takes the state store that the session names when it starts.
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
+# ---------------------------------------------------------------- first arrivals
+
+
+class _FirstArrivals(StatefulProcessor):
+    """Per posting, pass on an arrival that lies before all earlier ones and remember its place."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", PLACE)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        best = min(rows, key=lambda r: (r.fetched_at, r.page_id, r.position))
+        place = (best.fetched_at, best.page_id, best.position)
+        is_new = not self.first.exists()
+        if is_new or place < tuple(self.first.get()):
+            self.first.update(place)
+            yield Row(**best.asDict(), is_new=is_new)
+
+    def close(self) -> None:
+        pass
+
+
+def start_search_ingest_stream(pages: DataFrame, changes: str, checkpoint: str, as_of: str = DEFAULT_AS_OF,
+                               available_now: bool = True) -> StreamingQuery:
+    """Start the streaming ingest of a stream of search pages (see `landing_stream`).
+
+    First arrivals go to the changes table at the path `changes`; several streams may share it.
     """
-    base = store.manifest()
-    new = streamed_postings(store, as_of).join(store.read("postings").select("job_id"), "job_id", "left_anti")
-    rows = store.stage("postings", stored_posting_rows(new, "adzuna"))
-    tags = tags_for(store.spark.read.parquet(rows), "description_raw", taxonomy)
-    numbered = unique_ids(tags, ["job_id", "pos"], next_id(store.read("posting_tags"), "tag_id"), "tag_id", None)
-    tag_rows = store.stage("posting_tags", numbered.select("tag_id", "job_id", "skill"))
-    return store.publish(base, append={"postings": [rows], "posting_tags": [tag_rows]})
+    ok = sp.arrivals(pages, as_of).select("job_id", *_ARRIVAL_NAMES)
+    found = ok.groupBy("job_id").transformWithState(_FirstArrivals(), f"job_id string, {ARRIVAL}, is_new boolean",
+                                                    "Update", "None")
+    return _start(found, "update", changes, CHANGES, checkpoint, available_now)
+
 
+def first_arrivals_in(spark: SparkSession, changes: str) -> DataFrame:
+    """The earliest arrival of every posting in a changes table."""
+    return sp.first_arrivals(spark.read.schema(CHANGES).parquet(changes).drop("is_new", "batch_id")).drop("arrivals")
 
-def stream_ingest_search_pages(spark: SparkSession, folder: str,
-                               as_of: str = DEFAULT_AS_OF) -> DataFrame:
+
+def streamed_postings(spark: SparkSession, changes: str, stored: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Postings of the streaming ingest so far whose ids are not among `stored`, with derived columns."""
+    new = first_arrivals_in(spark, changes).join(stored.select("job_id"), "job_id", "left_anti")
+    return sp.api_postings(new, as_of).select(*NEW_POSTING_COLUMNS)
+
+
+def batch_counts(spark: SparkSession, changes: str, stored: DataFrame) -> DataFrame:
+    """(batch_id, new_added): postings that each micro-batch brought first and `stored` lacks."""
+    first = (spark.read.schema(CHANGES).parquet(changes).filter("is_new").groupBy("job_id")
+             .agg(F.min("batch_id").alias("batch_id")))
+    return first.join(stored.select("job_id"), "job_id", "left_anti").groupBy("batch_id").agg(
+        F.count("*").alias("new_added"))
+
+
+def append_streamed(store: StoredTables, changes: str, taxonomy, as_of: str = DEFAULT_AS_OF) -> int:
+    """Bring the stored postings and tags up to date with a stream, as one run; returns its number.
+
+    Run it as often as wanted. New postings and their tags are appended once. A posting that came
+    from a stream, and has since turned out to have arrived earlier, takes the values and tags of
+    that arrival; its flag, full text and activity stay. Other stored postings never change.
+    """
+    run, spark = store.start("append streamed postings"), store.spark
+    postings, tags, streamed = store.read("postings"), store.read("posting_tags"), store.read(STREAMED)
+    others = postings.join(streamed, "job_id", "left_anti")
+    was = streamed.select("job_id", F.struct("fetched_at", "page_id", "position").alias("was"))
+    is_earlier = F.col("was").isNull() | (F.struct("fetched_at", "page_id", "position") < F.col("was"))
+    # Postings to store: new ones, and those with an earlier arrival than the stored one.
+    fresh = saved(first_arrivals_in(spark, changes).join(others, "job_id", "left_anti").join(was, "job_id", "left")
+                  .filter(is_earlier), "streamed")
+    moved = fresh.filter("was IS NOT NULL").select("job_id")
+    rows = stored_posting_rows(sp.api_postings(fresh, as_of).select(*NEW_POSTING_COLUMNS), "adzuna")
+    numbered = unique_ids(tags_for(rows, "description_raw", taxonomy), ["job_id", "pos"],
+                          next_id(tags, "tag_id"), "tag_id").select("tag_id", "job_id", "skill")
+    restate = not moved.isEmpty()
+    if restate:
+        old = postings.join(moved, "job_id", "left_semi").select("job_id", F.struct(*_CURATED).alias("_old"))
+        rows = (rows.join(old, "job_id", "left")
+                .withColumns({c: F.coalesce(f"_old.{c}", c) for c in _CURATED}).drop("_old")
+                .unionByName(postings.join(moved, "job_id", "left_anti")))
+        numbered = numbered.unionByName(tags.join(moved, "job_id", "left_anti"))
+    run.write("postings", rows, restate)
+    run.write("posting_tags", numbered, restate)
+    places = fresh.select("job_id", "fetched_at", "page_id", "position")
+    run.write(STREAMED, streamed.join(moved, "job_id", "left_anti").unionByName(places), restate=True)
+    run.write("stream_batches", batch_counts(spark, changes, others), restate=True)
+    return run.finish()
+
+
+def _run_to_end(spark: SparkSession, folder: str, as_of: str) -> str:
+    """Stream the folder's search pages to the end; returns the path of the changes table."""
+    changes = scratch_path(spark, "stream-changes")
+    pages = _table_stream(spark, folder, "search_pages")
+    start_search_ingest_stream(pages, changes, scratch_path(spark, "stream-ckpt"), as_of).awaitTermination()
+    return changes
+
+
+def stream_ingest_search_pages(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Streaming ingest of the folder's search pages, run to completion; the new postings.
 
-    They and their tags are also appended to the tables of a new store that starts from the folder.
+    They and their tags are also appended to new stored tables that start from the folder.
     """
-    store = Store.create(spark, scratch_path(spark, "stream-store"), folder)
-    t = Tables(spark, folder)
-    q = start_search_ingest_stream(spark, _table_stream(spark, folder, "search_pages"), store,
-                                   t.postings, scratch_path(spark, "stream-ckpt"), as_of)
-    q.awaitTermination()
-    if "stream_arrivals" not in store.manifest()["tables"]:
-        return t.postings.limit(0).select(*NEW_POSTING_COLUMNS)
-    append_streamed(store, load_taxonomy(t.skill_rules), as_of)
-    return streamed_postings(store, as_of)
+    store = StoredTables.create(spark, scratch_path(spark, "stored"), folder)
+    changes, t = _run_to_end(spark, folder, as_of), Tables(spark, folder)
+    append_streamed(store, changes, load_taxonomy(t.skill_rules), as_of)
+    return streamed_postings(spark, changes, t.postings, as_of)
 
 
 # ---------------------------------------------------------------- live skill counts
 
 
-def stream_top_skills(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Distinct landed postings per skill, from a stream of search pages run to completion."""
-    store = Store(spark, scratch_path(spark, "stream-store"))
-    pages = _table_stream(spark, folder, "search_pages")
-    checkpoint = scratch_path(spark, "stream-ckpt")
-    sink = _EarliestSink(store, "stream_arrivals", stream_series("top-skills", checkpoint), None, as_of)
-    q = (sp.flatten_pages(pages, as_of).writeStream.foreachBatch(sink)
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    taxonomy = load_taxonomy(Tables(spark, folder).skill_rules)
-    return live_skill_counts(store, taxonomy)
-
-
-def live_skill_counts(store: Store, taxonomy) -> DataFrame:
-    firsts = earliest_from_store(store, "stream_arrivals").select(
-        "job_id", F.col("arrival.description").alias("description"))
+def live_skill_counts(firsts: DataFrame, taxonomy) -> DataFrame:
+    """Postings per skill, tagged from the description of each posting's first arrival."""
     tags = (firsts.select("job_id", skills_in("description", taxonomy).alias("skills"))
-            .select("job_id", F.explode_outer("skills").alias("skill"))
-            .filter(F.col("skill").isNotNull()))
+            .select("job_id", F.explode_outer("skills").alias("skill")).filter(F.col("skill").isNotNull()))
     return tags.groupBy("skill").agg(F.count("*").alias("postings"))
 
 
-# ---------------------------------------------------------------- fetch outcomes
-
-
-class _SnapshotSink:
-    """foreachBatch body for complete-mode aggregates: publish the latest full result."""
+def stream_top_skills(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct landed postings per skill, from a stream of search pages run to completion."""
+    firsts = first_arrivals_in(spark, _run_to_end(spark, folder, as_of))
+    return live_skill_counts(firsts, load_taxonomy(Tables(spark, folder).skill_rules))
 
-    def __init__(self, store: Store, table: str, job: str):
-        self.store, self.table, self.job = store, table, job
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_id = f"{self.job}:{batch_id}"
-        base = self.store.manifest()
-        if run_id in base["runs"]:
-            return
-        part = self.store.stage(self.table, batch)
-        self.store.publish(base, replace={self.table: [part]}, run_id=run_id)
+# ---------------------------------------------------------------- fetch outcomes
 
 
-def start_fetch_outcome_stream(spark: SparkSession, detail: DataFrame, store: Store,
-                               checkpoint: str, available_now: bool = True):
-    """Running outcome counts of a stream of detail responses."""
+def start_fetch_outcome_stream(detail: DataFrame, counts: str, checkpoint: str,
+                               available_now: bool = True) -> StreamingQuery:
+    """Running outcome counts of a stream of detail responses, appended to the table at `counts`."""
     gated = gate_texts(page_texts(detail))
     outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.col("reason"))
-    counts = gated.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("fetches"))
-    writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(_SnapshotSink(store, "fetch_outcomes", stream_series("fetch-outcomes", checkpoint)))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
-    return writer.start()
+    running = gated.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("fetches"))
+    return _start(running, "update", counts, "outcome string, fetches bigint, batch_id bigint", checkpoint, available_now)
 
 
 def outcome_shares(counts: DataFrame) -> DataFrame:
-    total = counts.agg(F.sum("fetches").alias("_all"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select("outcome", "fetches",
-                    (F.lit(100.0) * F.col("fetches") / F.col("_all")).alias("share")))
+    """Current fetches per outcome with their share; a running count only grows, so the highest is current."""
+    now = counts.groupBy("outcome").agg(F.max("fetches").alias("fetches"))
+    return (now.crossJoin(F.broadcast(now.agg(F.sum("fetches").alias("_all"))))
+            .select("outcome", "fetches", (F.lit(100.0) * F.col("fetches") / F.col("_all")).alias("share")))
 
 
 def stream_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch outcome counts from a stream of detail responses run to completion."""
-    store = Store(spark, scratch_path(spark, "stream-store"))
-    q = start_fetch_outcome_stream(spark, _table_stream(spark, folder, "detail_pages"), store,
-                                   scratch_path(spark, "stream-ckpt"))
-    q.awaitTermination()
-    return outcome_shares(store.read("fetch_outcomes"))
+    counts = scratch_path(spark, "stream-counts")
+    start_fetch_outcome_stream(_table_stream(spark, folder, "detail_pages"), counts,
+                               scratch_path(spark, "stream-ckpt")).awaitTermination()
+    return outcome_shares(spark.read.parquet(counts))
 
 
 # ---------------------------------------------------------------- daily postings
 
 
-def start_daily_postings_stream(spark: SparkSession, pages: DataFrame, store: Store, checkpoint: str,
-                                as_of: str = DEFAULT_AS_OF, lateness: str = "7 days"):
-    """Keep the earliest arrival of each posting from a stream of search pages.
+def start_daily_postings_stream(pages: DataFrame, arrivals: str, checkpoint: str, as_of: str = DEFAULT_AS_OF,
+                                lateness: str = "7 days", available_now: bool = True) -> StreamingQuery:
+    """Append the timely arrivals of a stream of search pages to the table at `arrivals`.
 
     A page is late when it was fetched more than `lateness` before the latest page of an earlier
     micro-batch; its results are dropped. How old a posting is plays no part.
     """
-    timely = (sp.flatten_pages(pages, as_of).withColumn("arrived_at", F.col("fetched_at").cast("timestamp"))
-              .withWatermark("arrived_at", lateness)
-              .dropDuplicatesWithinWatermark(["page_id", "position"]))
-    sink = _EarliestSink(store, "daily_arrivals", stream_series("daily-postings", checkpoint), None, as_of)
-    return (timely.writeStream.outputMode("append").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    timely = (sp.arrivals(pages, as_of).withColumn("arrived_at", F.col("fetched_at").cast("timestamp"))
+              .withWatermark("arrived_at", lateness).dropDuplicatesWithinWatermark(["page_id", "position"]))
+    rows = timely.selectExpr("job_id", *_ARRIVAL_NAMES, "cast(null AS boolean) AS is_new")
+    return _start(rows, "append", arrivals, CHANGES, checkpoint, available_now)
 
 
-def daily_postings(store: Store) -> DataFrame:
+def daily_postings(firsts: DataFrame) -> DataFrame:
     """Distinct postings per posting day so far, open days included."""
-    posted = F.try_to_date(F.col("arrival.date_posted"), "yyyy-MM-dd")
-    return (earliest_from_store(store, "daily_arrivals").select(posted.alias("day"))
-            .filter(F.col("day").isNotNull()).groupBy("day").agg(F.count("*").alias("postings")))
+    return (firsts.select(F.try_to_date("date_posted", "yyyy-MM-dd").alias("day")).filter(F.col("day").isNotNull())
+            .groupBy("day").agg(F.count("*").alias("postings")))
 
 
 def stream_daily_postings(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Postings per posting day from a stream of search pages run to completion."""
-    store = Store(spark, scratch_path(spark, "stream-store"))
-    start_daily_postings_stream(spark, _table_stream(spark, folder, "search_pages"), store,
+    arrivals = scratch_path(spark, "stream-arrivals")
+    start_daily_postings_stream(_table_stream(spark, folder, "search_pages"), arrivals,
                                 scratch_path(spark, "stream-ckpt"), as_of).awaitTermination()
-    if "daily_arrivals" not in store.manifest()["tables"]:
-        return spark.createDataFrame([], "day date, postings bigint")
-    return daily_postings(store)
+    return daily_postings(first_arrivals_in(spark, arrivals))

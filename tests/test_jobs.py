@@ -11,9 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jobgrid.functions.taxonomy import load_taxonomy
 from jobgrid.functions.text import ustrip
 from jobgrid.plans import curate, duplicates, ingest, learn, pipeline, postings, sketches, skills
-from jobgrid.plans.store import Store
+from jobgrid.plans.stored import StoredTables
 from jobgrid.streaming import jobs as streams
 from jobgrid.tables import Tables
 from tests.conftest import rows_of
@@ -27,7 +28,7 @@ def new_root() -> str:
 
 
 def test_ingest_twice_adds_nothing_and_counts_sum(spark, small):
-    store = Store.create(spark, os.path.join(new_root(), "store"), small)
+    store = StoredTables.create(spark, os.path.join(new_root(), "store"), small)
     before = store.read("postings").count()
     expected = ingest.ingest_search_pages(spark, small).count()
     first = ingest.run_search_ingest(spark, small, store, partitions=4)
@@ -41,25 +42,25 @@ def test_ingest_twice_adds_nothing_and_counts_sum(spark, small):
     assert r["new_added"] == expected
     tags = store.read("posting_tags")
     assert tags.select("tag_id").distinct().count() == tags.count()
-    rejects = store.read("adzuna_rejects")
+    rejects = store.read("rejects").filter("source = 'adzuna'")
     flat = ingest.sp.flatten_search_pages(spark, small)
     assert rejects.filter("reason = 'rejected result'").count() == flat.filter(
         "status = 'rejected'").count()
     assert rejects.filter("reason = 'null url'").count() == r["errors"]
     listing = ingest.run_listing_ingest(spark, small, store, partitions=4)
     assert listing["committed"]
-    assert store.read("naukri_rejects").count() == ingest.listing_card_rejects(spark, small).count()
+    assert store.read("rejects").filter("source = 'naukri'").count() == ingest.listing_card_rejects(spark, small).count()
     assert ingest.run_listing_ingest(spark, small, store, partitions=4)["committed"] is False
     ids = store.read("postings").select("job_id")
     assert ids.distinct().count() == ids.count()
 
 
 def test_resume_after_stop_equals_clean_run(spark, small):
-    clean = Store.create(spark, os.path.join(new_root(), "store"), small)
+    clean = StoredTables.create(spark, os.path.join(new_root(), "store"), small)
     ingest.run_search_ingest(spark, small, clean, partitions=4)
-    stopped = Store.create(spark, os.path.join(new_root(), "store"), small)
-    # A stopped attempt: postings staged, nothing published.
-    stopped.stage("postings", ingest.ingest_search_pages(spark, small))
+    stopped = StoredTables.create(spark, os.path.join(new_root(), "store"), small)
+    # A stopped attempt: rows are written, but the run isn't finished.
+    stopped.start("search ingest").write("postings", ingest.ingest_search_pages(spark, small))
     assert stopped.read("postings").count() == clean.read("postings").count() - \
         ingest.ingest_search_pages(spark, small).count()
     added = pipeline.resume_search_ingest(spark, small, stopped, partitions=4)
@@ -81,7 +82,9 @@ def test_stream_ingest_any_split_and_restart(spark, small):
     # Land the pages in three files, latest first, so earlier arrivals come later.
     chunks = [ordered[i::3] for i in range(3)]
     schema = pages.schema
-    store = Store(spark, os.path.join(new_root(), "store"))
+    changes = os.path.join(new_root(), "changes")
+    store = StoredTables.create(spark, os.path.join(new_root(), "store"), small)
+    taxonomy = load_taxonomy(Tables(spark, small).skill_rules)
     ckpt = os.path.join(new_root(), "ckpt")
     os.makedirs(landing)
     for i, chunk in enumerate(chunks):
@@ -90,13 +93,20 @@ def test_stream_ingest_any_split_and_restart(spark, small):
             os.path.join(landing, f"search_pages-{i}.parquet"), index=False,
             coerce_timestamps="us")
         stream = streams.landing_stream(spark, landing, "search_pages-*", schema, max_files=1)
-        q = streams.start_search_ingest_stream(spark, stream, store, Tables(spark, small).postings,
-                                               ckpt)
-        q.awaitTermination()
-    got = streams.streamed_postings(store)
-    assert rows_of(got) == rows_of(ingest.ingest_search_pages(spark, small))
-    logs = store.read("stream_arrivals_log").agg(F.sum("new_added")).first()[0]
-    assert logs == got.count()
+        streams.start_search_ingest_stream(stream, changes, ckpt).awaitTermination()
+        # The stored tables follow: postings that turn out to have arrived earlier are corrected.
+        streams.append_streamed(store, changes, taxonomy)
+    stored = Tables(spark, small).postings
+    got = streams.streamed_postings(spark, changes, stored)
+    expected = rows_of(ingest.ingest_search_pages(spark, small))
+    assert rows_of(got) == expected
+    added = store.read("postings").join(stored, "job_id", "left_anti")
+    assert rows_of(added.select(*ingest.NEW_POSTING_COLUMNS)) == expected
+    assert store.read("stream_batches").agg(F.sum("new_added")).first()[0] == len(expected)
+    tags = store.read("posting_tags").join(added, "job_id", "left_semi").select("job_id", "skill")
+    once = StoredTables.create(spark, os.path.join(new_root(), "store"), small)
+    ingest.run_search_ingest(spark, small, once)
+    assert rows_of(tags) == rows_of(once.read("posting_tags").join(added, "job_id", "left_semi").select("job_id", "skill"))
 
 
 def test_stream_outcomes_and_skills_match_batch(spark, small):

@@ -13,7 +13,7 @@ from jobgrid.functions.taxonomy import load_taxonomy
 from jobgrid.operators.minhash import near_duplicate_pairs
 from jobgrid.operators.pagerank import weighted_pagerank
 from jobgrid.plans import curate, ingest, pipeline
-from jobgrid.plans.store import Store
+from jobgrid.plans.stored import StoredTables
 from jobgrid.sources import html_text, search_pages
 from jobgrid.streaming import jobs as streams
 from jobgrid.tables import Tables
@@ -39,48 +39,70 @@ def test_pages_that_land_later_are_ingested(spark, small, root):
     pages = Tables(spark, small).search_pages
     cut = pages.agg(F.expr("percentile_approx(page_id, 0.5)")).first()[0]
     folder = landed(spark, root, small, pages.filter(F.col("page_id") <= cut))
-    store = Store.create(spark, os.path.join(root, "store"), small)
+    store = StoredTables.create(spark, os.path.join(root, "store"), small)
     assert ingest.run_search_ingest(spark, folder, store)["committed"]
     landed(spark, root, small, pages.filter(F.col("page_id") > cut))
     assert ingest.run_search_ingest(spark, folder, store)["committed"]
     assert not ingest.run_search_ingest(spark, folder, store)["committed"]
-    once = Store.create(spark, os.path.join(root, "once"), small)
+    once = StoredTables.create(spark, os.path.join(root, "once"), small)
     ingest.run_search_ingest(spark, small, once)
     ids = [sorted(r.job_id for r in s.read("postings").select("job_id").collect()) for s in (store, once)]
     assert ids[0] == ids[1]
-    assert len(store.manifest()["runs"]) == 1
+    assert store.runs().filter("job LIKE 'adzuna ingest%'").count() == 2
 
 
 def test_a_listing_run_parses_its_pages_once(spark, tiny, root, monkeypatch):
     parsed = []
     cards_of = ingest.lp.cards_of
     monkeypatch.setattr(ingest.lp, "cards_of", lambda pages: parsed.append(1) or cards_of(pages))
-    store = Store.create(spark, os.path.join(root, "store"), tiny)
+    store = StoredTables.create(spark, os.path.join(root, "store"), tiny)
     assert ingest.run_listing_ingest(spark, tiny, store)["committed"] and len(parsed) == 1
-    rejects = store.read("naukri_rejects").select("page_id", "position", "reason")
+    rejects = store.read("rejects").select("page_id", "position", "reason")
     assert rows_of(rejects) == rows_of(ingest.listing_card_rejects(spark, tiny).select("page_id", "position", "reason"))
 
 
-def test_two_streams_share_a_store(spark, small, root):
+def test_two_streams_share_stored_tables(spark, small, root):
     t = Tables(spark, small)
-    store = Store.create(spark, os.path.join(root, "store"), small)
-    taxonomy = load_taxonomy(t.skill_rules)
+    store = StoredTables.create(spark, os.path.join(root, "store"), small)
+    taxonomy, changes = load_taxonomy(t.skill_rules), os.path.join(root, "changes")
     for i in range(2):
         landing = os.path.join(root, f"land{i}")
         os.makedirs(landing)
         part = landed(spark, landing, small, t.search_pages.filter(F.col("page_id") % 2 == i))
         stream = streams._table_stream(spark, part, "search_pages")
-        streams.start_search_ingest_stream(spark, stream, store, t.postings, os.path.join(root, f"ckpt{i}")).awaitTermination()
-        streams.append_streamed(store, taxonomy)
-    streams.append_streamed(store, taxonomy)  # nothing is left to append
-    new = store.read("postings").join(t.postings, "job_id", "left_anti").select("job_id")
-    assert rows_of(new) == rows_of(streams.streamed_postings(store).select("job_id"))
+        streams.start_search_ingest_stream(stream, changes, os.path.join(root, f"ckpt{i}")).awaitTermination()
+        streams.append_streamed(store, changes, taxonomy)
+    streams.append_streamed(store, changes, taxonomy)  # nothing is left to append
+    new = store.read("postings").join(t.postings, "job_id", "left_anti")
+    assert rows_of(new.select(*ingest.NEW_POSTING_COLUMNS)) == rows_of(ingest.ingest_search_pages(spark, small))
     tags = store.read("posting_tags")
     assert tags.select("tag_id").distinct().count() == tags.count()
-    added = tags.join(new, "job_id").select("job_id", "skill")
+    added = tags.join(new, "job_id", "left_semi").select("job_id", "skill")
     assert added.count() == added.distinct().count() > 0
-    got = {r.job_id for r in streams.streamed_postings(store).select("job_id").collect()}
-    assert got == {r.job_id for r in ingest.ingest_search_pages(spark, small).select("job_id").collect()}
+
+
+def test_a_run_shows_when_it_is_finished_and_can_be_replaced(spark, root):
+    store = StoredTables.create(spark, os.path.join(root, "store"))
+
+    def run(names, replaces=None, restate=False, finish=True):
+        this = store.start("load", replaces)
+        this.write("posting_tags", spark.createDataFrame([(1, n, "SQL") for n in names], "tag_id bigint, job_id string, skill string"), restate)
+        return this.finish() if finish else None
+
+    def stored():
+        return sorted(r.job_id for r in store.read("posting_tags").collect())
+
+    first = run("ab")
+    run("xyz", finish=False)
+    assert stored() == ["a", "b"]
+    before = store.read("posting_tags")
+    run("c")
+    run("d", replaces=first)
+    assert stored() == ["c", "d"] and before.count() == 2
+    run("e", restate=True)
+    run("f")
+    assert stored() == ["e", "f"]
+    assert sorted(r.job_id for r in store.read("posting_tags", "load").collect()) == ["c", "d", "e", "f"]
 
 
 def test_daily_postings_count_every_dated_posting(spark, tiny):
@@ -132,7 +154,7 @@ def test_pagerank_with_unlinked_nodes(spark):
 
 
 def test_refresh_reports_and_second_run(spark, tiny, root):
-    store = Store.create(spark, os.path.join(root, "store"), tiny)
+    store = StoredTables.create(spark, os.path.join(root, "store"), tiny)
     steps = {s["step"]: s for s in pipeline.refresh(spark, tiny, store)}
     postings, tags = store.read("postings"), store.read("posting_tags")
     assert sum(r.postings for r in steps["validate"]["flags"].collect()) == postings.count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobgrid.operators.cohort import analyst_cohort, cohort_tags
 from jobgrid.plans import companies, skill_path, sourcing
-from jobgrid.plans.store import Store
+from jobgrid.plans.stored import StoredTables
 from jobgrid.tables import Tables
 
 from .conftest import rows_of
@@ -33,7 +33,7 @@ def test_active_flags_turn_after_thirty_days(spark):
 
 
 def test_upkeep_jobs_settle(spark, tiny):
-    store = Store.create(spark, os.path.join(tempfile.mkdtemp(prefix="run-upkeep-"), "store"), tiny)
+    store = StoredTables.create(spark, os.path.join(tempfile.mkdtemp(prefix="run-upkeep-"), "store"), tiny)
     before = store.read("postings")
     sourcing.run_refresh_active_flags(spark, store, tiny)
     flagged = store.read("postings")
