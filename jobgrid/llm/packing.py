@@ -204,7 +204,8 @@ def packed_sequences(docs: DataFrame, tokenizer_json: str, size: int = 1024, end
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    # Written first: Spark then knows how small it is, and need not move the pieces to join it.
+    before = written(counts.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "numbers")
     numbered = pieces.join(before, ["length", "task"]).withColumn("place", place("length", F.col("before") + F.col("number")))
     return numbered.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
 
