@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # (Java's (?U)\s) plus the information separators U+001C..U+001F.
 _WS = r"\s\x1c-\x1f"
 _STRIP = rf"(?U)^[{_WS}]+|[{_WS}]+$"
-_WORD = rf"(?U)[^{_WS}]+"
+WORD = rf"(?U)[^{_WS}]+"
 
 
 def col(c) -> Column:
@@ -30,7 +30,7 @@ def ascii_lower(c) -> Column:
 
 def word_count(c) -> Column:
     """Maximal runs of non-white-space characters; 0 for NULL or empty text."""
-    return F.coalesce(F.regexp_count(col(c), F.lit(_WORD)), F.lit(0)).cast("int")
+    return F.coalesce(F.regexp_count(col(c), F.lit(WORD)), F.lit(0)).cast("int")
 
 
 def contains_any(c, needles) -> Column:

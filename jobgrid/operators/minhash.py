@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .._ship import ship_by_value
-from ..functions.text import _WORD
+from ..functions.text import WORD
 from ..session import checkpoint_dir
 
 ship_by_value()
@@ -31,7 +31,7 @@ ship_by_value()
 
 def shingle_sets(docs: DataFrame, k: int = 5, min_words: int = 50) -> DataFrame:
     """(doc, shingles array<bigint>) for docs with at least `min_words` words."""
-    words = docs.select("doc", F.regexp_extract_all(F.col("text"), F.lit(_WORD), 0).alias("w"))
+    words = docs.select("doc", F.regexp_extract_all(F.col("text"), F.lit(WORD), 0).alias("w"))
     words = words.filter(F.size("w") >= min_words)
     n = F.size("w") - (k - 1)
     starts = F.sequence(F.lit(0), n - 1)

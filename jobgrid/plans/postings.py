@@ -97,12 +97,19 @@ FROM postings
 """
 
 
-def best_description_of(postings: DataFrame) -> DataFrame:
+def has_full_text():
     full = F.col("description_full")
-    use_full = full.isNotNull() & (full != "")
-    text = F.when(use_full, full).otherwise(F.coalesce(F.col("description_raw"), F.lit("")))
-    kind = F.when(use_full, F.lit("full")).otherwise(F.lit("snippet"))
-    return postings.select("job_id", text.alias("text"), kind.alias("kind"))
+    return full.isNotNull() & (full != "")
+
+
+def best_text():
+    """A posting's full description when non-empty, else its snippet, else empty text."""
+    return F.when(has_full_text(), F.col("description_full")).otherwise(F.coalesce(F.col("description_raw"), F.lit("")))
+
+
+def best_description_of(postings: DataFrame) -> DataFrame:
+    kind = F.when(has_full_text(), F.lit("full")).otherwise(F.lit("snippet"))
+    return postings.select("job_id", best_text().alias("text"), kind.alias("kind"))
 
 
 def best_description(spark: SparkSession, folder: str) -> DataFrame:

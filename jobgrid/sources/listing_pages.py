@@ -7,7 +7,7 @@ salary and experience rules) is back in JVM expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import (experience_from_label, listing_role_category, listing_work_mode,
@@ -27,24 +27,20 @@ CARD_COLUMNS = ["page_id", "position", "status", "title", "url", "company", "exp
                 "salary_raw", "skills_raw", "description_raw"]
 
 
-def _extract(batches):
-    import pandas as pd
+def cards_of(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """All cards of all pages, with fetched_at for arrival ordering and the text columns in `carry`."""
+    columns = [c.split()[0] for c in CARD_SCHEMA.split(", ")]
 
-    for pdf in batches:
-        rows = []
-        for page_id, fetched_at, html in zip(pdf["page_id"], pdf["fetched_at"], pdf["html"]):
-            for card in html_text.page_cards(html):
-                rows.append({"page_id": page_id, "fetched_at": fetched_at, **card})
-        yield pd.DataFrame(rows, columns=["page_id", "fetched_at", "position", "status", "title",
-                                          "url", "company", "experience_raw", "salary_raw",
-                                          "skills_raw", "description_raw"])
+    def extract(batches):
+        import pandas as pd
 
+        for pdf in batches:
+            rows = [{**page, **card} for html, page in zip(pdf.pop("html"), pdf.to_dict("records"))
+                    for card in html_text.page_cards(html)]
+            yield pd.DataFrame(rows, columns=[*columns, *carry])
 
-def cards_of(pages: DataFrame) -> DataFrame:
-    """All cards of all pages, with fetched_at kept for arrival ordering."""
-    src = pages.select("page_id", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
-                       "html")
-    return src.mapInPandas(_extract, CARD_SCHEMA)
+    src = pages.select("page_id", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "html", *carry)
+    return src.mapInPandas(extract, ", ".join([CARD_SCHEMA, *(f"{c} string" for c in carry)]))
 
 
 def parse_listing_cards_of(pages: DataFrame) -> DataFrame:
@@ -56,7 +52,7 @@ def parse_listing_cards(spark: SparkSession, folder: str) -> DataFrame:
     return parse_listing_cards_of(Tables(spark, folder).listing_pages)
 
 
-def listing_postings(cards: DataFrame, as_of: str) -> DataFrame:
+def listing_postings(cards: DataFrame, as_of: str | Column) -> DataFrame:
     """Derived posting columns for cards, plus `status` and `salary_valid` for rejecting some."""
     exp = experience_from_label("experience_raw")
     sal = salary_from_label("salary_raw")

@@ -41,15 +41,16 @@ def _number(node: Column) -> Column:
     return F.when(F.schema_of_variant(node) != "BOOLEAN", F.try_variant_get(node, "$", "double"))
 
 
-def flatten_pages(pages: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def flatten_pages(pages: DataFrame, as_of: str | Column = DEFAULT_AS_OF, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of each page's `results` array, with defaults and a status.
 
-    Keeps `fetched_at` for arrival ordering. Pages whose body is not a JSON object holding a
+    `as_of` is a date, or a date expression over the page's columns. Keeps `fetched_at` for arrival
+    ordering, and the page columns named in `carry`. Pages whose body is not a JSON object holding a
     results array yield no rows (see `page_rejects`).
     """
     body = F.try_parse_json(F.col("body"))
     results = F.try_variant_get(body, "$.results", "array<variant>")
-    exploded = pages.select("page_id", "fetched_at",
+    exploded = pages.select("page_id", "fetched_at", *carry,
                             F.posexplode(results).alias("position", "r"))
     r = F.col("r")
     title = F.try_variant_get(r, "$.title", "string")
@@ -79,7 +80,7 @@ def flatten_pages(pages: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
                     F.date_format(F.lit(as_of).cast("date"), "yyyy-MM-dd")).otherwise(
         F.substring(created_text, 1, 10))
     return exploded.select(
-        "page_id", "fetched_at", F.col("position").cast("int").alias("position"),
+        "page_id", "fetched_at", *carry, F.col("position").cast("int").alias("position"),
         F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         keep(title).alias("title"),
         keep(company_out).alias("company"),
@@ -167,7 +168,7 @@ def dedupe_search_results(spark: SparkSession, folder: str, as_of: str = DEFAULT
     return dedupe_search_results_of(Tables(spark, folder).search_pages, as_of)
 
 
-def api_postings(results: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def api_postings(results: DataFrame, as_of: str | Column = DEFAULT_AS_OF) -> DataFrame:
     """Derived posting columns for accepted API results (one row per input row)."""
     exp = experience_from_text("description")
     lo = lpa_from_annual("salary_min_annual")

@@ -46,17 +46,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_batches(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
-    """One table across several landing folders as one batch (by column name, duplicates kept).
-
-    Arrival order is carried by the rows themselves (fetched_at, page_id, position), so the
-    union needs no ordering of its own.
-    """
-    frames = [read_table(spark, f, name) for f in folders]
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
+def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One table over Parquet files or folders, with every column that any of them has."""
+    return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
 def read_postings(spark: SparkSession, folder: str) -> DataFrame:
