@@ -11,7 +11,7 @@ found with suffix arrays, without comparing documents pairwise:
    string that recurs within a block only once, so a passage that millions of documents share costs
    one entry per block. Where an anchor has too many different strings for one task, as a line shared
    in ever new surroundings does, its windows go one by one to the shards of their own hashes.
-4. A shard sorts all suffixes of its strings by induced sorting and takes common prefixes. Windows
+4. A shard sorts all suffixes of its distinct strings by induced sorting and takes common prefixes. Windows
    that share `size` bytes are neighbours; the smallest doc_id among them decides for the rest.
 5. The repeated windows return to their block, where the bytes they cover are removed.
 """
@@ -249,11 +249,17 @@ def without_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 8 << 20)
 
     def repeated_windows(_: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         parts = [_unpack(d, np.uint8, np.int32, np.int32, np.int32, np.int64) for d in table["data"].to_pylist()]
-        text = np.concatenate([p[0] for p in parts])
-        sizes = np.concatenate([p[1] for p in parts]).astype(np.int64)
+        # Blocks that share a passage send the same strings; each is sorted once.
+        strings: dict[bytes, int] = {}
+        which = []
+        for data, lengths, places, *_ in parts:
+            data, ends = data.tobytes(), np.cumsum(lengths, dtype=np.int64)
+            known = [strings.setdefault(data[a:b], len(strings)) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
+            which.append(np.array(known, np.int64)[places])
+        which = np.concatenate(which)
+        text = np.frombuffer(b"".join(strings), np.uint8)
+        sizes = np.array([*map(len, strings)], np.int64)
         offsets = np.cumsum(sizes) - sizes
-        base = np.cumsum([0, *(len(p[1]) for p in parts)])
-        which = np.concatenate([p[2] + b for p, b in zip(parts, base)])
         doc = np.concatenate([p[4] for p in parts])
         owner = np.full(len(sizes), _NO_DOC)  # the smallest doc_id that has each string
         np.minimum.at(owner, which, doc)
