@@ -11,8 +11,9 @@ found with suffix arrays, without comparing documents pairwise:
    string that recurs within a block only once, so a passage that millions of documents share costs
    one entry per block. Where an anchor has too many different strings for one task, as a line shared
    in ever new surroundings does, its windows go one by one to the shards of their own hashes.
-4. A shard sorts all suffixes of its distinct strings by induced sorting and takes common prefixes. Windows
-   that share `size` bytes are neighbours; the smallest doc_id among them decides for the rest.
+4. A shard takes the stretches that several of its distinct strings seem to share, sorts all their suffixes
+   by induced sorting and takes common prefixes. Windows that share `size` bytes are neighbours; the smallest
+   doc_id among them decides for the rest.
 5. The repeated windows return to their block, where the bytes they cover are removed.
 """
 
@@ -63,13 +64,19 @@ def window_anchors(text: np.ndarray, size: int) -> np.ndarray:
     return anchors
 
 
-def window_hashes(text: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """A hash of all bytes of each window that starts at one of `at`."""
-    h = np.zeros(len(at), np.uint64)
-    for i in range(size):
-        h = h * np.uint64(0x9E3779B97F4A7C15) + _BYTE_HASHES[text[at + i]]
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+def window_hashes(text: np.ndarray, size: int) -> np.ndarray:
+    """A hash of all bytes of the window that starts at each byte."""
+    hashes = np.empty(max(0, len(text) - size + 1), np.uint64)
+    for start in range(0, len(hashes), _STEP):
+        stop = min(len(hashes), start + _STEP)
+        h, width, factor = _BYTE_HASHES[text[start:stop + size - 1]], 1, 0x9E3779B97F4A7C15
+        while 2 * width <= size:
+            h = h[:-width] * np.uint64(factor) + h[width:]
+            width, factor = 2 * width, factor * factor % (1 << 64)
+        h = h[:stop - start] * np.uint64(0x9FB21C651E98DF25) + h[size - width:]  # two overlapping parts
+        h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        hashes[start:stop] = h ^ (h >> np.uint64(32))
+    return hashes
 
 
 class Block:
@@ -168,15 +175,15 @@ def store_blocks(docs: DataFrame, folder: str, block_bytes: int) -> DataFrame:
 def shared_strings(blocks: DataFrame, n: int, folder: str, size: int, most_bytes: int) -> DataFrame:
     """(shard, block, data): the strings of each block that may hold repeated windows, for 8 * n shards.
 
-    Equal windows go to one shard. An anchor whose different strings add up to more than `most_bytes`
-    is spread over the shards.
+    Equal windows go to one shard. An anchor whose different strings add up to more than a quarter of
+    `most_bytes`, the size of a block, is spread over the shards.
     """
     def send_anchors(key: tuple[pa.Scalar, ...], _: pa.Table) -> pa.Table:
         block = Block(folder, key[0].as_py())
         doc, start, end, anchor = block.runs(size)
         # Equal strings of the block, told by their ends, are sent once and count once.
-        ends = [window_hashes(block.text, at, size) for at in (start, end - 1)]
-        _, once = np.unique(ends[0] * np.uint64(3) + ends[1] + (end - start).astype(np.uint64), return_index=True)
+        hashes = window_hashes(block.text, size)
+        _, once = np.unique(hashes[start] * np.uint64(3) + hashes[end - 1] + (end - start).astype(np.uint64), return_index=True)
         n_bytes = np.zeros(len(doc), np.int64)
         n_bytes[once] = (end - start + size - 1)[once]
         order = np.lexsort((block.order[doc], anchor))
@@ -198,7 +205,7 @@ def shared_strings(blocks: DataFrame, n: int, folder: str, size: int, most_bytes
         np.minimum.at(least, group, low)
         np.maximum.at(most, group, high)
         repeated = (least < most)[group]
-        spread = (np.bincount(group, n_bytes, len(values)) > most_bytes)[group]
+        spread = (np.bincount(group, n_bytes, len(values)) > most_bytes / 4)[group]  # twice a shard's usual size
         cuts = np.cumsum([0, *(len(p[0]) for p in parts)])
         found = [(name, anchor[a:b][repeated[a:b]], spread[a:b][repeated[a:b]]) for name, a, b in zip(names, cuts, cuts[1:])]
         return _rows(_TO_BLOCK, [(name, _pack(x, y)) for name, x, y in found if len(x)])
@@ -216,7 +223,7 @@ def shared_strings(blocks: DataFrame, n: int, folder: str, size: int, most_bytes
         alone, at = np.repeat(spread[place[at]], count), np.repeat(at, count)
         doc, first, anchor = doc[at], first[at] + inner, anchor[at]
         end = np.where(alone, first + 1, end[at])
-        anchor[alone] = window_hashes(block.text, first[alone], size)
+        anchor[alone] = window_hashes(block.text, size)[first[alone]] if alone.any() else 0
         data, rows = block.text.tobytes(), []
         # Sorting needs many times the memory of the strings, hence more and smaller shards.
         for shard, some in _groups((anchor % np.uint64(8 * n)).astype(np.int64)):
@@ -235,6 +242,65 @@ def shared_strings(blocks: DataFrame, n: int, folder: str, size: int, most_bytes
         send_strings, "shard bigint, block string, data binary")
 
 
+def _least_by_sorting(text: np.ndarray, least: np.ndarray, first: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """`least` with the smallest value among equal windows, for the windows in stretches first to end."""
+    if not len(first):
+        return least
+    count = end - first
+    sizes = count + size - 1
+    base = np.cumsum(sizes) - sizes
+    places = np.arange(sizes.sum()) + np.repeat(first - base, sizes)
+    is_window = np.arange(len(places)) - np.repeat(base, sizes) < np.repeat(count, sizes)
+    part, values = text[places], np.where(is_window, least[places], _NO_DOC)
+    order = suffix_array(part, size)
+    starts = np.flatnonzero(~equal_to_previous(part, order, size))
+    values[order] = np.repeat(np.minimum.reduceat(values[order], starts), np.diff(np.append(starts, len(order))))
+    least[places[is_window]] = values[is_window]
+    return least
+
+
+def repeated_windows(table: pa.Table, size: int) -> pa.Table:
+    """Per block, the stretches of windows that an earlier document has too, from one shard's strings."""
+    parts = [_unpack(d, np.uint8, np.int32, np.int32, np.int32, np.int64) for d in table["data"].to_pylist()]
+    # Blocks that share a passage send the same strings; each is sorted once.
+    strings: dict[bytes, int] = {}
+    which = []
+    for data, lengths, places, *_ in parts:
+        data, ends = data.tobytes(), np.cumsum(lengths, dtype=np.int64)
+        known = [strings.setdefault(data[a:b], len(strings)) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
+        which.append(np.array(known, np.int64)[places])
+    which = np.concatenate(which)
+    text = np.frombuffer(b"".join(strings), np.uint8)
+    sizes = np.array([*map(len, strings)], np.int64)
+    offsets = np.cumsum(sizes) - sizes
+    doc = np.concatenate([p[4] for p in parts])
+    owner = np.full(len(sizes), _NO_DOC)  # the smallest doc_id that has each string
+    np.minimum.at(owner, which, doc)
+    least = np.repeat(owner, sizes)  # the smallest doc_id that has each window, so far by string
+    is_window = np.ones(len(text), bool)
+    is_window[((offsets + sizes)[:, None] - np.arange(1, size)).ravel()] = False  # too close to the string's end
+    # Only windows that several strings hold can still find a smaller one; the others needn't be sorted.
+    at = np.flatnonzero(is_window)
+    hashes = window_hashes(text, size)[at]
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    several = np.zeros(len(text) + 1, np.int8)
+    several[at[order[np.append(same, False) | np.append(False, same)]]] = 1
+    step = np.diff(several, prepend=0)
+    least = _least_by_sorting(text, least, np.flatnonzero(step > 0), np.flatnonzero(step < 0), size)
+    rows, cuts = [], np.cumsum([0, *(len(p[2]) for p in parts)])
+    for name, p, a, b in zip(table["block"].to_pylist(), parts, cuts, cuts[1:]):
+        count = sizes[which[a:b]] - size + 1
+        inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        gone = least[np.repeat(offsets[which[a:b]], count) + inner] < np.repeat(doc[a:b], count)
+        found = (np.repeat(p[3], count) + inner)[gone]
+        if len(found):  # as stretches of neighbouring windows
+            cut = np.flatnonzero(np.diff(found) != 1)
+            rows.append((name, _pack(found[np.append(0, cut + 1)].astype(np.int32),
+                                     found[np.append(cut, len(found) - 1)].astype(np.int32))))
+    return _rows(_TO_BLOCK, rows)
+
+
 def without_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 8 << 20) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of `docs` (doc_id, text, ...).
 
@@ -247,41 +313,6 @@ def without_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 8 << 20)
     blocks = store_blocks(docs, folder, block_bytes)
     n = max(1, blocks.count())  # shards and tasks are as many as blocks, so each keeps its size
 
-    def repeated_windows(_: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        parts = [_unpack(d, np.uint8, np.int32, np.int32, np.int32, np.int64) for d in table["data"].to_pylist()]
-        # Blocks that share a passage send the same strings; each is sorted once.
-        strings: dict[bytes, int] = {}
-        which = []
-        for data, lengths, places, *_ in parts:
-            data, ends = data.tobytes(), np.cumsum(lengths, dtype=np.int64)
-            known = [strings.setdefault(data[a:b], len(strings)) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
-            which.append(np.array(known, np.int64)[places])
-        which = np.concatenate(which)
-        text = np.frombuffer(b"".join(strings), np.uint8)
-        sizes = np.array([*map(len, strings)], np.int64)
-        offsets = np.cumsum(sizes) - sizes
-        doc = np.concatenate([p[4] for p in parts])
-        owner = np.full(len(sizes), _NO_DOC)  # the smallest doc_id that has each string
-        np.minimum.at(owner, which, doc)
-        windows = np.repeat(owner, sizes)
-        tails = (offsets + sizes)[:, None] - np.arange(1, size)
-        windows[tails.ravel()] = _NO_DOC  # too close to the string's end to start a window
-        order = suffix_array(text, size)
-        starts = np.flatnonzero(~equal_to_previous(text, order, size))
-        least = np.empty(len(text), np.int64)
-        least[order] = np.repeat(np.minimum.reduceat(windows[order], starts), np.diff(np.append(starts, len(order))))
-        rows, cuts = [], np.cumsum([0, *(len(p[2]) for p in parts)])
-        for name, p, a, b in zip(table["block"].to_pylist(), parts, cuts, cuts[1:]):
-            count = sizes[which[a:b]] - size + 1
-            inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            gone = least[np.repeat(offsets[which[a:b]], count) + inner] < np.repeat(doc[a:b], count)
-            found = (np.repeat(p[3], count) + inner)[gone]
-            if len(found):  # as stretches of neighbouring windows
-                cut = np.flatnonzero(np.diff(found) != 1)
-                rows.append((name, _pack(found[np.append(0, cut + 1)].astype(np.int32),
-                                         found[np.append(cut, len(found) - 1)].astype(np.int32))))
-        return _rows(_TO_BLOCK, rows)
-
     result = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                         ("n_spans", pa.int64()), ("kept", pa.binary())])
 
@@ -301,7 +332,8 @@ def without_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 8 << 20)
         return _rows(result, rows)
 
     strings = shared_strings(blocks, n, folder, size, block_bytes)
-    windows = strings.repartition(n, "shard").groupBy("shard").applyInArrow(repeated_windows, "block string, data binary")
+    windows = strings.repartition(n, "shard").groupBy("shard").applyInArrow(
+        lambda table: repeated_windows(table, size), "block string, data binary")
     all_blocks = windows.unionByName(blocks.withColumn("data", F.lit(None).cast("binary")))
     return all_blocks.repartition(n, "block").groupBy("block").applyInArrow(
         remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
