@@ -30,11 +30,12 @@ from ..tables import read_table
 from .tables import written
 
 # Tags whose content is never main text.
-_DROPPED = set("head script style noscript template nav header footer aside form button select textarea "
+_DROPPED = set("head script style noscript template nav header footer aside button select textarea "
                "iframe object svg math canvas audio video menu dialog".split())
-# Class, id and role words of adverts, notices, reader comments and navigation.
+_COMMENT_WORDS = set("comment comments disqus".split())
+# Class, id and role words of adverts, notices and navigation.
 _DROPPED_WORDS = set("ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice "
-                     "comment comments disqus sidebar menu navbar nav navigation breadcrumb breadcrumbs footer "
+                     "sidebar menu navbar nav navigation breadcrumb breadcrumbs footer "
                      "header share sharing social newsletter subscribe popup modal complementary".split())
 # Words of names that tell a state, as in "no-sidebar" or "comment-open".
 _STATES = set("no not has have with without is hide hidden show open closed enabled disabled".split())
@@ -47,21 +48,23 @@ _WORD = re.compile(r"[a-z]+")
 
 
 @lru_cache(10_000)
-def _named_aside(names: str) -> bool:
-    """Whether a class name, id or role is, starts or ends with a word of _DROPPED_WORDS and tells no state."""
+def _aside_words(names: str) -> frozenset[str]:
+    """The words of _DROPPED_WORDS and _COMMENT_WORDS that a name starts or ends with, if it tells no state."""
+    found = set()
     for words in map(_WORD.findall, names.split()):
-        if words and not _DROPPED_WORDS.isdisjoint((words[0], words[-1])) and _STATES.isdisjoint(words):
-            return True
-    return False
+        if words and _STATES.isdisjoint(words):
+            found |= {words[0], words[-1]} & (_DROPPED_WORDS | _COMMENT_WORDS)
+    return frozenset(found)
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "aside", "article", "main", "start", "texts", "hash")
+    __slots__ = ("tag", "dropped", "aside", "article", "main", "start", "texts", "hash", "core")
 
     def __init__(self, tag, dropped, aside, article, main, start, texts, label):
         self.tag, self.dropped, self.aside, self.article, self.main = tag, dropped, aside, article, main
         self.start, self.texts = start, texts
         self.hash = xxhash.xxh64(label)
+        self.core = tag in ("article", "main")  # whether it is or holds such an element
 
 
 class Page(HTMLParser):
@@ -70,7 +73,8 @@ class Page(HTMLParser):
     Elements live on an explicit stack, so any nesting and any number of unclosed tags will do.
     pieces: (text, dropped, number of the outermost article or 0, in the main element), None between blocks.
     subtrees: (hash, first piece, end piece) of each container with text.
-    asides: (first piece, end piece) of each element that by its name is not main text.
+    asides: (first piece, end piece) of each form and each element that by its name is not main text.
+    comments: the same for reader comments.
     """
 
     def __init__(self, html: str):
@@ -78,9 +82,10 @@ class Page(HTMLParser):
         self.pieces: list[tuple[str, bool, int, bool] | None] = []
         self.subtrees: list[tuple[int, int, int]] = []
         self.asides: list[tuple[int, int]] = []
+        self.comments: list[tuple[int, int]] = []
         self._texts = 0  # pieces with visible text so far
         self._articles = 0
-        self._stack = [_Element("", False, False, 0, False, 0, 0, b"")]
+        self._stack = [_Element("", False, None, 0, False, 0, 0, b"")]
         self._open: Counter[str] = Counter()
         self.feed(html)
         self.close()
@@ -94,7 +99,10 @@ class Page(HTMLParser):
         self._stack[-1].hash.update(value.to_bytes(8, "little"))
         if done.tag in _CONTAINERS and self._texts > done.texts:
             self.subtrees.append((value - (1 << 63), done.start, len(self.pieces)))
-        if done.aside:
+        self._stack[-1].core |= done.core
+        if done.aside == "comments":
+            self.comments.append((done.start, len(self.pieces)))
+        elif done.aside and not done.core:  # what holds an article is a frame around it
             self.asides.append((done.start, len(self.pieces)))
         if done.tag in _BLOCKS:
             self.pieces.append(None)
@@ -105,7 +113,11 @@ class Page(HTMLParser):
         if tag in _VOID and tag != "hr":
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        dropped, aside = tag in _DROPPED, tag not in ("html", "body") and _named_aside(names)
+        # An article's own header holds its headline.
+        in_article = self._stack[-1].article > 0
+        dropped = tag in _DROPPED and not (tag == "header" and in_article)
+        words = frozenset() if tag in ("html", "body") else _aside_words(names) - ({"header"} if in_article else set())
+        aside = "comments" if words & _COMMENT_WORDS else "other" if words or tag == "form" else None
         if tag not in _BLOCKS and not dropped and not aside:
             return  # inline markup neither parts blocks nor needs closing
         if tag in _BLOCKS:
@@ -138,18 +150,24 @@ class Page(HTMLParser):
     def left(self, templates: set[int]) -> list[tuple[str, int, bool] | None]:
         """The pieces, with empty text where they are dropped or in one of the given subtrees.
 
-        An element with the name of an aside is dropped unless it holds most of the text left by then.
+        Reader comments go. So do forms and elements with the name of an aside, inner ones first, but
+        for one that holds all text left by then: that is the page itself.
         """
         gone = bytearray(p is not None and p[1] for p in self.pieces)
+        text = bytearray(p is not None and not p[1] and not p[0].isspace() for p in self.pieces)
+
+        def drop(start: int, end: int) -> None:
+            gone[start:end] = b"\1" * (end - start)
+            text[start:end] = bytes(end - start)
+
         for value, start, end in self.subtrees:
             if value in templates:
-                gone[start:end] = b"\1" * (end - start)
-        if self.asides:
-            sizes = list(accumulate((0 if p is None or g else len("".join(p[0].split()))
-                                     for p, g in zip(self.pieces, gone)), initial=0))
-            for start, end in self.asides:
-                if 2 * (sizes[end] - sizes[start]) <= sizes[-1]:
-                    gone[start:end] = b"\1" * (end - start)
+                drop(start, end)
+        for start, end in self.comments:
+            drop(start, end)
+        for start, end in self.asides:
+            if text.find(1, 0, start) >= 0 or text.find(1, end) >= 0:
+                drop(start, end)
         return [p and ("" if g else p[0], *p[2:]) for p, g in zip(self.pieces, gone)]
 
     def surroundings(self) -> Iterator[tuple[int, int | None]]:
@@ -161,7 +179,7 @@ class Page(HTMLParser):
         texts = ["" if p is None else " ".join(p[0].split()) for p in self.left(set())]
         sizes = list(accumulate(map(len, texts), initial=0))
         hashes = list(accumulate((xxhash.xxh64_intdigest(t.encode("utf-8", "replace")) if t else 0 for t in texts), initial=0))
-        # Asides count too: without the parts that recur, one may no longer hold most of the text.
+        # Asides count too: without the parts that recur, one may be all that is left.
         own = list(accumulate((0 if p is None or p[1] else len(p[0].strip()) for p in self.pieces), initial=0))
         for value, start, end in self.subtrees:
             if inside := own[end] - own[start]:

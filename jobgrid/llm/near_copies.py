@@ -4,11 +4,10 @@
    bit i set in their XXH64 hash.
 2. Two fingerprints within `radius` bits agree on at least blocks - radius of `blocks` bit
    blocks. Each distinct fingerprint goes to one shard for every such choice of blocks, so any
-   two linked fingerprints meet in a shard, and shards stay small at any corpus size.
-3. A shard holds one BK-tree for each group of linked fingerprints found so far: a child hangs at
-   its integer Hamming distance from the parent, and a search follows only the edges within the
-   radius of the distance it has just measured. The search of a tree stops at its first hit, as
-   one link joins the whole group; a large group of near copies costs about one search each.
+   two linked fingerprints meet in a shard. With 5 blocks a shard shares 25 bits or more.
+3. A shard holds one BK-tree: a child hangs at its integer Hamming distance from the parent, and a
+   search follows only the edges within the radius of the distance it has just measured. Links
+   found are joined into groups at once, and what lies in a joined group needs no further search.
 4. Groups that share a fingerprint are joined over all shards by connected components.
 
 Shard trees travel with the shuffle, not as a broadcast: the trees of all fingerprints grow with
@@ -63,45 +62,60 @@ def fingerprints(docs: DataFrame, width: int = 3, text: str = "text") -> DataFra
 
 
 class BKTree:
-    """Fingerprints in a tree whose children are keyed by their distance to the parent."""
+    """A shard's fingerprints in one tree whose children are keyed by their distance to the parent.
 
-    def __init__(self, value: int):
-        self.root = (value, {})
+    Fingerprints within the radius of each other are joined into groups as they come. A subtree that
+    lies in one group wholly is left out once that group is joined, so a new member of a large group
+    doesn't meet all the others.
+    """
+
+    def __init__(self, radius: int):
+        self.radius, self.compared = radius, 0
+        self.values: list[int] = []
+        self.children: list[dict[int, int]] = []
+        self._below: list[int] = []  # a member of the group that a whole subtree lies in, or -1
+        self._joined: list[int] = []
+
+    def group(self, i: int) -> int:
+        """The member that stands for the group of member i."""
+        while (up := self._joined[i]) != i:
+            self._joined[i] = i = self._joined[up]
+        return i
 
     def add(self, value: int) -> None:
-        node = self.root
-        while (child := node[1].get(d := (node[0] ^ value).bit_count())) is not None:
-            node = child
-        node[1][d] = (value, {})
-
-    def near(self, value: int, radius: int) -> bool:
-        """Whether any fingerprint of the tree is within `radius` bits of `value`."""
-        stack = [self.root]
+        """Add a fingerprint that the tree doesn't hold yet and join what it links."""
+        new, stack = len(self.values), [0] if self.values else []
+        self._joined.append(new)
         while stack:
-            at, children = stack.pop()
-            distance = (at ^ value).bit_count()
-            if distance <= radius:
-                return True
-            stack += [child for d, child in children.items() if abs(d - distance) <= radius]
-        return False
+            i = stack.pop()
+            if self._below[i] >= 0 and self.group(self._below[i]) == self.group(new):
+                continue
+            distance = (self.values[i] ^ value).bit_count()
+            self.compared += 1
+            if distance <= self.radius:
+                self._joined[self.group(new)] = self.group(i)
+            stack += [child for d, child in self.children[i].items() if abs(d - distance) <= self.radius]
+        at = 0 if self.values else None
+        while at is not None:
+            if self._below[at] >= 0 and self.group(self._below[at]) != self.group(new):
+                self._below[at] = -1
+            parent, distance = at, (self.values[at] ^ value).bit_count()
+            at = self.children[parent].get(distance)
+            if at is None:
+                self.children[parent][distance] = new
+        self.values.append(value)
+        self.children.append({})
+        self._below.append(new)
 
 
 def linked_groups(values: list[int], radius: int) -> list[list[int]]:
     """Distinct unsigned fingerprints of one shard, grouped by links within `radius` bits."""
-    groups: list[tuple[list[int], list[BKTree]]] = []
+    tree, groups = BKTree(radius), {}
     for value in values:
-        hit, rest = [], []
-        for group in groups:
-            near = any(tree.near(value, radius) for tree in group[1])
-            (hit if near else rest).append(group)
-        if hit:
-            members = [x for group in hit for x in group[0]]
-            trees = [tree for group in hit for tree in group[1]]
-            trees[0].add(value)
-            groups = [*rest, ([*members, value], trees)]
-        else:
-            groups = [*rest, ([value], [BKTree(value)])]
-    return [members for members, _ in groups if len(members) > 1]
+        tree.add(value)
+    for i, value in enumerate(values):
+        groups.setdefault(tree.group(i), []).append(value)
+    return [members for members in groups.values() if len(members) > 1]
 
 
 def _shard_keys(value: Column, radius: int, blocks: int) -> Column:

@@ -26,16 +26,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def word_runs(data: bytes, overlap: int, size: int = 1 << 20) -> Iterator[list[bytes]]:
     """The words of a text as lists of about `size` bytes, so a very long text stays cheap.
 
-    Each list repeats the last `overlap` words of the one before: every run of overlap + 1 words
-    lies in exactly one list (the first list also holds texts shorter than that).
+    Each list repeats the last `overlap` words of the one before and adds new ones: every run of
+    overlap + 1 words lies in exactly one list (the first list also holds texts shorter than that).
     """
-    start, kept = 0, []
+    start, kept, seen, first = 0, [], 0, True
     while True:
         cut = _SPACE.search(data, start + size) if start + size < len(data) else None
         words = kept + data[start:cut.start() if cut else len(data)].split()
-        if cut is None or len(words) > overlap:
+        if first and cut is None or len(words) > max(seen, overlap):
             yield words
             words = words[len(words) - overlap:] if overlap else []
+            seen, first = len(words), False
         if cut is None:
             return
         start, kept = cut.end(), words
