@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.taxonomy import load_taxonomy
-from ..operators.ids import unique_ids
+from ..operators.ids import next_id, unique_ids
 from ..session import saved, scratch_path
 from ..sources import listing_pages as lp
 from ..sources import search_pages as sp
@@ -49,15 +51,29 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- rebuilding the stored tables
 
 
-def rebuild(store: StoredTables, search_pages: DataFrame, listing_pages: DataFrame, skill_rules: DataFrame) -> DataFrame:
-    """Restate every stored table from the landed pages alone; returns the new postings.
+def rebuild(store: StoredTables, search_pages: DataFrame, listing_pages: DataFrame, skill_rules: DataFrame,
+            since: str | None = None) -> DataFrame:
+    """Restate every stored table from the landed pages; returns the postings stored then.
 
     The tables become what daily ingests would have left, had each day's search pages and then its
     listing pages been taken in one run each. No day is replayed: a posting belongs to the first run
     that found it, which one aggregation tells for all postings. Readers see the old tables until
     the new ones are complete.
+
+    With `since`, a date, what runs before that day stored stays and only later pages are read: this
+    repairs the tables after pages of that day landed late. Postings that are made anew start without
+    flags and full texts from curation, so validate and recover afterwards.
     """
     run, day = store.start("rebuild"), F.to_date("fetched_at")
+    postings, tags, run_log, rejects, taken = (store.read(t) for t in ("postings", "posting_tags", "run_log", REJECTS, TAKEN_PAGES))
+
+    def earlier(rows: DataFrame, column: str) -> DataFrame:
+        return rows.filter(F.col(column) < F.lit(since).cast("date")) if since else rows.limit(0)
+
+    if since:
+        search_pages, listing_pages = (p.filter(day >= F.lit(since).cast("date")) for p in (search_pages, listing_pages))
+    kept = earlier(postings, "date_scraped")
+    kept_tags, kept_runs = tags.join(kept.select("job_id"), "job_id", "left_semi"), earlier(run_log, "run_date")
     flat = saved(sp.flatten_pages(search_pages, day), "parsed-search-pages")
     cards = saved(lp.listing_postings(lp.cards_of(listing_pages), day), "parsed-listing-pages")
     columns = [*ingest.NEW_POSTING_COLUMNS, "experience_raw", "skills_raw"]
@@ -66,12 +82,12 @@ def rebuild(store: StoredTables, search_pages: DataFrame, listing_pages: DataFra
     # Each source gives a posting once; of one day's runs the search pages come first.
     first = F.min(F.struct("date_scraped", "source", *[c for c in columns if c not in ("job_id", "date_scraped", "source")]))
     firsts = both.groupBy("job_id").agg(first.alias("first")).select("job_id", "first.*")
-    postings = run.write("postings", ingest.stored_posting_rows(firsts, "naukri"), restate=True)
+    new = saved(ingest.stored_posting_rows(firsts.join(kept.select("job_id"), "job_id", "left_anti"), "naukri"), "new-postings")
+    result = run.write("postings", kept.unionByName(new), restate=True)
 
     text = F.when(F.col("source") == "adzuna", ingest.tagged_text("adzuna")).otherwise(ingest.tagged_text("naukri"))
-    one = store.spark.range(1, 2).select(F.col("id").alias("_base"))
-    tags = unique_ids(ingest.tags_for(postings, text, load_taxonomy(skill_rules)), ["job_id", "pos"], one, "tag_id")
-    run.write("posting_tags", tags.select("tag_id", "job_id", "skill"), restate=True)
+    numbered = unique_ids(ingest.tags_for(new, text, load_taxonomy(skill_rules)), ["job_id", "pos"], next_id(kept_tags, "tag_id"), "tag_id")
+    run.write("posting_tags", kept_tags.select("tag_id", "job_id", "skill").unionByName(numbered.select("tag_id", "job_id", "skill")), restate=True)
 
     def counted(pages: DataFrame, parsed: DataFrame, source: str, counts: list) -> DataFrame:
         """Counts of each day's run, also of days whose pages held nothing."""
@@ -81,26 +97,28 @@ def rebuild(store: StoredTables, search_pages: DataFrame, listing_pages: DataFra
 
     runs = counted(search_pages, flat, "adzuna", ingest.search_counts()).unionByName(
         counted(listing_pages, cards, "naukri", ingest.listing_counts()))
-    added = postings.groupBy(F.col("date_scraped").alias("run_date"), "source").agg(F.count("*").alias("added"))
+    added = new.groupBy(F.col("date_scraped").alias("run_date"), "source").agg(F.count("*").alias("added"))
     # One row per run, so one task can number them.
-    order = Window.orderBy("run_date", "source")
-    counts = runs.join(added, ["run_date", "source"], "left").na.fill(0).withColumn("position", F.row_number().over(order))
-    run.write("run_log", ingest.run_log_rows(counts, 0), restate=True)
-
-    rejects = [ingest.run_rejects(source, pages, parsed).select(F.lit(source).alias("source"), "*")
-               for source, pages, parsed in (("adzuna", search_pages, flat), ("naukri", listing_pages, cards))]
-    run.write(REJECTS, rejects[0].unionByName(rejects[1]), restate=True)
+    position = F.row_number().over(Window.orderBy("run_date", "source")) - 1
+    counts = runs.join(added, ["run_date", "source"], "left").na.fill(0).withColumn("position", position)
+    first_id = next_id(kept_runs, "run_id").first()[0]
+    run.write("run_log", kept_runs.unionByName(ingest.run_log_rows(counts, first_id)), restate=True)
+
+    pages = {"adzuna": search_pages, "naukri": listing_pages}
+    read = reduce(DataFrame.unionByName, [p.select(F.lit(source).alias("source"), "page_id") for source, p in pages.items()])
+    rejected = [ingest.run_rejects(source, p, parsed).select(F.lit(source).alias("source"), "*")
+                for (source, p), parsed in zip(pages.items(), (flat, cards))]
+    others = [t.join(read, ["source", "page_id"], "left_anti") if since else t.limit(0) for t in (rejects, taken)]
+    run.write(REJECTS, reduce(DataFrame.unionByName, rejected, others[0]), restate=True)
     # Later ingests take only pages that land from now on.
-    taken = [p.select(F.lit(source).alias("source"), "page_id") for source, p in (("adzuna", search_pages), ("naukri", listing_pages))]
-    run.write(TAKEN_PAGES, taken[0].unionByName(taken[1]).distinct(), restate=True)
+    run.write(TAKEN_PAGES, others[1].unionByName(read.distinct()), restate=True)
     run.write(STREAMED, store.read(STREAMED).limit(0), restate=True)
     run.finish()
-    return postings.select(*columns)
+    return result.select(*columns)
 
 
 def rebuild_store(spark: SparkSession, folder: str) -> DataFrame:
     """New stored tables from all landed pages of a folder; returns their postings."""
     t = Tables(spark, folder)
     store = StoredTables.create(spark, scratch_path(spark, "stored"))
-    columns = [*ingest.NEW_POSTING_COLUMNS, "experience_raw", "skills_raw"]
-    return rebuild(store, t.search_pages, t.listing_pages, t.skill_rules).select(*columns)
+    return rebuild(store, t.search_pages, t.listing_pages, t.skill_rules)

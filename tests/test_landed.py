@@ -60,6 +60,22 @@ def test_rebuilt_tables_equal_a_replay_of_all_runs(spark, tiny, root):
     assert not store.read("posting_tags").isEmpty() and not store.read("rejects").isEmpty()
 
 
+def test_late_pages_are_repaired_as_if_they_had_come_in_time(spark, small, root):
+    t = Tables(spark, small)
+    day = t.search_pages.groupBy(F.to_date("fetched_at").alias("day")).count().orderBy(F.desc("count"), "day").first().day
+    late = (F.to_date("fetched_at") == F.lit(day)) & (F.col("page_id") % 2 == 0)
+    whole, store = (StoredTables.create(spark, os.path.join(root, n)) for n in ("whole", "stored"))
+    landed.rebuild(whole, t.search_pages, t.listing_pages, t.skill_rules)
+    landed.rebuild(store, t.search_pages.filter(~late), t.listing_pages, t.skill_rules)
+    assert rows_of(store.read("postings")) != rows_of(whole.read("postings"))
+    for _ in range(2):  # the second repair changes nothing
+        landed.rebuild(store, t.search_pages, t.listing_pages, t.skill_rules, since=str(day))
+        for table in ("postings", "run_log", "rejects", "taken_pages"):
+            assert rows_of(store.read(table)) == rows_of(whole.read(table)), table
+        assert rows_of(store.read("posting_tags").drop("tag_id")) == rows_of(whole.read("posting_tags").drop("tag_id"))
+        assert store.read("posting_tags").groupBy("tag_id").count().filter("count > 1").isEmpty()
+
+
 def test_a_rebuild_shows_only_when_complete(spark, tiny, root, monkeypatch):
     t = Tables(spark, tiny)
     store = StoredTables.create(spark, os.path.join(root, "stored"), tiny)
