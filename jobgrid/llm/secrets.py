@@ -1,17 +1,22 @@
 """Secret scan that reads source code and configuration as assignments.
 
-Fixed patterns find credentials by their form. Beside them, a lexer turns `name = literal`,
-`name: literal`, `"name": "literal"` and the like into name-literal pairs, in any mix of prose, code
-and configuration. A name assigned from another name takes over its literal, over any number of
-steps, so `x = "..."` followed by `password = x` marks the literal of x. A literal is scored by the
-words of the names it ends up in and by its own form.
+Fixed patterns find credentials by their form. Beside them, a lexer turns assignments into
+name-literal pairs, in any mix of prose, code and configuration: `name = "literal"`, typed names, JSON
+and YAML pairs, YAML blocks, triple-quoted and joined strings, XML elements, and entries that give name
+and value apart (`key="name" value="literal"`).
+
+A name assigned from another name takes over its literal, over any number of steps and wherever the
+other one is assigned, so `password = x` marks the literal of x. Names assigned inside a function are
+seen there alone. A literal is scored by the words of the names it ends up in and by its own form.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +32,20 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-# A name, an assignment sign, and a quoted literal or a bare word.
-_PAIR = re.compile(r"""(?<![\w$.-])([A-Za-z_$][\w$.-]*+)["']?[ \t]*(?:=>|:=|=(?!=)|:(?!:))[ \t]*"""
-                   r"""(?:"([^"\n]*+)"|'([^'\n]*+)'|`([^`\n]*+)`|([^\s"'`,;(){}\[\]]++))""")
+# A name and an assignment sign; a type may stand between the name and a string.
+_TARGET = re.compile(r"""(?<![\w$.-])([A-Za-z_$][\w$.-]*+)["']?[ \t]*"""
+                     r"""(?::[^=:"'`\n,;(){}]++(?==[ \t]*\(?[rbfuRBFU]{0,2}["'`]))?(=>|:=|=(?!=)|:(?!:))[ \t]*""")
+# Strings; the last two forms are for text in which a backslash escapes nothing.
+_STRING = re.compile(r"""[rbfuRBFU]{0,2}(?:\"""(.*?)\"""|\'\'\'(.*?)\'\'\'|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'"""
+                     r"""|`((?:[^`\\]|\\.)*+)`|"([^"\n]*+)"|'([^'\n]*+)')""", re.DOTALL)
+_BARE = re.compile(r"""[^\s"'`,;(){}\[\]]++""")
+_PLUS = re.compile(r"\s*+\+\s*+")
+_SPACE = re.compile(r"\s*+")
+_BLOCK = re.compile(r"[|>][-+\d]{0,2}[ \t]*(?:#[^\n]*)?\r?\n")  # the mark of a YAML block
+_ELEMENT = re.compile(r"<([A-Za-z_][\w.-]*+)>([^<>]++)</")
+_BETWEEN = re.compile(r"""["'\s,]*+""")  # from the name of an entry to its value
+_FUNCTION = re.compile(r"^([ \t]*+)(?:(?:export|default|public|private|protected|static|async|pub)[ ]+)*+"
+                       r"(?:def|function|func|fn|fun|sub)\b[^\n]*", re.MULTILINE)
 # Values that stand for another one as a whole: ${NAME}, {{ name }}, {user}:{key}, <your-key>, $NAME,
 # $user->key, a closing tag after a label, "loading...", "Enter your password". One repeated character
 # needs no rule, as it has no variety.
@@ -65,19 +81,131 @@ def literal_score(value: str) -> float:
     return min(1.0, -sum(p * math.log2(p) for p in shares) / 3)
 
 
+class Pair(NamedTuple):
+    """A name, where its literal stands, the literal itself, and whether it may be another name."""
+
+    at: int
+    name: str
+    start: int
+    end: int
+    value: str
+    bare: bool
+
+
+def _string(text: str, at: int) -> tuple[int, int, str, int] | None:
+    """(start, end, value, where to go on) of a string and those joined to it by + or in parentheses."""
+    group = text.startswith("(", at)
+    part = _STRING.match(text, _SPACE.match(text, at + 1).end() if group else at)
+    if part is None:
+        return None
+    start, values = part.start(part.lastindex), []
+    while part:
+        values.append(part[part.lastindex])
+        end, after = part.end(part.lastindex), part.end()
+        joint = _PLUS.match(text, after) or (_SPACE.match(text, after) if group else None)
+        part = joint and _STRING.match(text, joint.end())
+    return start, end, "".join(values), after
+
+
+def _block(text: str, at: int, margin: int) -> tuple[int, int] | None:
+    """Where the lines from `at` on stand that are indented by more than `margin`."""
+    start = end = None
+    while at < len(text):
+        stop = text.find("\n", at) % (len(text) + 1)
+        line = text[at:stop]
+        if line.strip():
+            indent = len(line) - len(line.lstrip())
+            if indent <= margin:
+                break
+            start, end = start or at + indent, at + len(line.rstrip())
+        at = stop + 1
+    return start and (start, end)
+
+
+def pairs(text: str) -> list[Pair]:
+    """The name-literal pairs of a text, in order."""
+    found, at = [], 0
+    while target := _TARGET.search(text, at):
+        name, at = target[1], target.end()
+        if string := _string(text, at):
+            start, end, value, at = string
+            found.append(Pair(target.start(), name, start, end, value, False))
+        elif target[2] == ":" and (mark := _BLOCK.match(text, at)):
+            margin = target.start() - text.rfind("\n", 0, target.start()) - 1
+            if block := _block(text, mark.end(), margin):
+                found.append(Pair(target.start(), name, *block, text[slice(*block)], False))
+            at = mark.end()
+        elif bare := _BARE.match(text, at):
+            found.append(Pair(target.start(), name, *bare.span(), bare[0], True))
+            # The word may be the target of the next pair, as in `note: password = ...`.
+            following = _TARGET.match(text, at)
+            at = at if following and following.end() >= bare.end() else bare.end()
+    for i in range(len(found) - 1, 0, -1):
+        label, pair = found[i - 1], found[i]
+        if pair.name.lower() == "value" and label.name.lower() in ("key", "name") and (
+                _BETWEEN.match(text, label.end).end() == pair.at):
+            found[i] = pair._replace(name=label.value)
+    if "</" in text:
+        found += [Pair(m.start(), m[1], *m.span(2), m[2], False) for m in _ELEMENT.finditer(text)]
+        found.sort()
+    return found
+
+
+def _scopes(text: str, found: list[Pair]) -> list[tuple[int, ...]]:
+    """For each pair the functions around it, outermost first, as the places where they begin."""
+    functions = []
+    for head in _FUNCTION.finditer(text):
+        # Up to the next line that is indented no deeper, brackets that belong to the head aside.
+        rest = re.compile(r"^[ \t]{0,%d}(?![\s){\]])" % len(head[1]), re.MULTILINE).search(text, head.end())
+        functions.append((head.start(), rest.start() if rest else len(text)))
+    scopes, around, following = [], [], 0
+    for pair in found:
+        while following < len(functions) and functions[following][0] <= pair.at:
+            while around and around[-1][1] <= functions[following][0]:
+                around.pop()
+            around.append(functions[following])
+            following += 1
+        while around and around[-1][1] <= pair.at:
+            around.pop()
+        scopes.append(tuple(start for start, _ in around))
+    return scopes
+
+
 def assigned_literals(text: str, least: float = 0.7) -> list[tuple[int, int]]:
     """Where the literals stand whose names, or names they are passed on to, are sensitive."""
-    literals: dict[str, tuple[int, int]] = {}
-    found = set()
-    for pair in _PAIR.finditer(text):
-        group = pair.lastindex
-        name, value = pair[1], pair[group]
-        # A bare word that names an earlier constant stands for that constant's literal.
-        span = literals.get(value, pair.span(group)) if group == 5 else pair.span(group)
-        literals[name] = span
-        if span not in found and name_score(name) and literal_score(text[span[0]:span[1]]) >= least:
-            found.add(span)
-    return sorted(found)
+    found = pairs(text)
+    sensitive = [i for i, pair in enumerate(found) if name_score(pair.name)]
+    if not sensitive:
+        return []
+    scopes = _scopes(text, found)
+    assigned = defaultdict(list)
+    for i, pair in enumerate(found):
+        assigned[scopes[i], pair.name].append(i)
+
+    def source(i: int) -> int | None:
+        """The pair that gives the name in pair i its value: the last one before, else the next."""
+        for depth in range(len(scopes[i]), -1, -1) if found[i].bare else ():
+            places = assigned.get((scopes[i][:depth], found[i].value), ())
+            at = bisect_left(places, i)
+            others = [*places[max(0, at - 1):at], *(j for j in places[at:at + 2] if j != i)]
+            if others:
+                return others[0]
+        return None
+
+    origin: dict[int, int] = {}
+    spans = set()
+    for i in sensitive:
+        path, at = [], i
+        while at is not None and at not in origin:
+            origin[at] = at  # names that only refer to each other end here
+            path.append(at)
+            at = source(at)
+        last = origin[path[-1] if at is None else at]
+        origin.update(dict.fromkeys(path, last))
+        literal = found[last]
+        if (literal.start, literal.end) not in spans and literal_score(literal.value) >= least:
+            spans.add((literal.start, literal.end))
+    return sorted(spans)
 
 
 def secret_spans(text: str) -> list[tuple[int, int, str]]:
@@ -88,7 +216,7 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
         spans += [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    if "=" in text or ":" in text:
+    if any(w in low for w in ("pass", "pwd", "secret", "token", "key", "credential")):  # every sensitive name has one
         spans += [(*span, "literal") for span in assigned_literals(text)]
     return sorted(spans, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
