@@ -7,6 +7,8 @@ share, are then tested against the patterns, each once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ..functions.rules import NOT_ANALYST
 from ..functions.taxonomy import load_taxonomy, skills_in
 from ..functions.text import WORD, share
 from ..operators.cohort import is_clean
+from ..session import checkpoint_dir
 from ..tables import Tables
 from .postings import best_text
 
@@ -26,14 +29,18 @@ def bare_words(text: Column) -> Column:
 
 
 def terms_of(words: Column, most: int = 3) -> Column:
-    """The distinct terms: up to `most` words in a row, none of them empty."""
+    """The distinct terms: up to `most` words in a row, none of them empty.
+
+    Words are read by their place: a slice would copy all words of the text for each term.
+    """
     def runs(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(1)))
-        found = F.transform(starts, lambda i: F.slice(words, i, n))
-        whole = F.filter(found, lambda run: (F.size(run) == n) & ~F.array_contains(run, ""))
-        return F.transform(whole, lambda run: F.array_join(run, " "))
+        def run(first: Column, i: Column) -> Column:
+            parts = [F.nullif(w, F.lit("")) for w in (first, *[F.get(words, i + k) for k in range(1, n)])]
+            return reduce(lambda a, b: F.concat(a, F.lit(" "), b), parts)
+
+        return F.transform(words, run)
 
-    return F.array_distinct(F.flatten(F.array(*[runs(n) for n in range(1, most + 1)])))
+    return F.array_compact(F.array_distinct(F.concat(*[runs(n) for n in range(1, most + 1)])))
 
 
 def untracked_terms_of(postings: DataFrame, skill_rules: DataFrame, min_share: float = 1.0) -> DataFrame:
@@ -46,6 +53,9 @@ def untracked_terms_of(postings: DataFrame, skill_rules: DataFrame, min_share: f
     sizes = F.broadcast(clean.agg(F.count_if("analyst").alias("_cohort"), F.count_if(~F.col("analyst")).alias("_others")))
     common = (counts.crossJoin(sizes).filter(F.col("postings") * 100 >= F.col("_cohort") * F.lit(min_share))
               .filter(F.col("postings") > 0))
+    # Written first: Spark would else move the test below the count and try the patterns on every term of every text.
+    checkpoint_dir(postings.sparkSession)
+    common = common.checkpoint()
     untracked = common.filter(F.size(skills_in("term", load_taxonomy(skill_rules))) == 0)
     return untracked.select("term", "postings", share("postings", "_cohort").alias("share"), share("others", "_others").alias("other_share"))
 

@@ -6,6 +6,7 @@ import pytest
 
 from jobgrid.plans import market as M
 from jobgrid.plans import postings as P
+from jobgrid.plans import terms
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -43,3 +44,15 @@ def test_tagging_runs_in_codegen(spark, small):
     text = df._jdf.queryExecution().executedPlan().treeString()
     project_lines = [ln for ln in text.splitlines() if "Project" in ln and "array_except" in ln]
     assert project_lines and all(ln.lstrip(" +-:").startswith("*(") for ln in project_lines)
+
+
+def test_skill_patterns_see_common_terms_only(spark):
+    """The patterns are tried on the counted terms, not on each term of each text."""
+    texts = spark.createDataFrame([("Analyst", "clean", "knows gurobi", None)],
+                                  "title_normalized string, data_quality_flag string, description_raw string, description_full string")
+    rules = spark.createDataFrame([(1, "SQL", 1, "db", "sql", True, False)],
+                                  "rule_id int, skill string, position int, category string, pattern string, whole_word boolean, is_domain boolean")
+    found = terms.untracked_terms_of(texts, rules)
+    plan = plan_of(found)
+    assert "Contains" in plan and "explode" not in plan, plan
+    assert {r.term for r in found.collect()} == {"knows", "gurobi", "knows gurobi"}
