@@ -9,7 +9,7 @@ feature space so no vocabulary is collected. Training is distributed logistic re
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import (HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import NOT_ANALYST
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, scratch_path
 from ..tables import Tables
 from .postings import quality_flags
 
@@ -59,6 +59,17 @@ def _training_rows(labelled: DataFrame, max_rows: int) -> DataFrame:
     return rows.repartition(max(1, max_rows // 10_000)).checkpoint()
 
 
+def _reloaded(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The model as it is read back from the shared checkpoint folder, without its training summary.
+
+    A binary model's summary holds the session, which can't be sent to tasks once any query of the
+    session has observed metrics.
+    """
+    path = scratch_path(spark, "model")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def role_classifier_of(postings: DataFrame, num_features: int = 1 << 15, max_rows: int = 50_000,
                        penalty: float = 0.1) -> DataFrame:
     df, stages = _char_grams(postings.select("job_id", "title", "title_normalized"), "title",
@@ -104,7 +115,7 @@ def spam_classifier_of(postings: DataFrame, as_of: str = "2024-03-31",
     feats = _features(df, [*stages, words, tf_head, tf_words, assemble], ["job_id", "label"])
     train = _training_rows(feats, max_rows)
     model = LogisticRegression(maxIter=20, regParam=1e-3).fit(train)
-    scored = model.transform(feats)
+    scored = _reloaded(model, postings.sparkSession).transform(feats)
     prob = F.get(vector_to_array("probability"), 1)
     return scored.select("job_id", prob.alias("spam_score"),
                          (F.col("label") == 1.0).alias("rule_spam"))

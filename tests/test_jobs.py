@@ -9,6 +9,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from jobgrid.functions.taxonomy import load_taxonomy
@@ -311,3 +312,13 @@ def test_spam_score_ranks_postings_it_never_saw(spark, small):
     rest = [r.spam_score for r in scored if not r.rule_spam]
     assert len(spam) >= 10 and len(rest) >= 100
     assert sum(a > b for a in spam for b in rest) >= 0.9 * len(spam) * len(rest)
+
+
+def test_spam_is_scored_after_a_query_with_observed_metrics(spark):
+    spark.range(3).observe(Observation("rows"), F.count("*").alias("n")).collect()
+    rows = [(f"{i:02}", f"Firm {i}", "Urgent requirement clerk" if i % 2 else "Data Analyst", "Reports on sales", None, None)
+            for i in range(20)]
+    found = learn.spam_classifier_of(spark.createDataFrame(
+        rows, "job_id string, company string, title string, description_raw string, date_posted string, data_quality_flag string"),
+        num_features=64)
+    assert {r.job_id: r.spam_score > 0.5 for r in found.collect()} == {r[0]: int(r[0]) % 2 == 1 for r in rows}
