@@ -9,9 +9,10 @@
    document inside an Arrow-batched pandas UDF.
 4. Bands of `rows` min-hashes are hashed to bucket ids; representatives sharing any bucket are
    candidates. A pair with similarity J becomes a candidate with probability
-   1 - (1 - J^rows)^bands: with the default 10 bands of 3, above 0.99999 at J = 0.9 and 0.24
-   at J = 0.3, so the exact check below sees few dissimilar pairs. Adaptive execution splits the
-   join of a bucket that many similar documents share.
+   1 - (1 - J^rows)^bands: with the default 25 bands of 6, 0.9995 at J = 0.8, 0.018 at J = 0.3 and
+   0.00003 at J = 0.1. Most pairs of texts share a stock phrase or two, and their number grows with the
+   square of the documents, so bands must be long enough to keep such pairs from the exact check.
+   Adaptive execution splits the join of a bucket that many similar documents share.
 5. Candidates are verified with the exact Jaccard similarity of their shingle sets, and kept
    when it reaches `threshold`.
 
@@ -28,6 +29,8 @@ from ..session import checkpoint_dir
 
 ship_by_value()
 
+BANDS, ROWS = 25, 6
+
 
 def shingle_sets(docs: DataFrame, k: int = 5, min_words: int = 50) -> DataFrame:
     """(doc, shingles array<bigint>) for docs with at least `min_words` words."""
@@ -35,7 +38,8 @@ def shingle_sets(docs: DataFrame, k: int = 5, min_words: int = 50) -> DataFrame:
     words = words.filter(F.size("w") >= min_words)
     n = F.size("w") - (k - 1)
     starts = F.sequence(F.lit(0), n - 1)
-    shingles = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice("w", i + 1, k), " ")))
+    # Words are read by their place: a slice would copy all words of the text for each shingle.
+    shingles = F.transform(starts, lambda i: F.xxhash64(*[F.get("w", i + j) for j in range(k)]))
     return words.select("doc", F.array_sort(F.array_distinct(shingles)).alias("shingles"))
 
 
@@ -73,8 +77,20 @@ def _signature(num_hashes: int):
     return signature(F.col("shingles"))
 
 
+def candidate_pairs(groups: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """(a, b) with a < b: the (set_id, shingles) rows that share the min-hashes of a whole band."""
+    sig = groups.select("set_id", _signature(bands * rows).alias("sig"))
+    banded = sig.select("set_id", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
+    left = banded.select(F.col("set_id").alias("a"), "band", "bucket")
+    right = banded.select(F.col("set_id").alias("b"), "band", "bucket")
+    return (left.join(right, ["band", "bucket"]).filter(F.col("a") < F.col("b"))
+            .select("a", "b").dropDuplicates())
+
+
 def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, k: int = 5,
-                         min_words: int = 50, bands: int = 10, rows: int = 3) -> DataFrame:
+                         min_words: int = 50, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(doc_a, doc_b, similarity) with doc_a < doc_b and exact shingle Jaccard >= threshold."""
     # Identity of a shingle set: two independent hashes and the size (about 96 bits).
     set_id = F.concat_ws(":", F.xxhash64("shingles").cast("string"),
@@ -91,14 +107,7 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, k: int = 5,
     copies = (ma.join(mb, "set_id").filter(F.col("doc_a") < F.col("doc_b"))
               .select("doc_a", "doc_b", F.lit(1.0).alias("similarity")))
 
-    sig = groups.select("set_id", "shingles", _signature(bands * rows).alias("sig"))
-    banded = sig.select("set_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
-    left = banded.select(F.col("set_id").alias("a"), "band", "bucket")
-    right = banded.select(F.col("set_id").alias("b"), "band", "bucket")
-    cand = (left.join(right, ["band", "bucket"]).filter(F.col("a") < F.col("b"))
-            .select("a", "b").dropDuplicates())
+    cand = candidate_pairs(groups, bands, rows)
     sa = groups.select(F.col("set_id").alias("a"), F.col("shingles").alias("sa"))
     sb = groups.select(F.col("set_id").alias("b"), F.col("shingles").alias("sb"))
     inter = F.size(F.array_intersect("sa", "sb"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobgrid.functions.taxonomy import load_taxonomy
-from jobgrid.operators.minhash import near_duplicate_pairs
+from jobgrid.operators.minhash import candidate_pairs, near_duplicate_pairs
 from jobgrid.operators.pagerank import weighted_pagerank
 from jobgrid.plans import curate, ingest, pipeline
 from jobgrid.plans.stored import StoredTables
@@ -137,6 +137,13 @@ def test_near_copies_at_nine_tenths(spark):
     assert len(found) >= 0.95 * 400
 
 
+def test_texts_that_share_stock_phrases_are_not_compared(spark):
+    """Sets of 100 shingles, 34 of them the same in all: a similarity of 0.2."""
+    rows = [(f"{i:03}", [*range(34), *range(1000 * (i + 1), 1000 * (i + 1) + 66)]) for i in range(200)]
+    sets = spark.createDataFrame(rows, "set_id string, shingles array<bigint>")
+    assert candidate_pairs(sets).count() <= 0.01 * 200 * 199 / 2
+
+
 def test_pagerank_with_unlinked_nodes(spark):
     nodes = spark.createDataFrame([(x,) for x in "abcde"], "node string")
     none = spark.createDataFrame([], "src string, dst string, w double")
