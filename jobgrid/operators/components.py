@@ -4,7 +4,12 @@ Input is a membership table (node, key): two nodes are linked when they share a
 groups are the transitive closure. Keys act as hub vertices, so a key shared by a third of all
 nodes costs one row per member instead of a quadratic number of pairs.
 
-Hash-min label propagation with pointer jumping, all in DataFrame operations:
+Each shared key is first replaced by its smallest member, its hub. Nodes with a single hub follow that
+hub; only nodes with several hubs link them, so that the repeated steps below move the links between hubs
+and not the whole table. The smallest node of a component is the hub of each of its keys, hence always
+among the hubs.
+
+Hubs are then grouped by hash-min label propagation with pointer jumping, all in DataFrame operations:
 
 1. key label = min node label among its members (a combinable aggregate, so a hot key is
    reduced map-side before the shuffle);
@@ -38,18 +43,8 @@ def _round(members: DataFrame, labels: DataFrame) -> DataFrame:
     return jumped
 
 
-def components_by_keys(members: DataFrame) -> DataFrame:
-    """(node, component) for every node that shares at least one key with another node.
-
-    `members` has columns node and key (strings). Keys with a single member are dropped up
-    front since they link nothing. component is the smallest node id of the group.
-    """
-    spark = members.sparkSession
-    checkpoint_dir(spark)
-    pairs = members.select("node", "key").dropDuplicates()
-    shared = (pairs.groupBy("key").agg(F.count("*").alias("_n"))
-              .filter(F.col("_n") >= 2).select("key"))
-    linked = pairs.join(shared, "key").checkpoint()
+def _smallest_labels(linked: DataFrame) -> DataFrame:
+    """(node, label) with the smallest node that each node of the memberships reaches."""
     labels = linked.select("node").distinct().select("node", F.col("node").alias("label"))
     labels = labels.checkpoint()
     while True:  # labels only ever decrease, so this ends
@@ -58,5 +53,23 @@ def components_by_keys(members: DataFrame) -> DataFrame:
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = nxt
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels
+
+
+def components_by_keys(members: DataFrame) -> DataFrame:
+    """(node, component) for every node that shares at least one key with another node.
+
+    `members` has columns node and key (strings). Keys with a single member are dropped up
+    front since they link nothing. component is the smallest node id of the group.
+    """
+    checkpoint_dir(members.sparkSession)
+    pairs = members.select("node", "key").checkpoint()
+    hubs = (pairs.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+            .filter(F.col("hub") < F.col("last")).select("key", "hub"))
+    linked = pairs.join(hubs, "key").select("node", "hub").distinct().checkpoint()
+    first = linked.groupBy("node").agg(F.min("hub").alias("first"))
+    bridges = (linked.join(first, "node").filter(F.col("hub") != F.col("first"))
+               .select(F.explode(F.array("hub", "first")).alias("node"), F.col("first").alias("key")))
+    labels = _smallest_labels(bridges.distinct().checkpoint())
+    return (first.join(labels.withColumnRenamed("node", "first"), "first", "left")
+            .select("node", F.coalesce("label", "first").alias("component")))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobgrid.functions.taxonomy import load_taxonomy
+from jobgrid.operators import components
 from jobgrid.operators.minhash import candidate_pairs, near_duplicate_pairs
 from jobgrid.operators.pagerank import weighted_pagerank
 from jobgrid.plans import curate, ingest, pipeline
@@ -144,6 +145,21 @@ def test_texts_that_share_stock_phrases_are_not_compared(spark):
     assert candidate_pairs(sets).count() <= 0.01 * 200 * 199 / 2
 
 
+def test_repeated_steps_move_only_links_between_groups(spark, monkeypatch):
+    moved, step = [], components._round
+
+    def counted(members, labels):
+        moved.append(members.count())
+        return step(members, labels)
+
+    monkeypatch.setattr(components, "_round", counted)
+    groups = {"a": range(100), "b": range(100, 200), "c": range(200, 300), "d": [299, 100], "e": [300]}
+    rows = [(f"{i:03}", key) for key, members in groups.items() for i in members]
+    found = components.components_by_keys(spark.createDataFrame(rows, "node string, key string")).collect()
+    assert {r.node: r.component for r in found} == {f"{i:03}": "000" if i < 100 else "100" for i in range(300)}
+    assert len(found) == 300 and max(moved) <= 10
+
+
 def test_pagerank_with_unlinked_nodes(spark):
     nodes = spark.createDataFrame([(x,) for x in "abcde"], "node string")
     none = spark.createDataFrame([], "src string, dst string, w double")
